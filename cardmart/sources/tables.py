@@ -1,8 +1,10 @@
 """Table sinks for the bronze, silver and gold layers.
 
-Tables are Parquet folders under a warehouse root, registered in the session
-catalog as ``<layer>.<table>`` with an explicit location, so a new session
-over the same storage finds and replaces them without location conflicts.
+Tables are Parquet folders under a warehouse root (``<root>/<layer>.db/<table>``).
+Every write goes to the table's folder and then registers (or repoints) the
+catalog name ``<layer>.<table>`` at it, so SQL users see the latest write,
+while the pipeline itself always reads its state back by location - a second
+warehouse root in the same session never reads the first one's tables.
 The root defaults to the session's ``spark.sql.warehouse.dir``.
 
 Writes report the rows they wrote, measured with ``DataFrame.observe`` during
@@ -11,11 +13,13 @@ the write itself rather than by recounting the table afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 _observation_ids = itertools.count()
 
@@ -31,8 +35,35 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str) -> str:
     return target
 
 
+def fresh_run_root(spark: SparkSession, label: str) -> str:
+    """A new, empty warehouse root under the session's warehouse, for a load that must start from empty."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base}/runs/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A typed DataFrame with no rows, built on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the storage's Hadoop file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def _observed_write(df: DataFrame, path: str, mode: str, metric: Column | None, partition_by=None) -> int:
+    obs = Observation(f"rows_written_{next(_observation_ids)}")
+    writer = df.observe(obs, (metric if metric is not None else F.count(F.lit(1))).alias("rows")).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(obs.get.get("rows", 0) or 0)
+
+
 class Warehouse:
-    """The catalog of layer tables under one storage root."""
+    """The layer tables under one storage root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -51,64 +82,88 @@ class Warehouse:
         for schema in schemas or ("bronze", "silver", "gold"):
             self.ensure_schema(schema)
 
-    # -- writes -----------------------------------------------------------
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None) -> int:
+    def point_to(self, name: str, path: str) -> None:
+        """Register ``name`` in the catalog at ``path``, repointing it if it exists."""
         self.ensure_schema(name.split(".")[0])
-        obs = Observation(f"rows_written_{next(_observation_ids)}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode(mode).format("parquet").option("path", self.location(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
-        self.spark.catalog.refreshTable(name)
-        return int(obs.get.get("rows", 0) or 0)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+    # -- plain tables -----------------------------------------------------
+    def overwrite(self, df: DataFrame, name: str, count_expr: Column | None = None) -> int:
         """Replace the table's contents; returns the rows written."""
-        return self._write(df, name, "overwrite", partition_by)
+        rows = _observed_write(df, self.location(name), "overwrite", count_expr)
+        self.point_to(name, self.location(name))
+        return rows
 
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+    def append(self, df: DataFrame, name: str, count_expr: Column | None = None) -> int:
         """Add rows to the table, creating it when absent; returns the rows written."""
-        return self._write(df, name, "append", partition_by)
-
-    def replace(self, df: DataFrame, name: str) -> int:
-        """Overwrite a table with rows derived from its own contents.
-
-        The new contents are checkpointed first (in the session's checkpoint
-        folder), which cuts their lineage to the files being replaced.
-        """
-        ensure_checkpoint_dir(self.spark, self.root)
-        return self.overwrite(df.checkpoint(eager=True), name)
+        rows = _observed_write(df, self.location(name), "append", count_expr)
+        self.point_to(name, self.location(name))
+        return rows
 
-    # -- reads ------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        if self.spark.catalog.tableExists(name):
-            return True
-        return self._register_existing(name)
-
-    def _register_existing(self, name: str) -> bool:
-        """Re-attach a table that an earlier session wrote to the same storage."""
-        loc = self.location(name)
-        try:
-            self.spark.read.parquet(loc).schema
-        except AnalysisException:
-            return False
-        self.ensure_schema(name.split(".")[0])
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{loc}'")
-        return True
+        return path_exists(self.spark, self.location(name))
 
     def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            raise ValueError(f"table {name} does not exist under {self.root}")
-        return self.spark.table(name)
+        return self.spark.read.parquet(self.location(name))
 
     def read_or_empty(self, name: str, schema) -> DataFrame:
         """The table, or an empty frame of the given schema when it was never written."""
-        if self.exists(name):
-            return self.spark.table(name)
-        return self.spark.createDataFrame([], schema)
+        return self.read(name) if self.exists(name) else empty_frame(self.spark, schema)
 
     def create_if_absent(self, name: str, schema) -> None:
         """Create an empty table with a fixed schema unless it exists."""
         if not self.exists(name):
-            self.overwrite(self.spark.createDataFrame([], schema), name)
+            self.overwrite(empty_frame(self.spark, schema), name)
+
+    # -- versioned tables -------------------------------------------------
+    def snapshot_location(self, name: str, version: int) -> str:
+        return f"{self.location(name)}/v={int(version):06d}"
+
+    def publish_snapshot(self, df: DataFrame, name: str, version: int, count_expr: Column | None = None):
+        """Write ``df`` as snapshot ``version`` of ``name`` and point the catalog at it.
+
+        Snapshots are immutable once their load is committed; one left by an
+        interrupted run is rewritten by the retry. Returns the written snapshot
+        (read back from storage, so its lineage is cut) and the value of
+        ``count_expr`` (default: rows) observed during the write.
+        """
+        path = self.snapshot_location(name, version)
+        rows = _observed_write(df, path, "overwrite", count_expr)
+        self.point_to(name, path)
+        return self.spark.read.parquet(path), rows
+
+    def read_snapshot(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.snapshot_location(name, version))
+
+    # -- batch-partitioned append-only tables -----------------------------
+    def batch_location(self, name: str, batch: int) -> str:
+        return f"{self.location(name)}/Batch={int(batch)}"
+
+    def write_batch(self, df: DataFrame, name: str, batch: int, count_expr: Column | None = None) -> int:
+        """Write the rows one load batch appends, as partition ``Batch=<batch>``.
+
+        Rewriting the same batch replaces only that partition, so a retried
+        batch never duplicates rows. Readers take batches up to the last
+        committed one (see :meth:`read_batches`).
+        """
+        return _observed_write(df, self.batch_location(name, batch), "overwrite", count_expr)
+
+    def read_batch(self, name: str, batch: int) -> DataFrame:
+        return self.spark.read.parquet(self.batch_location(name, batch))
+
+    def read_batches(self, name: str, through_batch: int | None, schema=None) -> DataFrame:
+        """Rows of batches ``<= through_batch``; empty (with ``schema``) before the first commit."""
+        if through_batch is None:
+            return empty_frame(self.spark, schema)
+        df = self.spark.read.option("basePath", self.location(name)).parquet(self.location(name))
+        return df.filter(F.col("Batch") <= int(through_batch)).drop("Batch")
+
+    def register_batches(self, name: str) -> None:
+        """Expose the committed batches of an append-only table in the catalog."""
+        self.point_to(name, self.location(name))
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(name)
