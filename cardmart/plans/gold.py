@@ -166,6 +166,12 @@ def single_batch(silver: S.Silver, as_of) -> tuple[dict[str, DataFrame], DataFra
     return dims, silver.transactions.withColumn("_day", day)
 
 
+def empty_dimension_batch(spark: SparkSession, table: str) -> DataFrame:
+    """A batch with no dimension rows, for loads that bring payments only."""
+    fields = list(_SILVER_SCHEMAS[table].fields) + [T.StructField("_day", T.DateType())]
+    return empty_frame(spark, T.StructType(fields))
+
+
 def replay_dimension(spark: SparkSession, batches: DataFrame, table: str) -> DataFrame:
     """A dimension built from empty by applying every batch day in order (nothing stored)."""
     spec = DIMENSIONS[table]
