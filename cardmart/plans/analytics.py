@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cardmart import DEFAULT_AS_OF
 from cardmart.functions import rules as R
 from cardmart.functions.parsing import as_date_col
+from cardmart.operators.graph import connected_components
 from cardmart.plans import gold as G
+from cardmart.plans.batches import export_day
 from cardmart.plans.silver import Silver, build_silver_transactions
 from cardmart.sources.feeds import Feeds
 from cardmart.sources.tables import fresh_run_root
@@ -237,7 +239,7 @@ LAG_BUCKETS = [("negative", None, -1), ("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8,
 def late_arrival_profile(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How many days after their transaction date cleansed transactions arrive, and their fraud share."""
     tx = _silver(spark, feed_dir, as_of).transactions
-    lag = F.datediff(G.export_day(), F.col("TransactionDate"))
+    lag = F.datediff(export_day(), F.col("TransactionDate"))
     bucket = None
     for name, lo, hi in LAG_BUCKETS:
         cond = (lag >= lo) if lo is not None else F.lit(True)
@@ -253,7 +255,7 @@ def late_arrival_profile(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF
 
 def _two_runs(feeds: Feeds, first_through, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     cut = as_date_col(first_through)
-    first = build_silver_transactions(feeds.payments.filter(G.export_day() <= cut), cut)
+    first = build_silver_transactions(feeds.payments.filter(export_day() <= cut), cut)
     second = build_silver_transactions(feeds.payments, as_of)
     return first, second
 
@@ -289,3 +291,20 @@ def late_transaction_catchup(
     appended = store.wh.read_batch(store.name("Fact_Transactions"), result.batch).select("TransactionID")
     late = second.join(appended, "TransactionID", "left_semi").filter(F.col("TransactionDate") <= cut)
     return late.select("TransactionID", "TransactionDate", "LoadDate", "Amount", "IsFraud")
+
+
+def shared_card_links(silver: Silver) -> DataFrame:
+    """Customer pairs linked by a transaction on a card another customer owns (distinct pairs)."""
+    cards = silver.cards.select("CardID", F.col("CustomerID").alias("_owner"))
+    used = silver.transactions.select("CustomerID", "CardID").distinct()
+    links = used.join(cards, "CardID").filter(F.col("CustomerID") != F.col("_owner"))
+    return links.select(F.col("CustomerID").alias("src"), F.col("_owner").alias("dst")).distinct()
+
+
+def linked_customer_groups(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers grouped by shared cards, to surface possible fraud rings (groups of two or more)."""
+    components = connected_components(shared_card_links(_silver(spark, feed_dir, as_of)))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("GroupSize"))
+    return components.join(sizes, "component").filter(F.col("GroupSize") >= 2).select(
+        F.col("vertex").alias("CustomerID"), F.col("component").alias("GroupID"), "GroupSize"
+    )

@@ -29,11 +29,12 @@ from pyspark.sql import types as T
 
 from cardmart import DEFAULT_AS_OF
 from cardmart.functions import rules as R
-from cardmart.functions.parsing import as_date_col, parse_date
+from cardmart.functions.parsing import as_date_col
 from cardmart.operators.asof import attach_versions
 from cardmart.operators.keys import assign_dense_keys, max_key_value
 from cardmart.operators.scd import Scd2Spec, empty_dimension, scd2_apply
 from cardmart.plans import silver as S
+from cardmart.plans.batches import batch_windows, export_day, with_export_day
 from cardmart.sources.feeds import Feeds
 from cardmart.sources.tables import Warehouse, empty_frame, fresh_run_root
 
@@ -126,20 +127,6 @@ def date_of_key(col: str = "DateKey") -> Column:
 
 # -- batches of cleansed rows ------------------------------------------------------
 
-def export_day(col: str = "LoadDate") -> Column:
-    """The export day of a feed row: the date in the first ten characters of its load time."""
-    return parse_date(F.substring(F.col(col), 1, 10))
-
-
-def with_export_day(feed: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    df = feed.withColumn("_day", export_day())
-    if first is not None:
-        df = df.filter(F.col("_day") >= F.lit(first))
-    if last is not None:
-        df = df.filter(F.col("_day") <= F.lit(last))
-    return df
-
-
 def daily_dimension_batches(feeds: Feeds, first=None, last=None) -> dict[str, DataFrame]:
     """Each export day's dimension rows, cleansed as silver with as-of = that day."""
     day = F.col("_day")
@@ -332,18 +319,6 @@ def export_day_range(feeds: Feeds) -> tuple[dt.date, dt.date]:
     return row["lo"], row["hi"]
 
 
-def batch_windows(first: dt.date, last: dt.date, days_per_batch: int | None) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive export-day windows covering ``first`` .. ``last``; one window when unbatched."""
-    if days_per_batch is None:
-        return [(first, last)]
-    windows, lo = [], first
-    while lo <= last:
-        hi = min(last, lo + dt.timedelta(days=days_per_batch - 1))
-        windows.append((lo, hi))
-        lo = hi + dt.timedelta(days=1)
-    return windows
-
-
 def replay_exports(
     spark: SparkSession,
     feeds: Feeds,

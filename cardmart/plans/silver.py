@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardmart import DEFAULT_AS_OF
 from cardmart.functions import parse_date, parse_money, parse_score, title_case, trim_lower, trim_upper
@@ -23,7 +24,8 @@ from cardmart.functions import rules as R
 from cardmart.functions.parsing import as_date_col
 from cardmart.operators.cleanse import keep_survivor, require_not_null
 from cardmart.sources.feeds import Feeds
-from cardmart.sources.tables import Warehouse
+from cardmart.plans.batches import batch_windows, export_day
+from cardmart.sources.tables import Warehouse, empty_frame, fresh_run_root
 
 CUSTOMER_COLUMNS = [
     "CustomerID", "FullName", "Gender", "City", "Country", "Email", "DateOfBirth", "LoadDate",
@@ -368,3 +370,60 @@ def with_silver_sql(body: str, as_of: str = DEFAULT_AS_OF) -> str:
     parts = [f"{name} AS ({sql.replace('{as_of}', str(as_of))})" for name, sql in ctes.items()]
     parts.append(f"silver_dates AS ({SILVER_DATES_SQL})")
     return "WITH " + ",\n".join(parts) + "\n" + body
+
+
+# -- incremental maintenance ---------------------------------------------------------
+
+UPSERT_TABLE = "silver.transactions"
+UPSERT_LOG = "silver.transactions_merge_log"
+
+
+def merge_transactions(state: DataFrame, day_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge export days into a silver transactions table by TransactionID.
+
+    ``day_rows`` are raw feed rows with an ``_day`` column. Within each day
+    the survivor rule picks one row per TransactionID; across the days merged
+    together, the latest day's survivor wins. A survivor passing the value
+    filters inserts or replaces the key's row; one failing them deletes it.
+    """
+    daily = keep_survivor(require_not_null(day_rows, TRANSACTION_KEYS), ["TransactionID", "_day"])
+    latest = keep_survivor(daily, ["TransactionID"], order_col="_day")
+    parsed = transaction_values(latest)
+    keep = parsed.filter(amount_passes() & date_passes(as_of)).select(*TRANSACTION_COLUMNS)
+    untouched = state.join(latest.select("TransactionID"), "TransactionID", "left_anti")
+    return untouched.select(*TRANSACTION_COLUMNS).unionByName(keep)
+
+
+def silver_transactions_upsert(
+    spark: SparkSession,
+    feed_dir: str,
+    as_of=DEFAULT_AS_OF,
+    days_per_batch: int = 366,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Maintain silver transactions by merging each batch of export days by TransactionID.
+
+    Each merge writes a new snapshot of the table and then records the last
+    merged day in a log; a rerun skips the days already merged. Without a
+    ``warehouse`` the job starts in a new run folder, i.e. from an empty table.
+    """
+    wh = Warehouse(spark, warehouse or fresh_run_root(spark, "silver_upsert"))
+    feed = Feeds(spark, feed_dir).payments.withColumn("_day", export_day())
+    bounds = feed.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
+    log_schema = T.StructType([T.StructField("Version", T.IntegerType()), T.StructField("ThroughDay", T.DateType())])
+    log = wh.read_or_empty(UPSERT_LOG, log_schema)
+    last = log.orderBy(F.col("Version").desc()).first()
+    version = last["Version"] if last else 0
+    state = wh.read_snapshot(UPSERT_TABLE, version) if last else None
+    for lo, hi in batch_windows(bounds["lo"], bounds["hi"], days_per_batch):
+        if last and hi <= last["ThroughDay"]:
+            continue
+        rows = feed.filter(F.col("_day").between(F.lit(lo), F.lit(hi)))
+        if state is None:
+            state = empty_frame(spark, build_silver_transactions(feed, as_of).schema)
+        version += 1
+        state, _ = wh.publish_snapshot(merge_transactions(state, rows, as_of), UPSERT_TABLE, version)
+        wh.append(spark.createDataFrame([(version, hi)], log_schema), UPSERT_LOG)
+    if state is None:
+        return empty_frame(spark, build_silver_transactions(feed, as_of).schema)
+    return state
