@@ -308,3 +308,95 @@ def linked_customer_groups(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
     return components.join(sizes, "component").filter(F.col("GroupSize") >= 2).select(
         F.col("vertex").alias("CustomerID"), F.col("component").alias("GroupID"), "GroupSize"
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# DuckDB statements over the silver relations (see silver.with_silver_sql) and the raw
+# feeds, used by the tests to check the DataFrame versions.
+
+def _pct(n: str, d: str) -> str:
+    return f"CASE WHEN ({d}) > 0 THEN ((({n}) * 20000 + ({d})) // (2 * ({d}))) / 100.0 END"
+
+
+CARD_UTILISATION_MONTHLY_SQL = """
+SELECT t.CardID, year(TransactionDate) AS Year, month(TransactionDate) AS Month, sum(Amount) AS Spend,
+       any_value(k.CreditLimit) AS CreditLimit,
+       round(CAST(sum(Amount) AS DECIMAL(38,8)) * 100 / any_value(k.CreditLimit), 2) AS UtilisationPct
+FROM silver_transactions t JOIN silver_cards k ON t.CardID = k.CardID GROUP BY 1, 2, 3
+"""
+
+_ACTIVE_MONTHS = """(SELECT DISTINCT CustomerID, year(TransactionDate) * 12 + month(TransactionDate) - 1 AS m
+                      FROM silver_transactions)"""
+
+CUSTOMER_ACTIVITY_COHORTS_SQL = f"""
+SELECT printf('%04d-%02d', c.cohort // 12, c.cohort % 12 + 1) AS CohortMonth, a.m - c.cohort AS MonthsSince,
+       any_value(s.CohortSize) AS CohortSize, count(*) AS ActiveCustomers
+FROM {_ACTIVE_MONTHS} a
+JOIN (SELECT CustomerID, min(m) AS cohort FROM {_ACTIVE_MONTHS} GROUP BY 1) c USING (CustomerID)
+JOIN (SELECT cohort, count(*) AS CohortSize
+      FROM (SELECT CustomerID, min(m) AS cohort FROM {_ACTIVE_MONTHS} GROUP BY 1) GROUP BY 1) s USING (cohort)
+GROUP BY c.cohort, a.m - c.cohort
+"""
+
+DISPUTE_OUTCOMES_LATEST_SQL = """
+SELECT agg.TransactionID, Events, FirstReportedAt, LastReportedAt, upper(trim(l.Outcome)) AS Outcome, l.ReasonCode,
+       agg.TransactionID IN (SELECT TransactionID FROM card_payments WHERE TransactionID IS NOT NULL) AS KnownTransaction
+FROM (SELECT TransactionID, count(*) AS Events, min(ReportedAt) AS FirstReportedAt, max(ReportedAt) AS LastReportedAt
+      FROM disputes GROUP BY 1) agg
+JOIN (SELECT TransactionID, Outcome, ReasonCode FROM disputes
+      QUALIFY row_number() OVER (PARTITION BY TransactionID ORDER BY ReportedAt DESC, ReportID DESC) = 1) l
+USING (TransactionID)
+"""
+
+FRAUD_RULE_VS_DISPUTES_SQL = f"""
+SELECT coalesce(t.IsFraud, false) AS RuleFlag, o.Outcome = 'CONFIRMED_FRAUD' AS Confirmed, count(*) AS Transactions
+FROM silver_transactions t JOIN ({DISPUTE_OUTCOMES_LATEST_SQL}) o USING (TransactionID)
+WHERE o.Outcome IN ('CONFIRMED_FRAUD', 'NOT_FRAUD') GROUP BY 1, 2
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT * FROM (
+  SELECT TransactionID,
+         NOT (CustomerID IN (SELECT CustomerID FROM silver_customers)) AS MissingCustomer,
+         NOT (CardID IN (SELECT CardID FROM silver_cards)) AS MissingCard,
+         NOT (MerchantID IN (SELECT MerchantID FROM silver_merchants)) AS MissingMerchant
+  FROM silver_transactions)
+WHERE MissingCustomer OR MissingCard OR MissingMerchant
+"""
+
+CARD_OWNER_MISMATCH_SQL = """
+SELECT t.TransactionID, t.CardID, t.CustomerID AS TransactionCustomerID, k.CustomerID AS CardCustomerID
+FROM silver_transactions t JOIN silver_cards k ON t.CardID = k.CardID WHERE t.CustomerID <> k.CustomerID
+"""
+
+EXPIRED_CARD_USAGE_SQL = """
+SELECT t.TransactionID, t.CardID, k.ExpiryDate, t.TransactionDate,
+       CAST(datediff('day', k.ExpiryDate, t.TransactionDate) AS INTEGER) AS DaysPastExpiry
+FROM silver_transactions t JOIN silver_cards k ON t.CardID = k.CardID WHERE k.ExpiryDate < t.TransactionDate
+"""
+
+CARD_VELOCITY_FLAGS_SQL = """
+SELECT CardID, TransactionDate, DayCount, sum(DayCount) OVER w AS Window7Count, sum(amt) OVER w AS Window7Amount,
+       sum(DayCount) OVER w >= 15 AS Flagged
+FROM (SELECT CardID, TransactionDate, count(*) AS DayCount, sum(Amount) AS amt FROM silver_transactions GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY CardID ORDER BY TransactionDate RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_FRAUD_RATE_SQL = f"""
+SELECT TransactionDate, DayTransactions, DayFraud, t30 AS Trailing30Transactions, f30 AS Trailing30Fraud,
+       {_pct("f30", "t30")} AS Trailing30FraudRatePct
+FROM (SELECT *, sum(DayTransactions) OVER w AS t30, sum(DayFraud) OVER w AS f30
+      FROM (SELECT TransactionDate, count(*) AS DayTransactions, count_if(coalesce(IsFraud, false)) AS DayFraud
+            FROM silver_transactions GROUP BY 1)
+      WINDOW w AS (ORDER BY TransactionDate RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW))
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT Bucket, count(*) AS Transactions, count_if(coalesce(IsFraud, false)) AS FraudCount,
+       {_pct("count(*)", "(SELECT count(*) FROM silver_transactions)")} AS SharePct
+FROM (SELECT *, CASE WHEN lag < 0 THEN 'negative' WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7'
+                     WHEN lag <= 30 THEN '8-30' WHEN lag <= 90 THEN '31-90' ELSE '91+' END AS Bucket
+      FROM (SELECT *, datediff('day', TransactionDate, CAST(substr(LoadDate, 1, 10) AS DATE)) AS lag
+            FROM silver_transactions))
+GROUP BY 1
+"""

@@ -236,3 +236,41 @@ def layer_row_counts(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) ->
     star = ReplayedStar(spark, feeds)
     gold = {t: star.table(t) for t in ("Dim_Customer", "Dim_Card", "Dim_Merchant", "Dim_Date", "Fact_Transactions")}
     return layer_counts(feeds, Silver(feeds, as_of), gold)
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# DuckDB statements for the checks that need only the feeds and the silver relations
+# (see silver.with_silver_sql), used by the tests to check the DataFrame versions.
+
+def _with_status(body: str) -> str:
+    return f"SELECT *, CASE WHEN Violations = 0 THEN 'PASS' ELSE 'FAIL' END AS Status FROM ({body})"
+
+
+CHECK_NOT_NULL_KEYS_SQL = _with_status(
+    "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS TableName, 'not_null_{key}' AS CheckName, count_if({key} IS NULL) AS Violations FROM {source}"
+        for table, key, source in [
+            ("bronze.customers", "CustomerID", "cardholders"),
+            ("bronze.cards", "CardID", "cards"),
+            ("bronze.merchants", "MerchantID", "merchants"),
+            ("bronze.transactions", "TransactionID", "card_payments"),
+            ("silver.customers", "CustomerID", "silver_customers"),
+            ("silver.cards", "CardID", "silver_cards"),
+            ("silver.transactions", "TransactionID", "silver_transactions"),
+        ]
+    )
+)
+
+CHECK_VALUE_RULES_SQL = _with_status(
+    "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS TableName, '{name}' AS CheckName, count_if(coalesce({cond}, false)) AS Violations FROM {source}"
+        for table, name, cond, source in [
+            ("silver.customers", "age_range", "Age < 18 OR Age > 100", "silver_customers"),
+            ("silver.customers", "valid_email", "IsValidEmail = false OR Email IS NULL", "silver_customers"),
+            ("silver.cards", "credit_limit_positive", "CreditLimit <= 0 OR CreditLimit IS NULL", "silver_cards"),
+            ("silver.transactions", "amount_positive", "Amount <= 0 OR Amount IS NULL", "silver_transactions"),
+            ("silver.transactions", "fraud_score_range", "FraudScore < 0 OR FraudScore > 1", "silver_transactions"),
+            ("silver.transactions", "no_future_date", "TransactionDate > DATE '2026-01-31'", "silver_transactions"),
+        ]
+    )
+)

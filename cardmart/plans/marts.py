@@ -234,3 +234,98 @@ def fraud_rollup_cube(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -
         "Year", "Channel", "MerchantSegment", F.col("_gid").cast("int").alias("GroupingLevel"),
         "Transactions", "TotalAmount", "FraudCount", "FraudRatePct",
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# The marts stated in DuckDB SQL over the silver relations (see silver.with_silver_sql),
+# used by the tests to check the DataFrame versions.
+
+def pct_sql(n: str, d: str) -> str:
+    """``n / d x 100`` rounded half up to 2 decimals, in integer arithmetic; null when d is 0."""
+    return f"CASE WHEN ({d}) > 0 THEN ((({n}) * 20000 + ({d})) // (2 * ({d}))) / 100.0 END"
+
+
+_MEASURES = f"""count(*) AS Transactions, sum(Amount) AS TotalAmount,
+       count_if(coalesce(IsFraud, false)) AS FraudCount,
+       {pct_sql("count_if(coalesce(IsFraud, false))", "count(*)")} AS FraudRatePct"""
+
+_STAR = """(SELECT t.*, c.AgeGroup, k.CardTier, m.MerchantName, m.MerchantCategory, m.RiskLevel, m.MerchantSegment
+        FROM silver_transactions t
+        LEFT JOIN silver_customers c ON t.CustomerID = c.CustomerID
+        LEFT JOIN silver_cards k ON t.CardID = k.CardID
+        LEFT JOIN silver_merchants m ON t.MerchantID = m.MerchantID)"""
+
+_AVG_2DP = "CAST(floor((sum(Amount) * 200 + count(*)) / (2 * count(*))) / 100 AS DECIMAL(19,2))"
+
+FRAUD_SUMMARY_SQL = f"""
+SELECT count(*) AS Total_Transactions, count_if(coalesce(IsFraud, false)) AS Fraud_Count,
+       {pct_sql("count_if(coalesce(IsFraud, false))", "count(*)")} AS Fraud_Rate_Pct,
+       CASE WHEN count(*) > 0 THEN coalesce(sum(CASE WHEN IsFraud THEN Amount END), 0) END AS Fraud_Amount,
+       round(avg(FraudScore), 4) AS Avg_FraudScore
+FROM silver_transactions
+"""
+
+EXECUTIVE_KPIS_SQL = f"""
+SELECT {_MEASURES}, {_AVG_2DP} AS AvgAmount, count(DISTINCT CustomerID) AS ActiveCustomers
+FROM silver_transactions
+"""
+
+REVENUE_TREND_SQL = f"""
+SELECT year(TransactionDate) AS Year, quarter(TransactionDate) AS Quarter, month(TransactionDate) AS Month, {_MEASURES}
+FROM silver_transactions GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"SELECT AgeGroup, CardTier, {_MEASURES} FROM {_STAR} GROUP BY 1, 2"
+
+FRAUD_PATTERNS_SQL = f"SELECT RiskLevel, Channel, {_MEASURES} FROM {_STAR} GROUP BY 1, 2"
+
+MERCHANT_PERFORMANCE_SQL = f"""
+SELECT MerchantID, any_value(MerchantName) AS MerchantName, any_value(MerchantCategory) AS MerchantCategory,
+       {_MEASURES}, {_AVG_2DP} AS AvgAmount
+FROM {_STAR} GROUP BY 1
+"""
+
+SPEND_BREAKDOWN_SQL = f"""
+SELECT SpendCategory, {_MEASURES},
+       {pct_sql("count(*)", "(SELECT count(*) FROM silver_transactions)")} AS SharePct
+FROM silver_transactions GROUP BY 1
+"""
+
+WEEKEND_TRENDS_SQL = f"""
+SELECT dayofweek(TransactionDate) IN (0, 6) AS IsWeekend, dayname(TransactionDate) AS WeekDay, {_MEASURES}
+FROM silver_transactions GROUP BY 1, 2
+"""
+
+RISK_GAUGE_SQL = f"""
+SELECT count(FraudScore) AS ScoredTransactions, round(avg(FraudScore), 4) AS AvgFraudScore,
+       {pct_sql("count_if(FraudScore > 0.80)", "count(FraudScore)")} AS HighScoreSharePct
+FROM silver_transactions
+"""
+
+TOP_CUSTOMERS_SQL = """
+SELECT row_number() OVER (ORDER BY t.TotalAmount DESC, t.CustomerID) AS SpendRank, t.CustomerID, c.FullName,
+       t.Transactions, t.TotalAmount
+FROM (SELECT CustomerID, count(*) AS Transactions, sum(Amount) AS TotalAmount
+      FROM silver_transactions GROUP BY 1 ORDER BY TotalAmount DESC, CustomerID LIMIT 10) t
+LEFT JOIN silver_customers c ON t.CustomerID = c.CustomerID
+"""
+
+HIGH_RISK_TRANSACTIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY FraudScore DESC NULLS LAST, Amount DESC, TransactionID) AS RiskRank,
+       TransactionID, TransactionDate, CustomerID, MerchantID, MerchantName, RiskLevel, Amount, FraudScore
+FROM {_STAR} WHERE IsFraud
+ORDER BY FraudScore DESC NULLS LAST, Amount DESC, TransactionID LIMIT 100
+"""
+
+MERCHANT_RANK_IN_CATEGORY_SQL = f"""
+SELECT MerchantID, MerchantCategory, TotalAmount,
+       dense_rank() OVER (PARTITION BY MerchantCategory ORDER BY TotalAmount DESC) AS CategoryRank
+FROM (SELECT MerchantID, any_value(MerchantCategory) AS MerchantCategory, sum(Amount) AS TotalAmount
+      FROM {_STAR} GROUP BY 1)
+"""
+
+FRAUD_ROLLUP_CUBE_SQL = f"""
+SELECT year(TransactionDate) AS Year, Channel, MerchantSegment,
+       grouping(year(TransactionDate), Channel, MerchantSegment) AS GroupingLevel, {_MEASURES}
+FROM {_STAR} GROUP BY CUBE (year(TransactionDate), Channel, MerchantSegment)
+"""

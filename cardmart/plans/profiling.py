@@ -159,3 +159,89 @@ def cleansing_reject_report(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS
     """Payment rows removed at each cleansing step, so every raw row is accounted for."""
     return cleansing_steps(Feeds(spark, feed_dir).payments, as_of)
 
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# DuckDB statements over the raw feeds, used by the tests to check the DataFrame versions.
+
+_FEED_KEY_COLUMNS = {
+    "cardholders": ("CustomerID", ["CustomerID", "FullName", "Gender", "City", "Country", "Email", "DateOfBirth", "LoadDate"]),
+    "cards": ("CardID", ["CardID", "CustomerID", "CardType", "CardStatus", "CreditLimit", "ExpiryDate", "LoadDate"]),
+    "merchants": ("MerchantID", ["MerchantID", "MerchantName", "MerchantCategory", "City", "Country", "RiskLevel", "LoadDate"]),
+    "card_payments": ("TransactionID", PAYMENT_COLUMNS),
+}
+
+REPEATED_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS FeedTable, {key} AS KeyValue, sum(n) AS Rows, count(*) AS DistinctRows
+FROM (SELECT {', '.join(cols)}, count(*) AS n FROM {feed} WHERE {key} IS NOT NULL GROUP BY {', '.join(cols)})
+GROUP BY 2 HAVING sum(n) > 1"""
+    for feed, (key, cols) in _FEED_KEY_COLUMNS.items()
+)
+
+REJECT_NULL_KEYS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN TransactionID IS NULL THEN 'TransactionID' WHEN CustomerID IS NULL THEN 'CustomerID'
+                 WHEN CardID IS NULL THEN 'CardID' WHEN MerchantID IS NULL THEN 'MerchantID' END AS RejectReason
+  FROM card_payments)
+WHERE RejectReason IS NOT NULL
+"""
+
+DEDUP_BY_LATEST_EXTRACT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY TransactionID) AS Copies,
+         row_number() OVER (PARTITION BY TransactionID ORDER BY LoadDate DESC, CustomerID NULLS FIRST,
+           CardID NULLS FIRST, MerchantID NULLS FIRST, Amount NULLS FIRST, FraudScore NULLS FIRST,
+           Currency NULLS FIRST, Channel NULLS FIRST, TransactionDate NULLS FIRST, TransactionType NULLS FIRST,
+           SourceFileName NULLS FIRST) AS rn
+  FROM card_payments WHERE TransactionID IS NOT NULL)
+WHERE rn = 1
+"""
+
+_TITLE = "array_to_string(list_transform(string_split(lower(trim(RawValue)), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+
+NORMALIZE_TEXT_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{field}' AS Field, RawValue, {rule} AS CleanValue "
+    f"FROM (SELECT DISTINCT {field} AS RawValue FROM merchants WHERE {field} IS NOT NULL)"
+    for field, rule in [
+        ("MerchantName", _TITLE), ("City", _TITLE), ("Country", _TITLE),
+        ("MerchantCategory", "upper(trim(RawValue))"), ("RiskLevel", "upper(trim(RawValue))"),
+    ]
+)
+
+PARSE_MONEY_VALUES_SQL = """
+SELECT Source, RawText, TRY_CAST(replace(RawText, ',', '') AS DECIMAL(18,2)) AS Value,
+       abs(TRY_CAST(replace(RawText, ',', '') AS DECIMAL(18,2))) AS AbsValue
+FROM (SELECT DISTINCT 'Amount' AS Source, Amount AS RawText FROM card_payments WHERE Amount IS NOT NULL
+      UNION SELECT DISTINCT 'CreditLimit', CreditLimit FROM cards WHERE CreditLimit IS NOT NULL)
+"""
+
+PARSE_FRAUD_SCORES_SQL = """
+SELECT RawText, TRY_CAST(RawText AS DECIMAL(5,2)) AS Score, TRY_CAST(RawText AS DECIMAL(5,2)) BETWEEN 0 AND 1 AS InRange
+FROM (SELECT DISTINCT FraudScore AS RawText FROM card_payments WHERE FraudScore IS NOT NULL)
+"""
+
+PARSE_FEED_DATES_SQL = """
+SELECT Source, RawText,
+       CASE WHEN regexp_full_match(RawText, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(RawText AS DATE) END AS Value
+FROM (SELECT DISTINCT 'TransactionDate' AS Source, TransactionDate AS RawText FROM card_payments WHERE TransactionDate IS NOT NULL
+      UNION SELECT DISTINCT 'ExpiryDate', ExpiryDate FROM cards WHERE ExpiryDate IS NOT NULL
+      UNION SELECT DISTINCT 'DateOfBirth', DateOfBirth FROM cardholders WHERE DateOfBirth IS NOT NULL)
+"""
+
+CONFLICTING_DUPLICATE_TRANSACTIONS_SQL = """
+SELECT TransactionID, sum(n) AS Rows, count(*) AS DistinctPairs, min(f) AS FirstLoadDate, max(l) AS LastLoadDate
+FROM (SELECT TransactionID, Amount, FraudScore, count(*) AS n, min(LoadDate) AS f, max(LoadDate) AS l
+      FROM card_payments WHERE TransactionID IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+CLEANSING_REJECT_REPORT_SQL = """
+SELECT 'null_key' AS Step, count(*) AS Rows FROM card_payments
+  WHERE TransactionID IS NULL OR CustomerID IS NULL OR CardID IS NULL OR MerchantID IS NULL
+UNION ALL SELECT 'duplicate', (SELECT count(*) FROM card_payments WHERE TransactionID IS NOT NULL AND CustomerID IS NOT NULL
+  AND CardID IS NOT NULL AND MerchantID IS NOT NULL) - (SELECT count(*) FROM transaction_survivors)
+UNION ALL SELECT 'amount', count(*) FROM transaction_survivors WHERE NOT coalesce(Amount > 0, false)
+UNION ALL SELECT 'date', count(*) FROM transaction_survivors
+  WHERE coalesce(Amount > 0, false) AND NOT coalesce(TransactionDate <= DATE '2026-01-31', false)
+UNION ALL SELECT 'kept', count(*) FROM silver_transactions
+"""

@@ -329,7 +329,7 @@ FROM (
 )
 """
 
-SILVER_TRANSACTIONS_SQL = f"""
+TRANSACTION_SURVIVORS_SQL = f"""
 SELECT *,
        (Amount > 10000 OR FraudScore > 0.80) AS IsFraud,
        CASE WHEN Amount < 100 THEN 'Low Spend' WHEN Amount <= 500 THEN 'Medium Spend' ELSE 'High Spend' END AS SpendCategory,
@@ -347,7 +347,11 @@ FROM (
         QUALIFY row_number() OVER (PARTITION BY TransactionID ORDER BY LoadDate DESC,
           {_tie_order(['CustomerID', 'CardID', 'MerchantID', 'Amount', 'FraudScore', 'Currency', 'Channel',
                        'TransactionDate', 'TransactionType', 'SourceFileName'])}) = 1)
-) WHERE Amount > 0 AND TransactionDate <= DATE '{{as_of}}'
+)
+"""
+
+SILVER_TRANSACTIONS_SQL = """
+SELECT * FROM transaction_survivors WHERE Amount > 0 AND TransactionDate <= DATE '{as_of}'
 """
 
 SILVER_DATES_SQL = """
@@ -365,6 +369,7 @@ def with_silver_sql(body: str, as_of: str = DEFAULT_AS_OF) -> str:
         "silver_customers": SILVER_CUSTOMERS_SQL,
         "silver_cards": SILVER_CARDS_SQL,
         "silver_merchants": SILVER_MERCHANTS_SQL,
+        "transaction_survivors": TRANSACTION_SURVIVORS_SQL,
         "silver_transactions": SILVER_TRANSACTIONS_SQL,
     }
     parts = [f"{name} AS ({sql.replace('{as_of}', str(as_of))})" for name, sql in ctes.items()]
