@@ -40,10 +40,18 @@ def assign_dense_keys(
     offset: int = 0,
     checkpoint_root: str | None = None,
 ) -> DataFrame:
-    """Add ``key_col`` = ``offset`` + 1-based position of each row in ``order_cols`` order."""
+    """Add ``key_col`` = ``offset`` + 1-based position of each row in ``order_cols`` order.
+
+    If ``df`` already has ``key_col``, rows with a key keep it and only the
+    rows whose key is null are numbered (they are sorted ahead of the others,
+    so their positions are 1 .. m).
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark, checkpoint_root or spark.conf.get("spark.sql.warehouse.dir"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    has_keys = key_col in df.columns
+    if has_keys:
+        order = [F.col(key_col).isNotNull().asc()] + order
     positioned = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     positioned = positioned.withColumns(
         {
@@ -58,7 +66,8 @@ def assign_dense_keys(
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
     keyed = positioned.join(F.broadcast(starts.select("_part", "_start")), "_part")
-    keyed = keyed.withColumn(key_col, (F.lit(offset) + F.col("_start") + F.col("_pos") + 1).cast("long"))
+    numbered = (F.lit(offset) + F.col("_start") + F.col("_pos") + 1).cast("long")
+    keyed = keyed.withColumn(key_col, F.coalesce(F.col(key_col), numbered) if has_keys else numbered)
     return keyed.drop("_row_id", "_part", "_pos", "_start")
 
 

@@ -61,7 +61,12 @@ def empty_dimension(spark, spec: Scd2Spec, attribute_schema: T.StructType) -> Da
 
 
 def _fold_step(n_tracked: int):
-    """One step of the per-key fold: keep the current tracked values, record opening days."""
+    """One step of the per-key fold over (current version, batch rows by day).
+
+    The state keeps the tracked values of the version that is current at
+    that point, the existing current version's row, and the rows that open a
+    new version.
+    """
 
     def step(acc, x):
         differs = F.lit(False)
@@ -73,34 +78,66 @@ def _fold_step(n_tracked: int):
         return F.struct(
             *[F.when(take, x[f"_t{i}"]).otherwise(acc[f"c{i}"]).alias(f"c{i}") for i in range(n_tracked)],
             (acc["started"] | take).alias("started"),
-            F.when(opens, F.array_append(acc["opened"], x["_day"])).otherwise(acc["opened"]).alias("opened"),
+            F.when(x["_existing"], x["_row"]).otherwise(acc["existing"]).alias("existing"),
+            F.when(opens, F.array_append(acc["opened"], x["_row"])).otherwise(acc["opened"]).alias("opened"),
         )
 
     return step
 
 
-def opening_days(current: DataFrame, batches: DataFrame, spec: Scd2Spec, day_col: str) -> DataFrame:
-    """(natural key, day) of every batch row that opens a new version."""
+def apply_to_current(current: DataFrame, batches: DataFrame, spec: Scd2Spec, day_col: str) -> DataFrame:
+    """Current versions after the batches: closed where changed, plus the newly opened versions.
+
+    One shuffle by natural key: each key's current version and batch rows are
+    collected (at most one row per batch day), sorted by day and folded.
+    New versions carry a null surrogate key.
+    """
     n = len(spec.tracked)
+    nk = spec.natural_key
+    row_cols = [spec.surrogate_key, nk, *spec.attributes, *VALIDITY]
     tracked_as = [F.col(c).alias(f"_t{i}") for i, c in enumerate(spec.tracked)]
-    key = F.col(spec.natural_key).alias("_key")
-    # Sequence order: the current version first (rank 0), then batch rows by day.
-    seq = current.select(key, F.lit(0).alias("_rank"), F.col("StartDate").alias("_day"),
-                         F.lit(True).alias("_existing"), *tracked_as)
-    seq = seq.unionByName(
-        batches.select(key, F.lit(1).alias("_rank"), F.col(day_col).alias("_day"),
-                       F.lit(False).alias("_existing"), *tracked_as)
+    existing = current.select(
+        F.col(nk).alias("_key"), F.lit(0).alias("_rank"), F.col("StartDate").alias("_day"),
+        F.lit(True).alias("_existing"), *tracked_as, F.struct(*row_cols).alias("_row"),
     )
+    row_types = {f.name: f.dataType for f in current.schema.fields}
+    opened_row = F.struct(
+        F.lit(None).cast(row_types[spec.surrogate_key]).alias(spec.surrogate_key),
+        *[F.col(c).cast(row_types[c]).alias(c) for c in (nk, *spec.attributes)],
+        F.col(day_col).alias("StartDate"),
+        F.lit(None).cast("date").alias("EndDate"),
+        F.lit(True).alias("IsCurrent"),
+    )
+    incoming = batches.select(
+        F.col(nk).alias("_key"), F.lit(1).alias("_rank"), F.col(day_col).alias("_day"),
+        F.lit(False).alias("_existing"), *tracked_as, opened_row.alias("_row"),
+    )
+    seq = existing.unionByName(incoming)
     types = {f.name: f.dataType for f in seq.schema.fields}
-    elements = F.struct("_rank", "_day", "_existing", *[f"_t{i}" for i in range(n)])
     initial = F.struct(
         *[F.lit(None).cast(types[f"_t{i}"]).alias(f"c{i}") for i in range(n)],
         F.lit(False).alias("started"),
-        F.array().cast("array<date>").alias("opened"),
+        F.lit(None).cast(types["_row"]).alias("existing"),
+        F.array().cast(T.ArrayType(types["_row"])).alias("opened"),
     )
+    elements = F.struct("_rank", "_day", "_existing", *[f"_t{i}" for i in range(n)], "_row")
     folded = seq.groupBy("_key").agg(F.array_sort(F.collect_list(elements)).alias("_seq"))
-    opened = folded.select("_key", F.aggregate("_seq", initial, _fold_step(n))["opened"].alias("_days"))
-    return opened.select("_key", F.explode("_days").alias("_day"))
+    state = folded.select(F.aggregate("_seq", initial, _fold_step(n)).alias("s"))
+    opened = F.col("s.opened")
+    # Each opened version ends where the next one starts; the last stays current.
+    chained = F.transform(
+        opened,
+        lambda r, i: r.withField("EndDate", F.try_element_at(opened, i + 2)["StartDate"]).withField(
+            "IsCurrent", i + 1 == F.size(opened)
+        ),
+    )
+    # The existing current version is closed on the first day a new version opens.
+    first_open = F.try_element_at(opened, F.lit(1))["StartDate"]
+    closed = F.col("s.existing").withField("EndDate", F.coalesce(F.col("s.existing.EndDate"), first_open)).withField(
+        "IsCurrent", F.size(opened) == 0
+    )
+    rows = F.when(F.col("s.existing").isNull(), chained).otherwise(F.concat(F.array(closed), chained))
+    return state.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def scd2_apply(
@@ -114,37 +151,10 @@ def scd2_apply(
     whose surrogate keys continue above the existing maximum in (StartDate,
     natural key) order.
     """
-    nk = spec.natural_key
+    dim = dim.select(*spec.columns)
     current = dim.filter(F.col("IsCurrent"))
     history = dim.filter(~F.col("IsCurrent") | F.col("IsCurrent").isNull())
-
-    opens = opening_days(current, batches, spec, day_col)
-    opened = batches.join(
-        opens.select(F.col("_key").alias(nk), F.col("_day").alias(day_col)), [nk, day_col], "left_semi"
-    )
-
-    # Chain the opened versions of each key: each ends where the next begins.
-    per_key = Window.partitionBy(nk).orderBy(day_col)
-    opened = opened.select(
-        nk,
-        *spec.attributes,
-        F.col(day_col).alias("StartDate"),
-        F.lead(day_col).over(per_key).alias("EndDate"),
-    ).withColumn("IsCurrent", F.col("EndDate").isNull())
-
-    # A current version is closed on the first day a newer version opens.
-    first_open = opened.groupBy(nk).agg(F.min("StartDate").alias("_closed_on"))
-    carried = current.join(first_open, nk, "left").select(
-        spec.surrogate_key,
-        nk,
-        *spec.attributes,
-        "StartDate",
-        F.coalesce(F.col("EndDate"), F.col("_closed_on")).alias("EndDate"),
-        F.col("_closed_on").isNull().alias("IsCurrent"),
-    )
-
+    updated = apply_to_current(current, batches, spec, day_col)
     offset = max_key_value(dim, spec.surrogate_key) if key_offset is None else key_offset
-    keyed = assign_dense_keys(opened, ["StartDate", nk], spec.surrogate_key, offset)
-    return history.select(*spec.columns).unionByName(carried.select(*spec.columns)).unionByName(
-        keyed.select(*spec.columns)
-    )
+    keyed = assign_dense_keys(updated, ["StartDate", spec.natural_key], spec.surrogate_key, offset)
+    return history.unionByName(keyed.select(*spec.columns))

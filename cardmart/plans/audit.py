@@ -116,18 +116,32 @@ def validity_date_checks(customers: DataFrame) -> DataFrame:
     return Q.run_checks(customers, "gold.Dim_Customer", Q.validity_checks())
 
 
-def audit_report(spark: SparkSession, feeds: Feeds, as_of=DEFAULT_AS_OF, star: ReplayedStar | None = None) -> DataFrame:
-    """All 27 checks in category order."""
-    silver = Silver(feeds, as_of)
-    star = star or ReplayedStar(spark, feeds)
+def audit_report(
+    spark: SparkSession,
+    feeds: Feeds,
+    as_of=DEFAULT_AS_OF,
+    dims: dict[str, DataFrame] | None = None,
+    facts: DataFrame | None = None,
+    silver=None,
+) -> DataFrame:
+    """All 27 checks in category order.
+
+    ``dims`` and ``facts`` are the gold tables to audit; by default, those a
+    replay of every daily export produces. ``silver`` defaults to the silver
+    tables built from ``feeds``.
+    """
+    silver = silver or Silver(feeds, as_of)
+    if dims is None or facts is None:
+        star = ReplayedStar(spark, feeds)
+        dims, facts = star.dims, star.facts
     return _union(
         [
             null_key_checks(feeds, silver),
-            unique_key_checks(silver, star.facts),
+            unique_key_checks(silver, facts),
             value_rule_checks(silver, as_of),
-            fact_reference_checks(star.facts),
-            single_current_checks(star.dims),
-            validity_date_checks(star.dims["Dim_Customer"]),
+            fact_reference_checks(facts),
+            single_current_checks(dims),
+            validity_date_checks(dims["Dim_Customer"]),
         ]
     )
 

@@ -177,10 +177,16 @@ SILVER_ENTITIES = ["customers", "cards", "merchants", "transactions", "dates"]
 
 
 def refresh_silver(spark: SparkSession, wh: Warehouse, as_of=DEFAULT_AS_OF) -> list[tuple[str, int]]:
-    """Rebuild the five silver tables from the bronze layer; returns rows written per table."""
+    """Rebuild the five silver tables from the bronze layer; returns rows written per table.
+
+    The calendar is built from the stored silver transactions, not recomputed from bronze.
+    """
     wh.ensure_schema("silver")
     silver = S.Silver(BronzeFeeds(spark, wh), as_of)
-    return [(S.SILVER_TABLES[e], wh.overwrite(silver.table(e), S.SILVER_TABLES[e])) for e in SILVER_ENTITIES]
+    rows = [(S.SILVER_TABLES[e], wh.overwrite(silver.table(e), S.SILVER_TABLES[e])) for e in SILVER_ENTITIES[:-1]]
+    dates = S.build_silver_dates(S.StoredSilver(wh).transactions)
+    rows.append((S.SILVER_TABLES["dates"], wh.overwrite(dates, S.SILVER_TABLES["dates"])))
+    return rows
 
 
 def silver_refresh(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
@@ -210,13 +216,16 @@ def batch_end_to_end(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, wa
     bronze = bronze_ingest(spark, feed_dir, wh.root).collect()
     silver_rows = refresh_silver(spark, wh, as_of)
     feeds = BronzeFeeds(spark, wh)
+    stored = S.StoredSilver(wh)
     store = G.StarStore(spark, wh.root)
-    G.load_silver_batch(spark, feeds, as_of, store=store)
+    G.load_silver_batch(spark, feeds, as_of, store=store, silver=stored)
     commit = store.last_commit()
     gold = {t: store.dimension(t, commit) for t in G.DIMENSIONS}
     gold["Dim_Date"] = store.dates(commit)
     gold["Fact_Transactions"] = store.facts(commit)
-    wh.overwrite(A.audit_report(spark, feeds, as_of), A.REPORT_TABLE)
+    dims = {t: gold[t] for t in G.DIMENSIONS}
+    report = A.audit_report(spark, feeds, as_of, dims=dims, facts=gold["Fact_Transactions"], silver=stored)
+    wh.overwrite(report, A.REPORT_TABLE)
     counts = [("bronze", name.split(".")[1], int(n)) for name, n in bronze]
     counts += [("silver", name.split(".")[1], int(n)) for name, n in silver_rows]
     gold_counts = {t: df.count() for t, df in gold.items()}

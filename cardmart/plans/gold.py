@@ -162,7 +162,7 @@ def empty_dimension_batch(spark: SparkSession, table: str) -> DataFrame:
 def replay_dimension(spark: SparkSession, batches: DataFrame, table: str) -> DataFrame:
     """A dimension built from empty by applying every batch day in order (nothing stored)."""
     spec = DIMENSIONS[table]
-    return scd2_apply(empty_dimension(spark, spec, _SILVER_SCHEMAS[table]), batches, spec)
+    return scd2_apply(empty_dimension(spark, spec, _SILVER_SCHEMAS[table]), batches, spec, key_offset=0)
 
 
 # -- committed state ----------------------------------------------------------------
@@ -270,7 +270,7 @@ def load_batch(
     new_dims: dict[str, DataFrame] = {}
     for table, spec in DIMENSIONS.items():
         old = store.dimension(table, prev)
-        offset = max_key_value(old, spec.surrogate_key)
+        offset = max_key_value(old, spec.surrogate_key) if prev else 0
         updated = scd2_apply(old, dim_batches[table], spec, key_offset=offset)
         written, opened = store.wh.publish_snapshot(
             updated, store.name(table), batch, F.count_if(F.col(spec.surrogate_key) > offset)
@@ -281,7 +281,7 @@ def load_batch(
 
     loaded = store.facts(prev)
     candidates = first_loads(payments).join(loaded.select("TransactionID"), "TransactionID", "left_anti")
-    offset = max_key_value(loaded, "TransactionKey")
+    offset = max_key_value(loaded, "TransactionKey") if prev else 0
     facts = build_fact_rows(candidates, new_dims, offset)
     new_rows["Fact_Transactions"] = store.wh.write_batch(facts, store.name("Fact_Transactions"), batch)
     step("Fact_Transactions written")
@@ -300,11 +300,19 @@ def load_batch(
 # -- loads ----------------------------------------------------------------------------
 
 def load_silver_batch(
-    spark: SparkSession, feeds: Feeds, as_of=DEFAULT_AS_OF, warehouse: str | None = None, store: StarStore | None = None
+    spark: SparkSession,
+    feeds: Feeds,
+    as_of=DEFAULT_AS_OF,
+    warehouse: str | None = None,
+    store: StarStore | None = None,
+    silver=None,
 ) -> BatchResult:
-    """Load the silver tables at ``as_of`` into the star schema as one batch dated ``as_of``."""
+    """Load the silver tables at ``as_of`` into the star schema as one batch dated ``as_of``.
+
+    ``silver`` may be stored silver tables; by default they are built from ``feeds``.
+    """
     store = store or StarStore(spark, warehouse)
-    dims, payments = single_batch(S.Silver(feeds, as_of), as_of)
+    dims, payments = single_batch(silver or S.Silver(feeds, as_of), as_of)
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     return load_batch(store, dims, payments, day)
 
@@ -458,10 +466,8 @@ class Interrupted(RuntimeError):
 def restart_after_stop(
     spark: SparkSession,
     feed_dir: str,
-    days_per_batch: int = 400,
-    stop_at: tuple[tuple[int, str], ...] = (
-        (1, "Dim_Card written"), (2, "Fact_Transactions written"), (2, "Dim_Date written"), (3, "committed"),
-    ),
+    days_per_batch: int = 700,
+    stop_at: tuple[tuple[int, str], ...] = ((1, "Dim_Card written"), (2, "Fact_Transactions written"), (2, "committed")),
     warehouse: str | None = None,
 ) -> DataFrame:
     """The export replay stopped at several points (including between the writes of one batch) and resumed.

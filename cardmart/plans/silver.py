@@ -228,6 +228,36 @@ class Silver:
         return getattr(self, entity)
 
 
+class StoredSilver:
+    """The silver tables as stored in a warehouse, with the same interface as :class:`Silver`."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+
+    def table(self, entity: str) -> DataFrame:
+        return self.wh.read(SILVER_TABLES[entity])
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    @property
+    def cards(self) -> DataFrame:
+        return self.table("cards")
+
+    @property
+    def merchants(self) -> DataFrame:
+        return self.table("merchants")
+
+    @property
+    def transactions(self) -> DataFrame:
+        return self.table("transactions")
+
+    @property
+    def dates(self) -> DataFrame:
+        return self.table("dates")
+
+
 # -- jobs -----------------------------------------------------------------------
 
 def _write_silver(spark: SparkSession, df: DataFrame, entity: str, warehouse: str | None) -> DataFrame:
