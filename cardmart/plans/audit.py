@@ -18,7 +18,7 @@ from cardmart.plans import gold as G
 from cardmart.plans.history import replayed_loads
 from cardmart.plans.silver import Silver
 from cardmart.sources.feeds import BRONZE_TABLES, FEED_KEYS, Feeds
-from cardmart.sources.tables import Warehouse, fresh_run_root
+from cardmart.sources.tables import Warehouse, ensure_checkpoint_dir, fresh_run_root
 
 REPORT_TABLE = "gold.quality_report"
 
@@ -30,7 +30,10 @@ class ReplayedStar:
         self.dims = {t: G.replay_dimension(spark, G.daily_dimension_batches(feeds)[t], t) for t in G.DIMENSIONS}
         loads = replayed_loads(feeds).withColumnRenamed("LoadedOn", "_day")
         bound = G.bind_dimension_keys(loads, self.dims)
-        self.facts = bound.withColumns({"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day")})
+        facts = bound.withColumns({"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day")})
+        # Several checks and counts read the facts: materialise them once.
+        ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        self.facts = facts.checkpoint(eager=True)
 
     @property
     def dates(self) -> DataFrame:
@@ -98,12 +101,7 @@ def value_rule_checks(silver: Silver, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def fact_reference_checks(facts: DataFrame) -> DataFrame:
-    checks = [
-        Q.rule("reference", name, F.col(col).isNull())
-        for name, col in (("customer_key", "CustomerKey"), ("card_key", "CardKey"),
-                          ("merchant_key", "MerchantKey"), ("date_key", "DateKey"))
-    ]
-    return Q.run_checks(facts, "gold.Fact_Transactions", checks)
+    return Q.run_checks(facts, "gold.Fact_Transactions", _reference_checks())
 
 
 def single_current_checks(dims: dict[str, DataFrame]) -> DataFrame:
@@ -134,16 +132,39 @@ def audit_report(
     if dims is None or facts is None:
         star = ReplayedStar(spark, feeds)
         dims, facts = star.dims, star.facts
-    return _union(
-        [
-            null_key_checks(feeds, silver),
-            unique_key_checks(silver, facts),
-            value_rule_checks(silver, as_of),
-            fact_reference_checks(facts),
-            single_current_checks(dims),
-            validity_date_checks(dims["Dim_Customer"]),
-        ]
-    )
+    day = as_date_col(as_of)
+    # All checks of one table run as one aggregation over it.
+    per_table = [(feeds.table(feed), BRONZE_TABLES[feed], [Q.not_null(key)]) for feed, key in FEED_KEYS.items()]
+    per_table += [
+        (silver.customers, "silver.customers", [
+            Q.not_null("CustomerID"), Q.unique("CustomerID"),
+            Q.rule("value", "age_range", (F.col("Age") < 18) | (F.col("Age") > 100)),
+            Q.rule("value", "valid_email", (F.col("IsValidEmail") == F.lit(False)) | F.col("Email").isNull()),
+        ]),
+        (silver.cards, "silver.cards", [
+            Q.not_null("CardID"), Q.unique("CardID"),
+            Q.rule("value", "credit_limit_positive", (F.col("CreditLimit") <= 0) | F.col("CreditLimit").isNull()),
+        ]),
+        (silver.merchants, "silver.merchants", [Q.unique("MerchantID")]),
+        (silver.transactions, "silver.transactions", [
+            Q.not_null("TransactionID"), Q.unique("TransactionID"),
+            Q.rule("value", "amount_positive", (F.col("Amount") <= 0) | F.col("Amount").isNull()),
+            Q.rule("value", "fraud_score_range", (F.col("FraudScore") < 0) | (F.col("FraudScore") > 1)),
+            Q.rule("value", "no_future_date", F.col("TransactionDate") > day),
+        ]),
+        (facts, "gold.Fact_Transactions", [Q.unique("TransactionID"), *_reference_checks()]),
+        (dims["Dim_Customer"], "gold.Dim_Customer", Q.validity_checks()),
+    ]
+    parts = [Q.run_checks(df, table, checks) for df, table, checks in per_table]
+    return _union(parts + [single_current_checks(dims)])
+
+
+def _reference_checks() -> list[Q.Check]:
+    return [
+        Q.rule("reference", name, F.col(col).isNull())
+        for name, col in (("customer_key", "CustomerKey"), ("card_key", "CardKey"),
+                          ("merchant_key", "MerchantKey"), ("date_key", "DateKey"))
+    ]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

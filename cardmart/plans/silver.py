@@ -261,8 +261,10 @@ class StoredSilver:
 # -- jobs -----------------------------------------------------------------------
 
 def _write_silver(spark: SparkSession, df: DataFrame, entity: str, warehouse: str | None) -> DataFrame:
-    Warehouse(spark, warehouse).overwrite(df, SILVER_TABLES[entity])
-    return df
+    """Overwrite one silver table and return it as stored."""
+    wh = Warehouse(spark, warehouse)
+    wh.overwrite(df, SILVER_TABLES[entity])
+    return wh.read(SILVER_TABLES[entity])
 
 
 def silver_customers(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
