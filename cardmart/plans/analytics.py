@@ -400,3 +400,90 @@ FROM (SELECT *, CASE WHEN lag < 0 THEN 'negative' WHEN lag <= 1 THEN '0-1' WHEN
             FROM silver_transactions))
 GROUP BY 1
 """
+
+
+# -- monitoring reports -------------------------------------------------------------------
+
+def merchant_monthly_fraud_drift(
+    spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, months: int = 12, factor: float = 2.0, min_rows: int = 20
+) -> DataFrame:
+    """Per merchant and month, the fraud rate against the merchant's trailing ``months``-month rate.
+
+    A month is flagged when it has at least ``min_rows`` transactions and its
+    rate is at least ``factor`` times the trailing rate (or the trailing rate
+    is 0 while the month has fraud). The window runs over one merchant's
+    monthly totals, so it holds at most one row per calendar month.
+    """
+    tx = _silver(spark, feed_dir, as_of).transactions
+    month = F.year("TransactionDate") * 12 + F.month("TransactionDate") - 1
+    monthly = tx.groupBy("MerchantID", month.alias("_m")).agg(
+        F.count(F.lit(1)).alias("Transactions"), R.fraud_count("IsFraud").alias("FraudCount")
+    )
+    trailing = Window.partitionBy("MerchantID").orderBy("_m").rangeBetween(-months, -1)
+    out = monthly.select(
+        "MerchantID",
+        F.format_string("%04d-%02d", (F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int")).alias("Month"),
+        "Transactions", "FraudCount",
+        R.rate_pct(F.col("FraudCount"), F.col("Transactions")).alias("FraudRatePct"),
+        F.coalesce(F.sum("Transactions").over(trailing), F.lit(0)).cast("long").alias("TrailingTransactions"),
+        F.coalesce(F.sum("FraudCount").over(trailing), F.lit(0)).cast("long").alias("TrailingFraud"),
+    )
+    out = out.withColumn("TrailingFraudRatePct", R.rate_pct(F.col("TrailingFraud"), F.col("TrailingTransactions")))
+    # month rate >= factor x trailing rate, compared as cross products of counts.
+    higher = F.col("FraudCount") * F.col("TrailingTransactions") >= F.lit(factor) * F.col("TrailingFraud") * F.col(
+        "Transactions"
+    )
+    drift = (F.col("Transactions") >= min_rows) & (F.col("TrailingTransactions") > 0) & (
+        ((F.col("TrailingFraud") == 0) & (F.col("FraudCount") > 0)) | ((F.col("TrailingFraud") > 0) & higher)
+    )
+    return out.withColumn("Drift", drift)
+
+
+def dispute_resolution_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per reason code of the latest case event: disputes, resolved share and days to resolution.
+
+    A dispute is resolved when its latest outcome is CONFIRMED_FRAUD or
+    NOT_FRAUD; its resolution time is the days from its first to its last
+    report.
+    """
+    feeds = Feeds(spark, feed_dir)
+    latest = latest_dispute_outcomes(feeds.disputes, feeds.payments)
+    resolved = F.col("Outcome").isin("CONFIRMED_FRAUD", "NOT_FRAUD")
+    days = F.datediff(F.to_date("LastReportedAt"), F.to_date("FirstReportedAt"))
+    per_reason = latest.groupBy("ReasonCode").agg(
+        F.count(F.lit(1)).alias("Disputes"),
+        F.count_if(resolved).alias("Resolved"),
+        F.count_if(F.col("Outcome") == "CONFIRMED_FRAUD").alias("ConfirmedFraud"),
+        F.avg(F.when(resolved, days)).alias("_avg_days"),
+        F.max(F.when(resolved, days)).alias("MaxDaysToResolve"),
+    )
+    return per_reason.select(
+        "ReasonCode", "Disputes", "Resolved", "ConfirmedFraud",
+        R.rate_pct(F.col("Disputes") - F.col("Resolved"), F.col("Disputes")).alias("PendingPct"),
+        F.round("_avg_days", 2).alias("AvgDaysToResolve"), "MaxDaysToResolve",
+    )
+
+
+MERCHANT_MONTHLY_FRAUD_DRIFT_SQL = f"""
+SELECT MerchantID, printf('%04d-%02d', m // 12, m % 12 + 1) AS Month, Transactions, FraudCount,
+       {_pct("FraudCount", "Transactions")} AS FraudRatePct, tt AS TrailingTransactions, tf AS TrailingFraud,
+       {_pct("tf", "tt")} AS TrailingFraudRatePct,
+       Transactions >= 20 AND tt > 0 AND ((tf = 0 AND FraudCount > 0)
+         OR (tf > 0 AND FraudCount * tt >= 2.0 * tf * Transactions)) AS Drift
+FROM (SELECT *, coalesce(sum(Transactions) OVER w, 0) AS tt, coalesce(sum(FraudCount) OVER w, 0) AS tf
+      FROM (SELECT MerchantID, year(TransactionDate) * 12 + month(TransactionDate) - 1 AS m, count(*) AS Transactions,
+                   count_if(coalesce(IsFraud, false)) AS FraudCount
+            FROM silver_transactions GROUP BY 1, 2)
+      WINDOW w AS (PARTITION BY MerchantID ORDER BY m RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING))
+"""
+
+DISPUTE_RESOLUTION_TIMES_SQL = f"""
+SELECT ReasonCode, count(*) AS Disputes, count_if(resolved) AS Resolved,
+       count_if(Outcome = 'CONFIRMED_FRAUD') AS ConfirmedFraud,
+       {_pct("count(*) - count_if(resolved)", "count(*)")} AS PendingPct,
+       round(avg(CASE WHEN resolved THEN d END), 2) AS AvgDaysToResolve, max(CASE WHEN resolved THEN d END) AS MaxDaysToResolve
+FROM (SELECT *, coalesce(Outcome IN ('CONFIRMED_FRAUD', 'NOT_FRAUD'), false) AS resolved,
+             datediff('day', CAST(FirstReportedAt AS DATE), CAST(LastReportedAt AS DATE)) AS d
+      FROM ({DISPUTE_OUTCOMES_LATEST_SQL}))
+GROUP BY 1
+"""

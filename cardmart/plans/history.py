@@ -104,14 +104,16 @@ def assign_surrogate_keys(spark: SparkSession, feed_dir: str, offset: int = 0, a
     return assign_dense_keys(ids, ["CustomerID"], "CustomerKey", offset).select("CustomerID", "CustomerKey")
 
 
-def scd_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """For each new customer version, the tracked columns that changed with their old and new values."""
-    dim = _customers(spark, feed_dir)
-    w = Window.partitionBy("CustomerID").orderBy("StartDate")
+def change_trail(dim: DataFrame, key: str, tracked) -> DataFrame:
+    """Per version but the first of each member: the tracked columns that changed, old and new value as text.
+
+    Null-safe: a change to or from null counts. The window holds one member's versions.
+    """
+    w = Window.partitionBy(key).orderBy("StartDate")
     with_prev = dim.select(
-        "CustomerID", "StartDate", F.row_number().over(w).alias("_n"),
-        *[F.col(c).cast("string").alias(c) for c in TRACKED_CUSTOMER],
-        *[F.lag(F.col(c).cast("string")).over(w).alias(f"_old_{c}") for c in TRACKED_CUSTOMER],
+        key, "StartDate", F.row_number().over(w).alias("_n"),
+        *[F.col(c).cast("string").alias(c) for c in tracked],
+        *[F.lag(F.col(c).cast("string")).over(w).alias(f"_old_{c}") for c in tracked],
     )
     changes = F.array(
         *[
@@ -121,13 +123,28 @@ def scd_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
                 F.col(c).alias("NewValue"),
                 (~F.col(c).eqNullSafe(F.col(f"_old_{c}"))).alias("_changed"),
             )
-            for c in TRACKED_CUSTOMER
+            for c in tracked
         ]
     )
-    exploded = with_prev.filter(F.col("_n") > 1).select("CustomerID", "StartDate", F.explode(changes).alias("c"))
-    return exploded.filter("c._changed").select(
-        "CustomerID", "StartDate", "c.ColumnName", "c.OldValue", "c.NewValue"
-    )
+    exploded = with_prev.filter(F.col("_n") > 1).select(key, "StartDate", F.explode(changes).alias("c"))
+    return exploded.filter("c._changed").select(key, "StartDate", "c.ColumnName", "c.OldValue", "c.NewValue")
+
+
+def scd_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """For each new customer version, the tracked columns that changed with their old and new values."""
+    return change_trail(_customers(spark, feed_dir), "CustomerID", TRACKED_CUSTOMER)
+
+
+def dimension_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The change trail of all three Type 2 dimensions: which tracked column changed, old and new value."""
+    feeds = Feeds(spark, feed_dir)
+    out = None
+    for table, spec in G.DIMENSIONS.items():
+        trail = change_trail(dimension_history(spark, feeds, table), spec.natural_key, spec.tracked)
+        part = trail.select(F.lit(table).alias("Dimension"), F.col(spec.natural_key).alias("NaturalKey"),
+                            "StartDate", "ColumnName", "OldValue", "NewValue")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def dimension_change_history(spark: SparkSession, feed_dir: str) -> DataFrame:

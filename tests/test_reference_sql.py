@@ -35,6 +35,8 @@ CASES = [
     ("card_velocity_flags", A.card_velocity_flags, A.CARD_VELOCITY_FLAGS_SQL),
     ("rolling_fraud_rate", A.rolling_fraud_rate, A.ROLLING_FRAUD_RATE_SQL),
     ("late_arrival_profile", A.late_arrival_profile, A.LATE_ARRIVAL_PROFILE_SQL),
+    ("merchant_monthly_fraud_drift", A.merchant_monthly_fraud_drift, A.MERCHANT_MONTHLY_FRAUD_DRIFT_SQL),
+    ("dispute_resolution_times", A.dispute_resolution_times, A.DISPUTE_RESOLUTION_TIMES_SQL),
     ("repeated_key_report", P.repeated_key_report, P.REPEATED_KEY_REPORT_SQL),
     ("reject_null_keys", P.reject_null_keys, P.REJECT_NULL_KEYS_SQL),
     ("dedup_by_latest_extract", P.dedup_by_latest_extract, P.DEDUP_BY_LATEST_EXTRACT_SQL),
