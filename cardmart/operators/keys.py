@@ -39,8 +39,15 @@ def assign_dense_keys(
     key_col: str,
     offset: int = 0,
     checkpoint_root: str | None = None,
+    global_order: bool = True,
 ) -> DataFrame:
-    """Add ``key_col`` = ``offset`` + 1-based position of each row in ``order_cols`` order.
+    """Add ``key_col`` = ``offset`` + 1 .. ``offset`` + n, one distinct key per row.
+
+    With ``global_order`` the keys follow ``order_cols`` across the whole
+    input (a range-partitioned sort, which samples its input first). Without
+    it, rows are hash partitioned on ``order_cols`` and numbered in that order
+    within each partition: still dense, distinct and repeatable for the same
+    input and partition count, with one shuffle and no sampling pass.
 
     If ``df`` already has ``key_col``, rows with a key keep it and only the
     rows whose key is null are numbered (they are sorted ahead of the others,
@@ -48,11 +55,11 @@ def assign_dense_keys(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark, checkpoint_root or spark.conf.get("spark.sql.warehouse.dir"))
-    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    base = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     has_keys = key_col in df.columns
-    if has_keys:
-        order = [F.col(key_col).isNotNull().asc()] + order
-    positioned = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    order = ([F.col(key_col).isNotNull().asc()] if has_keys else []) + base
+    arranged = df.orderBy(*order) if global_order else df.repartition(*base).sortWithinPartitions(*order)
+    positioned = arranged.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     positioned = positioned.withColumns(
         {
             "_part": F.shiftright(F.col("_row_id"), _POSITION_BITS),
@@ -60,7 +67,8 @@ def assign_dense_keys(
         }
     )
     # One row per partition: a size bounded by the partition count, not the data.
-    starts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    needs_key = F.col(key_col).isNull() if has_keys else F.lit(True)
+    starts = positioned.groupBy("_part").agg(F.count_if(needs_key).alias("_n"))
     starts = starts.withColumn(
         "_start",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),

@@ -148,13 +148,14 @@ def scd2_apply(
     ``dim`` is the dimension before the batches (possibly empty), with the
     columns of ``spec.columns``. Returned: untouched history, current versions
     (closed where a later batch changed them) and the newly opened versions,
-    whose surrogate keys continue above the existing maximum in (StartDate,
-    natural key) order.
+    whose surrogate keys continue densely above the existing maximum.
     """
     dim = dim.select(*spec.columns)
     current = dim.filter(F.col("IsCurrent"))
     history = dim.filter(~F.col("IsCurrent") | F.col("IsCurrent").isNull())
     updated = apply_to_current(current, batches, spec, day_col)
     offset = max_key_value(dim, spec.surrogate_key) if key_offset is None else key_offset
-    keyed = assign_dense_keys(updated, ["StartDate", spec.natural_key], spec.surrogate_key, offset)
+    keyed = assign_dense_keys(
+        updated, ["StartDate", spec.natural_key], spec.surrogate_key, offset, global_order=False
+    )
     return history.unionByName(keyed.select(*spec.columns))

@@ -237,7 +237,7 @@ def bind_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], at: str =
 def build_fact_rows(new_payments: DataFrame, dims: dict[str, DataFrame], key_offset: int) -> DataFrame:
     bound = bind_dimension_keys(new_payments, dims)
     bound = bound.withColumns({"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day")})
-    keyed = assign_dense_keys(bound, ["LoadedOn", "TransactionID"], "TransactionKey", key_offset)
+    keyed = assign_dense_keys(bound, ["LoadedOn", "TransactionID"], "TransactionKey", key_offset, global_order=False)
     return keyed.select(*FACT_STORED_COLUMNS)
 
 
@@ -253,10 +253,13 @@ def load_batch(
     payments: DataFrame,
     through_day: dt.date,
     on_step: Callable[[int, str], None] | None = None,
+    one_row_per_transaction: bool = False,
 ) -> BatchResult:
     """Apply one batch on top of the last committed one and commit it.
 
-    ``on_step(batch, step)`` is called after each write, e.g. for progress reporting.
+    ``on_step(batch, step)`` is called after each write, e.g. for progress
+    reporting. ``one_row_per_transaction`` says the payments already hold one
+    row per TransactionID (as silver does), so no first-load selection is needed.
     """
     prev = store.last_commit()
     batch = (prev.batch if prev else 0) + 1
@@ -280,7 +283,8 @@ def load_batch(
         step(f"{table} written")
 
     loaded = store.facts(prev)
-    candidates = first_loads(payments).join(loaded.select("TransactionID"), "TransactionID", "left_anti")
+    arrivals = payments if one_row_per_transaction else first_loads(payments)
+    candidates = arrivals.join(loaded.select("TransactionID"), "TransactionID", "left_anti")
     offset = max_key_value(loaded, "TransactionKey") if prev else 0
     facts = build_fact_rows(candidates, new_dims, offset)
     new_rows["Fact_Transactions"] = store.wh.write_batch(facts, store.name("Fact_Transactions"), batch)
@@ -314,7 +318,7 @@ def load_silver_batch(
     store = store or StarStore(spark, warehouse)
     dims, payments = single_batch(silver or S.Silver(feeds, as_of), as_of)
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return load_batch(store, dims, payments, day)
+    return load_batch(store, dims, payments, day, one_row_per_transaction=True)
 
 
 def export_day_range(feeds: Feeds) -> tuple[dt.date, dt.date]:
