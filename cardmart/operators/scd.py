@@ -12,24 +12,24 @@ The rule, per batch row in ascending day order:
 An opened version copies the batch row with ``StartDate`` = the day.
 
 Applying days one at a time would take one Spark job per day. Instead the
-whole sequence is decided in one pass: batch rows (at most one per key and
-day, since each day's batch is de-duplicated first) are grouped by natural key
-and folded in day order with Spark's ``aggregate`` higher-order function. The
-fold is stateful - whether a row opens depends on the last *opened* version,
-not on the previous row, because nulls never trigger a change - which no
-fixed window expression can express. Each group holds at most one row per
-export day plus the current version, so the collected sequence is bounded by
-the number of days replayed, whatever the data volume. Only the natural key,
-day and tracked columns are collected; the full rows are re-attached with a
-semi join, and closing dates, current flags and surrogate keys are computed
-with window functions and joins.
+whole sequence is decided in one pass: each key's current version and its
+batch rows (at most one per batch day, since each day's batch is
+de-duplicated first) are collected by natural key, sorted by day and folded
+with Spark's ``aggregate`` higher-order function. The fold is stateful -
+whether a row opens a version depends on the last *opened* version, not on
+the previous row, because nulls never count as a change - which no fixed
+window expression can express. The fold carries the rows themselves, so it
+emits the closed current version and the chain of opened versions (each
+ending where the next begins) directly: one shuffle by natural key. Each
+key's sequence is bounded by the number of days replayed, whatever the data
+volume. New versions then get dense surrogate keys above the existing maximum.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
