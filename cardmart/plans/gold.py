@@ -36,7 +36,7 @@ from cardmart.operators.scd import Scd2Spec, empty_dimension, scd2_apply
 from cardmart.plans import silver as S
 from cardmart.plans.batches import batch_windows, export_day, with_export_day
 from cardmart.sources.feeds import Feeds
-from cardmart.sources.tables import Warehouse, empty_frame, fresh_run_root
+from cardmart.sources.tables import Warehouse, empty_frame, fresh_run_root, path_exists
 
 CUSTOMER_SPEC = Scd2Spec(
     natural_key="CustomerID",
@@ -217,6 +217,25 @@ class StarStore:
         self.wh.register_batches(self.name("Dim_Date"))
 
 
+def ensure_star_tables(store: StarStore) -> None:
+    """Create the five typed gold tables if they do not exist yet (idempotent).
+
+    Each dimension gets an empty snapshot 0 and the date and fact tables an
+    empty batch 0, registered in the catalog, so the star can be queried
+    before its first load.
+    """
+    spark = store.spark
+    for table, spec in DIMENSIONS.items():
+        name = store.name(table)
+        if not path_exists(spark, store.wh.snapshot_location(name, 0)):
+            store.wh.publish_snapshot(empty_dimension(spark, spec, _SILVER_SCHEMAS[table]), name, 0)
+    for table, schema in (("Dim_Date", DATE_SCHEMA), ("Fact_Transactions", FACT_SCHEMA)):
+        name = store.name(table)
+        if not path_exists(spark, store.wh.batch_location(name, 0)):
+            store.wh.write_batch(empty_frame(spark, schema), name, 0)
+            store.wh.register_batches(name)
+
+
 # -- one batch ----------------------------------------------------------------------
 
 def first_loads(payments: DataFrame) -> DataFrame:
@@ -316,6 +335,7 @@ def load_silver_batch(
     ``silver`` may be stored silver tables; by default they are built from ``feeds``.
     """
     store = store or StarStore(spark, warehouse)
+    ensure_star_tables(store)
     dims, payments = single_batch(silver or S.Silver(feeds, as_of), as_of)
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     return load_batch(store, dims, payments, day, one_row_per_transaction=True)
@@ -343,6 +363,7 @@ def replay_exports(
     Within a batch, days are applied in order (dimension changes of a day
     first, then that day's payments); batches are committed one at a time.
     """
+    ensure_star_tables(store)
     windows = batch_windows(*export_day_range(feeds), days_per_batch)
     done = store.last_commit()
     results = []
