@@ -19,7 +19,7 @@ from cardmart.functions.parsing import as_date_col
 from cardmart.operators.graph import connected_components
 from cardmart.plans import gold as G
 from cardmart.plans.batches import export_day
-from cardmart.plans.silver import Silver, build_silver_transactions
+from cardmart.plans.silver import Silver, build_silver_transactions, silver_transactions_sql
 from cardmart.sources.feeds import Feeds
 from cardmart.sources.tables import fresh_run_root
 
@@ -487,3 +487,17 @@ FROM (SELECT *, coalesce(Outcome IN ('CONFIRMED_FRAUD', 'NOT_FRAUD'), false) AS
       FROM ({DISPUTE_OUTCOMES_LATEST_SQL}))
 GROUP BY 1
 """
+
+_FIRST_RUN = silver_transactions_sql(
+    "(SELECT * FROM card_payments WHERE CAST(substr(LoadDate, 1, 10) AS DATE) <= DATE '2025-06-30')", "2025-06-30"
+)
+
+NEW_TRANSACTIONS_ONLY_SQL = f"""
+SELECT TransactionID, TransactionDate, LoadDate, Amount FROM silver_transactions
+WHERE TransactionID NOT IN (SELECT TransactionID FROM ({_FIRST_RUN}))
+"""
+
+LATE_TRANSACTION_CATCHUP_SQL = f"""
+SELECT TransactionID, TransactionDate, LoadDate, Amount, IsFraud FROM silver_transactions
+WHERE TransactionID NOT IN (SELECT TransactionID FROM ({_FIRST_RUN})) AND TransactionDate <= DATE '2025-06-30'
+"""

@@ -232,3 +232,38 @@ def batch_end_to_end(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, wa
     counts += [("gold", t, gold_counts[t]) for t in ("Dim_Customer", "Dim_Card", "Dim_Merchant", "Dim_Date", "Fact_Transactions")]
     return spark.createDataFrame(counts, "Layer string, TableName string, Rows bigint")
 
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# DuckDB statements for the row-count reports of the loads, over the feeds and the
+# silver relations (see silver.with_silver_sql). Used by the tests.
+
+_BRONZE_COUNTS = [("customers", "cardholders"), ("cards", "cards"), ("merchants", "merchants"),
+                  ("transactions", "card_payments")]
+_SILVER_COUNTS = [("customers", "silver_customers"), ("cards", "silver_cards"), ("merchants", "silver_merchants"),
+                  ("transactions", "silver_transactions"), ("dates", "silver_dates")]
+_GOLD_COUNTS = [("Dim_Customer", "silver_customers"), ("Dim_Card", "silver_cards"), ("Dim_Merchant", "silver_merchants"),
+                ("Dim_Date", "silver_dates"), ("Fact_Transactions", "silver_transactions")]
+
+BRONZE_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT 'bronze.{t}' AS TableName, count(*) AS Rows FROM {src}" for t, src in _BRONZE_COUNTS
+)
+
+SILVER_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT 'silver.{t}' AS TableName, count(*) AS Rows FROM {src}" for t, src in _SILVER_COUNTS
+)
+
+BATCH_END_TO_END_SQL = " UNION ALL ".join(
+    [f"SELECT 'bronze' AS Layer, '{t}' AS TableName, count(*) AS Rows FROM {src}" for t, src in _BRONZE_COUNTS]
+    + [f"SELECT 'silver', '{t}', count(*) FROM {src}" for t, src in _SILVER_COUNTS]
+    + [f"SELECT 'gold', '{t}', count(*) FROM {src}" for t, src in _GOLD_COUNTS]
+)
+
+GOLD_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS TableName, count(*) AS NewRows FROM {src}" for t, src in _GOLD_COUNTS
+)
+
+LOAD_ROW_METRICS_SQL = " UNION ALL ".join(
+    [f"SELECT 1 AS Run, '{t}' AS TableName, count(*) AS RowsWritten FROM {src}" for t, src in _GOLD_COUNTS]
+    + [f"SELECT 2, '{t}', 0" for t, _ in _GOLD_COUNTS]
+)

@@ -15,7 +15,7 @@ from cardmart.functions.parsing import as_date_col
 from cardmart.operators.asof import attach_versions
 from cardmart.operators.keys import assign_dense_keys, repeated_keys
 from cardmart.plans import gold as G
-from cardmart.plans.silver import Silver
+from cardmart.plans.silver import TRANSACTION_SURVIVORS_SQL, Silver
 from cardmart.sources.feeds import Feeds
 
 TRACKED_CUSTOMER = G.CUSTOMER_SPEC.tracked
@@ -240,3 +240,23 @@ def stale_fact_corrections(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
     return both.filter(differs).select(
         "TransactionID", "LoadedOn", "LoadedAmount", "LatestAmount", "LoadedScore", "LatestScore", "LatestLoadDate"
     )
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# DuckDB statement for the corrections report: each export day's payments de-duplicated
+# within the day and cleansed as of that day, the first loaded row per TransactionID
+# compared with the latest silver row. Used by the tests.
+
+_DAILY_SURVIVORS = TRANSACTION_SURVIVORS_SQL.replace(
+    "PARTITION BY TransactionID ORDER BY", "PARTITION BY TransactionID, substr(LoadDate, 1, 10) ORDER BY"
+)
+
+STALE_FACT_CORRECTIONS_SQL = f"""
+SELECT l.TransactionID, l.LoadedOn, l.Amount AS LoadedAmount, s.Amount AS LatestAmount,
+       l.FraudScore AS LoadedScore, s.FraudScore AS LatestScore, s.LoadDate AS LatestLoadDate
+FROM (SELECT *, CAST(substr(LoadDate, 1, 10) AS DATE) AS LoadedOn FROM ({_DAILY_SURVIVORS})
+      WHERE Amount > 0 AND TransactionDate <= CAST(substr(LoadDate, 1, 10) AS DATE)
+      QUALIFY row_number() OVER (PARTITION BY TransactionID ORDER BY LoadedOn) = 1) l
+JOIN silver_transactions s USING (TransactionID)
+WHERE l.Amount IS DISTINCT FROM s.Amount OR l.FraudScore IS DISTINCT FROM s.FraudScore
+"""

@@ -395,6 +395,12 @@ FROM (SELECT DISTINCT TransactionDate AS FullDate FROM silver_transactions WHERE
 """
 
 
+def silver_transactions_sql(source: str, as_of: str) -> str:
+    """The silver transactions statement over another payment relation (e.g. a filtered feed)."""
+    survivors = TRANSACTION_SURVIVORS_SQL.replace("FROM card_payments", f"FROM {source}")
+    return f"SELECT * FROM ({survivors}) WHERE Amount > 0 AND TransactionDate <= DATE '{as_of}'"
+
+
 def with_silver_sql(body: str, as_of: str = DEFAULT_AS_OF) -> str:
     """Prefix a query over the silver relations with their definitions as CTEs."""
     ctes = {

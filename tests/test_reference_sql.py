@@ -4,6 +4,9 @@ import pytest
 
 from cardmart.plans import analytics as A
 from cardmart.plans import audit as Q
+from cardmart.plans import bronze as B
+from cardmart.plans import gold as G
+from cardmart.plans import history as H
 from cardmart.plans import marts as M
 from cardmart.plans import profiling as P
 from cardmart.plans import silver as S
@@ -35,6 +38,8 @@ CASES = [
     ("card_velocity_flags", A.card_velocity_flags, A.CARD_VELOCITY_FLAGS_SQL),
     ("rolling_fraud_rate", A.rolling_fraud_rate, A.ROLLING_FRAUD_RATE_SQL),
     ("late_arrival_profile", A.late_arrival_profile, A.LATE_ARRIVAL_PROFILE_SQL),
+    ("new_transactions_only", A.new_transactions_only, A.NEW_TRANSACTIONS_ONLY_SQL),
+    ("late_transaction_catchup", A.late_transaction_catchup, A.LATE_TRANSACTION_CATCHUP_SQL),
     ("merchant_monthly_fraud_drift", A.merchant_monthly_fraud_drift, A.MERCHANT_MONTHLY_FRAUD_DRIFT_SQL),
     ("dispute_resolution_times", A.dispute_resolution_times, A.DISPUTE_RESOLUTION_TIMES_SQL),
     ("repeated_key_report", P.repeated_key_report, P.REPEATED_KEY_REPORT_SQL),
@@ -48,6 +53,13 @@ CASES = [
     ("cleansing_reject_report", P.cleansing_reject_report, P.CLEANSING_REJECT_REPORT_SQL),
     ("check_not_null_keys", Q.check_not_null_keys, Q.CHECK_NOT_NULL_KEYS_SQL),
     ("check_value_rules", Q.check_value_rules, Q.CHECK_VALUE_RULES_SQL),
+    ("stale_fact_corrections", H.stale_fact_corrections, H.STALE_FACT_CORRECTIONS_SQL),
+    ("bronze_ingest", B.bronze_ingest, B.BRONZE_INGEST_SQL),
+    ("silver_refresh", B.silver_refresh, B.SILVER_REFRESH_SQL),
+    ("batch_end_to_end", B.batch_end_to_end, B.BATCH_END_TO_END_SQL),
+    ("gold_load", G.gold_load, B.GOLD_LOAD_SQL),
+    ("load_row_metrics", G.load_row_metrics, B.LOAD_ROW_METRICS_SQL),
+    ("dim_date_load", G.dim_date_load, "SELECT * FROM silver_dates"),
 ]
 
 
@@ -55,7 +67,8 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, request, which, name, job, sql):
     feed_dir = request.getfixturevalue(which)
-    if name == "reject_null_keys":
+    if name in ("reject_null_keys", "late_transaction_catchup", "bronze_ingest", "silver_refresh",
+                "batch_end_to_end", "gold_load", "load_row_metrics", "dim_date_load"):
         got = job(spark, feed_dir, warehouse=request.getfixturevalue("warehouse"))
     else:
         got = job(spark, feed_dir)
