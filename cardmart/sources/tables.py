@@ -99,7 +99,13 @@ class Warehouse:
         return rows
 
     def append(self, df: DataFrame, name: str, count_expr: Column | None = None) -> int:
-        """Add rows to the table, creating it when absent; returns the rows written."""
+        """Add rows to the table, creating it when absent; returns the rows written.
+
+        Rows are appended in the table's declared shape: columns are matched
+        by name, reordered and cast to the existing schema.
+        """
+        if self.exists(name):
+            df = df.to(self.read(name).schema)
         rows = _observed_write(df, self.location(name), "append", count_expr)
         self.point_to(name, self.location(name))
         return rows
