@@ -79,7 +79,8 @@ def train(spark: SparkSession, feeds: Feeds, as_of=DEFAULT_AS_OF) -> tuple[Pipel
     feats = features(silver)
     labels = labeled_transactions(silver, feeds).select("TransactionID", F.col("Confirmed").cast("double").alias("label"))
     labeled = feats.join(labels, "TransactionID")
-    model = fraud_pipeline().fit(labeled.filter(~is_holdout()))
+    # The copy leaves out the training summary, which holds on to the session.
+    model = fraud_pipeline().fit(labeled.filter(~is_holdout())).copy()
     return model, feats, labeled
 
 
@@ -96,8 +97,12 @@ def holdout_auc(model: PipelineModel, labeled: DataFrame) -> float:
 def fraud_score_model(
     spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, model_dir: str | None = None
 ) -> DataFrame:
-    """Train on confirmed dispute outcomes, store the model, and score every cleansed transaction."""
+    """Train on confirmed dispute outcomes, store the model, and score every cleansed transaction.
+
+    Scoring uses the model as stored, read back from ``model_dir``.
+    """
     feeds = Feeds(spark, feed_dir)
     model, feats, _ = train(spark, feeds, as_of)
-    model.write().overwrite().save(model_dir or f"{fresh_run_root(spark, 'fraud_model')}/model")
-    return score(model, feats)
+    path = model_dir or f"{fresh_run_root(spark, 'fraud_model')}/model"
+    model.write().overwrite().save(path)
+    return score(PipelineModel.load(path), feats)
