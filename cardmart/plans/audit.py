@@ -27,7 +27,7 @@ class ReplayedStar:
     """The gold tables a day-by-day replay of the exports leaves behind, computed without storing them."""
 
     def __init__(self, spark: SparkSession, feeds: Feeds):
-        self.dims = {t: G.replay_dimension(spark, G.daily_dimension_batches(feeds)[t], t) for t in G.DIMENSIONS}
+        self.dims = G.replay_dimensions(spark, feeds)
         loads = replayed_loads(feeds).withColumnRenamed("LoadedOn", "_day")
         bound = G.bind_dimension_keys(loads, self.dims)
         facts = bound.withColumns({"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day")})
@@ -217,9 +217,7 @@ def check_fact_references(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def check_single_current(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Dimension members with more than one current version."""
-    feeds = Feeds(spark, feed_dir)
-    dims = {t: G.replay_dimension(spark, G.daily_dimension_batches(feeds)[t], t) for t in G.DIMENSIONS}
-    return _checks_only(single_current_checks(dims))
+    return _checks_only(single_current_checks(G.replay_dimensions(spark, Feeds(spark, feed_dir))))
 
 
 def check_validity_dates(spark: SparkSession, feed_dir: str) -> DataFrame:

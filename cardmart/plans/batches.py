@@ -37,3 +37,18 @@ def batch_windows(first: dt.date, last: dt.date, days_per_batch: int | None) ->
         windows.append((lo, hi))
         lo = hi + dt.timedelta(days=1)
     return windows
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent driver-side job submissions at the same time; returns each task's result.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent loads (the three dimensions of a batch) share the cluster
+    instead of queueing behind each other. ``tasks`` maps a name to a
+    function of no arguments.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -34,7 +34,7 @@ from cardmart.operators.asof import attach_versions
 from cardmart.operators.keys import assign_dense_keys, max_key_value
 from cardmart.operators.scd import Scd2Spec, empty_dimension, scd2_apply
 from cardmart.plans import silver as S
-from cardmart.plans.batches import batch_windows, export_day, with_export_day
+from cardmart.plans.batches import batch_windows, export_day, run_concurrently, with_export_day
 from cardmart.sources.feeds import Feeds
 from cardmart.sources.tables import Warehouse, empty_frame, fresh_run_root, path_exists
 
@@ -165,6 +165,12 @@ def replay_dimension(spark: SparkSession, batches: DataFrame, table: str) -> Dat
     return scd2_apply(empty_dimension(spark, spec, _SILVER_SCHEMAS[table]), batches, spec, key_offset=0)
 
 
+def replay_dimensions(spark: SparkSession, feeds: Feeds) -> dict[str, DataFrame]:
+    """All three dimension histories from replaying their exports, built side by side."""
+    batches = daily_dimension_batches(feeds)
+    return run_concurrently({t: (lambda t=t: replay_dimension(spark, batches[t], t)) for t in DIMENSIONS})
+
+
 # -- committed state ----------------------------------------------------------------
 
 @dataclass
@@ -225,15 +231,20 @@ def ensure_star_tables(store: StarStore) -> None:
     before its first load.
     """
     spark = store.spark
+    tasks = {}
     for table, spec in DIMENSIONS.items():
         name = store.name(table)
         if not path_exists(spark, store.wh.snapshot_location(name, 0)):
-            store.wh.publish_snapshot(empty_dimension(spark, spec, _SILVER_SCHEMAS[table]), name, 0)
+            empty = empty_dimension(spark, spec, _SILVER_SCHEMAS[table])
+            tasks[table] = lambda empty=empty, name=name: store.wh.publish_snapshot(empty, name, 0)
     for table, schema in (("Dim_Date", DATE_SCHEMA), ("Fact_Transactions", FACT_SCHEMA)):
         name = store.name(table)
         if not path_exists(spark, store.wh.batch_location(name, 0)):
-            store.wh.write_batch(empty_frame(spark, schema), name, 0)
-            store.wh.register_batches(name)
+            def create(schema=schema, name=name):
+                store.wh.write_batch(empty_frame(spark, schema), name, 0)
+                store.wh.register_batches(name)
+            tasks[table] = create
+    run_concurrently(tasks, max_workers=5)
 
 
 # -- one batch ----------------------------------------------------------------------
@@ -289,16 +300,20 @@ def load_batch(
 
     new_rows: dict[str, int] = {}
 
-    new_dims: dict[str, DataFrame] = {}
-    for table, spec in DIMENSIONS.items():
+    def load_dimension(table: str):
+        spec = DIMENSIONS[table]
         old = store.dimension(table, prev)
         offset = max_key_value(old, spec.surrogate_key) if prev else 0
         updated = scd2_apply(old, dim_batches[table], spec, key_offset=offset)
-        written, opened = store.wh.publish_snapshot(
+        return store.wh.publish_snapshot(
             updated, store.name(table), batch, F.count_if(F.col(spec.surrogate_key) > offset)
         )
-        new_dims[table] = written
-        new_rows[table] = opened
+
+    # The three dimensions are independent: their jobs run side by side.
+    loaded_dims = run_concurrently({t: (lambda t=t: load_dimension(t)) for t in DIMENSIONS})
+    new_dims: dict[str, DataFrame] = {}
+    for table in DIMENSIONS:
+        new_dims[table], new_rows[table] = loaded_dims[table]
         step(f"{table} written")
 
     loaded = store.facts(prev)

@@ -149,10 +149,10 @@ def dimension_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def dimension_change_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Versions opened and closed per dimension and day."""
-    feeds = Feeds(spark, feed_dir)
+    dims = G.replay_dimensions(spark, Feeds(spark, feed_dir))
     events = None
     for table in ("Dim_Customer", "Dim_Card", "Dim_Merchant"):
-        dim = dimension_history(spark, feeds, table)
+        dim = dims[table]
         opened = dim.select(F.lit(table).alias("Dimension"), F.col("StartDate").alias("ChangeDate"),
                             F.lit(1).alias("_o"), F.lit(0).alias("_c"))
         closed = dim.filter(F.col("EndDate").isNotNull()).select(
