@@ -73,15 +73,22 @@ def fraud_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, onehot, assembler, lr])
 
 
-def train(spark: SparkSession, feeds: Feeds, as_of=DEFAULT_AS_OF) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit on the non-holdout labeled transactions; returns the model, all features and the labeled rows."""
+def train(
+    spark: SparkSession, feeds: Feeds, as_of=DEFAULT_AS_OF, model_dir: str | None = None
+) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit on the non-holdout labeled transactions and store the fitted pipeline in ``model_dir``.
+
+    Returns the stored model as read back (it carries no training summary,
+    which would tie scoring tasks to the session), all features and the
+    labeled rows.
+    """
     silver = Silver(feeds, as_of)
     feats = features(silver)
     labels = labeled_transactions(silver, feeds).select("TransactionID", F.col("Confirmed").cast("double").alias("label"))
     labeled = feats.join(labels, "TransactionID")
-    # The copy leaves out the training summary, which holds on to the session.
-    model = fraud_pipeline().fit(labeled.filter(~is_holdout())).copy()
-    return model, feats, labeled
+    path = model_dir or f"{fresh_run_root(spark, 'fraud_model')}/model"
+    fraud_pipeline().fit(labeled.filter(~is_holdout())).write().overwrite().save(path)
+    return PipelineModel.load(path), feats, labeled
 
 
 def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
@@ -99,10 +106,7 @@ def fraud_score_model(
 ) -> DataFrame:
     """Train on confirmed dispute outcomes, store the model, and score every cleansed transaction.
 
-    Scoring uses the model as stored, read back from ``model_dir``.
+    Scoring uses the model as stored.
     """
-    feeds = Feeds(spark, feed_dir)
-    model, feats, _ = train(spark, feeds, as_of)
-    path = model_dir or f"{fresh_run_root(spark, 'fraud_model')}/model"
-    model.write().overwrite().save(path)
-    return score(PipelineModel.load(path), feats)
+    model, feats, _ = train(spark, Feeds(spark, feed_dir), as_of, model_dir)
+    return score(model, feats)

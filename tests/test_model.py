@@ -9,7 +9,7 @@ from cardmart.sources.feeds import Feeds
 
 def test_fraud_model_quality_and_coverage(spark, sf01, tmp_path):
     feeds = Feeds(spark, sf01)
-    model, feats, labeled = M.train(spark, feeds)
+    model, feats, labeled = M.train(spark, feeds, model_dir=str(tmp_path / "trained"))
     assert M.holdout_auc(model, labeled) >= 0.72
     scores = M.fraud_score_model(spark, sf01, model_dir=str(tmp_path / "model"))
     silver = Silver(feeds).transactions
