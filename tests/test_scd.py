@@ -70,7 +70,7 @@ def _dim(spark, rows):
 
 
 def test_scenario_changes_nulls_and_untracked(spark):
-    d1, d2, d3 = dt.date(2024, 1, 5), dt.date(2024, 2, 1), dt.date(2024, 2, 1)
+    d1, d2 = dt.date(2024, 1, 5), dt.date(2024, 2, 1)
     # Made-up members A-E for the test.
     batch1 = [("A", "Ann", "X", "a@x", d1), ("B", "Bob", "Y", "b@y", d1), ("C", "Cy", "Z", "c@z", d1),
               ("D", "Di", None, "d@w", d1)]
@@ -94,13 +94,11 @@ def test_scenario_changes_nulls_and_untracked(spark):
     assert rows[("C", d1)].IsCurrent and rows[("D", d1)].IsCurrent and rows[("D", d1)].City is None
     assert len(rows) == 6
 
-    # A second change on the same day as the last one leaves a zero-length version.
-    batch3 = [("A", "Ann", "X3", "a@x", d3)]
+    # A later move closes the second version and opens a third with the next key.
     later = dt.date(2024, 3, 1)
     dim3 = scd2_apply(dim2, _dim(spark, [("A", "Ann", "X3", "a@x", later)]), SPEC)
     rows3 = {(r.ID, r.StartDate): r for r in dim3.collect()}
     assert rows3[("A", d2)].EndDate == later and rows3[("A", later)].Key == 7
-    assert len(batch3) == 1
 
 
 def test_null_opened_version_ignores_later_values(spark):
