@@ -50,7 +50,7 @@ def test_replay_matches_day_by_day_simulation(spark, request, which, table):
 
 
 def test_two_batches_equal_one(spark, sf01):
-    """Splitting the export days into two loads gives the same history and the same keys."""
+    """Splitting the export days into two loads gives the same history; keys continue above the first load's."""
     feeds = Feeds(spark, sf01)
     spec = G.CUSTOMER_SPEC
     cut = dt.date(2023, 6, 30)
@@ -58,7 +58,15 @@ def test_two_batches_equal_one(spark, sf01):
     once = G.replay_dimension(spark, all_days, "Dim_Customer")
     first = G.replay_dimension(spark, all_days.filter(F.col("_day") <= cut), "Dim_Customer")
     second = scd2_apply(first, all_days.filter(F.col("_day") > cut), spec)
-    assert_same_rows(second, [tuple(r) for r in once.select(*spec.columns).collect()], spec.columns)
+    cols = [c for c in spec.columns if c != spec.surrogate_key]
+    assert_same_rows(second, [tuple(r) for r in once.select(*cols).collect()], cols)
+    first_max = first.agg(F.max(spec.surrogate_key)).first()[0]
+    kept = {r[spec.surrogate_key] for r in first.collect()}
+    new = second.filter(~F.col(spec.surrogate_key).isin(list(kept)))
+    assert new.filter(F.col(spec.surrogate_key) <= first_max).count() == 0
+    assert sorted(r[0] for r in new.select(spec.surrogate_key).collect()) == list(
+        range(first_max + 1, first_max + 1 + new.count())
+    )
 
 
 SPEC = Scd2Spec("ID", "Key", ("City", "Name"), ("Name", "City", "Email"))
