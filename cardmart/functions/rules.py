@@ -133,6 +133,18 @@ def ratio_pct(numerator: Column, denominator: Column, digits: int = 2) -> Column
     return F.round(F.try_divide(scaled, denominator.cast("decimal(38,8)")), digits).cast("double")
 
 
+def mean_half_up(col: Column | str, digits: int) -> Column:
+    """Mean of a decimal column rounded half up to ``digits`` decimals, in one rounding step.
+
+    ``avg`` on decimals rounds its result to six decimals first, which can
+    move a value across a half (0.2170497 -> 0.217050 -> 0.2171). Dividing the
+    decimal sum by the count keeps enough digits for a single exact rounding;
+    null when there are no values.
+    """
+    c = _c(col)
+    return F.round(F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")), digits)
+
+
 def fraud_count(flag: Column | str = "IsFraud") -> Column:
     """Rows flagged as fraud; a null flag counts as not fraud."""
     return F.count_if(F.coalesce(_c(flag), F.lit(False)))

@@ -69,7 +69,7 @@ def summarize_fraud(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Total_Transactions"),
         F.count_if(flag).alias("Fraud_Count"),
         F.sum(F.when(flag, F.col("Amount"))).alias("_fraud_amount"),
-        F.avg("FraudScore").alias("_avg_score"),
+        R.mean_half_up("FraudScore", 4).alias("_avg_score"),
     )
     return agg.select(
         "Total_Transactions",
@@ -78,7 +78,7 @@ def summarize_fraud(transactions: DataFrame) -> DataFrame:
         F.when(F.col("Total_Transactions") > 0, F.coalesce(F.col("_fraud_amount"), F.lit(0)))
         .cast("decimal(29,2)")
         .alias("Fraud_Amount"),
-        F.round(F.col("_avg_score"), 4).cast("decimal(8,4)").alias("Avg_FraudScore"),
+        F.col("_avg_score").cast("decimal(8,4)").alias("Avg_FraudScore"),
     )
 
 
@@ -97,7 +97,7 @@ def executive_kpis(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> D
     tx = _silver(spark, feed_dir, as_of).transactions
     agg = tx.agg(
         *standard_measures(),
-        F.avg("Amount").alias("_avg"),
+        R.mean_half_up("Amount", 2).alias("_avg"),
         F.count_distinct("CustomerID").alias("ActiveCustomers"),
     )
     return with_fraud_rate(agg).select(
@@ -105,7 +105,7 @@ def executive_kpis(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> D
         "TotalAmount",
         "FraudCount",
         "FraudRatePct",
-        F.round("_avg", 2).cast("decimal(19,2)").alias("AvgAmount"),
+        F.col("_avg").cast("decimal(19,2)").alias("AvgAmount"),
         "ActiveCustomers",
     )
 
@@ -140,12 +140,12 @@ def risk_gauge(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     tx = _silver(spark, feed_dir, as_of).transactions
     agg = tx.agg(
         F.count("FraudScore").alias("ScoredTransactions"),
-        F.avg("FraudScore").alias("_avg"),
+        R.mean_half_up("FraudScore", 4).alias("_avg"),
         F.count_if(F.col("FraudScore") > F.lit(R.FRAUD_SCORE_ABOVE)).alias("_high"),
     )
     return agg.select(
         "ScoredTransactions",
-        F.round("_avg", 4).cast("decimal(8,4)").alias("AvgFraudScore"),
+        F.col("_avg").cast("decimal(8,4)").alias("AvgFraudScore"),
         R.rate_pct(F.col("_high"), F.col("ScoredTransactions")).alias("HighScoreSharePct"),
     )
 
@@ -165,7 +165,9 @@ def fraud_patterns(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> D
 def merchant_performance(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Value and fraud per merchant with its name and category."""
     silver = _silver(spark, feed_dir, as_of)
-    per_merchant = silver.transactions.groupBy("MerchantID").agg(*standard_measures(), F.avg("Amount").alias("_avg"))
+    per_merchant = silver.transactions.groupBy("MerchantID").agg(
+        *standard_measures(), R.mean_half_up("Amount", 2).alias("_avg")
+    )
     merchants = silver.merchants.select("MerchantID", "MerchantName", "MerchantCategory")
     return with_fraud_rate(per_merchant.join(merchants, "MerchantID", "left")).select(
         "MerchantID",
@@ -175,7 +177,7 @@ def merchant_performance(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF
         "TotalAmount",
         "FraudCount",
         "FraudRatePct",
-        F.round("_avg", 2).cast("decimal(19,2)").alias("AvgAmount"),
+        F.col("_avg").cast("decimal(19,2)").alias("AvgAmount"),
     )
 
 
@@ -255,13 +257,26 @@ _STAR = """(SELECT t.*, c.AgeGroup, k.CardTier, m.MerchantName, m.MerchantCatego
         LEFT JOIN silver_cards k ON t.CardID = k.CardID
         LEFT JOIN silver_merchants m ON t.MerchantID = m.MerchantID)"""
 
-_AVG_2DP = "CAST(floor((sum(Amount) * 200 + count(*)) / (2 * count(*))) / 100 AS DECIMAL(19,2))"
+def avg_half_up_sql(col: str, scale: int, digits: int) -> str:
+    """Mean of a decimal column with ``scale`` decimals, rounded half up to ``digits`` decimals, exactly.
+
+    Works in integers: the sum in units of the column's last digit, then a
+    half-up integer division, so no double rounding can move a half.
+    """
+    s = f"CAST(sum({col}) * {10 ** scale} AS HUGEINT)"
+    n = f"count({col})"
+    up = 10 ** (digits - scale)
+    q = f"(CASE WHEN {s} >= 0 THEN ({s} * {2 * up} + {n}) // (2 * {n}) ELSE -((-{s} * {2 * up} + {n}) // (2 * {n})) END)"
+    return f"CASE WHEN {n} > 0 THEN CAST({q} AS DECIMAL(38,0)) / {10 ** digits} END"
+
+
+_AVG_2DP = f"CAST({avg_half_up_sql('Amount', 2, 2)} AS DECIMAL(19,2))"
 
 FRAUD_SUMMARY_SQL = f"""
 SELECT count(*) AS Total_Transactions, count_if(coalesce(IsFraud, false)) AS Fraud_Count,
        {pct_sql("count_if(coalesce(IsFraud, false))", "count(*)")} AS Fraud_Rate_Pct,
        CASE WHEN count(*) > 0 THEN coalesce(sum(CASE WHEN IsFraud THEN Amount END), 0) END AS Fraud_Amount,
-       round(avg(FraudScore), 4) AS Avg_FraudScore
+       CAST({avg_half_up_sql("FraudScore", 2, 4)} AS DECIMAL(8,4)) AS Avg_FraudScore
 FROM silver_transactions
 """
 
@@ -297,7 +312,8 @@ FROM silver_transactions GROUP BY 1, 2
 """
 
 RISK_GAUGE_SQL = f"""
-SELECT count(FraudScore) AS ScoredTransactions, round(avg(FraudScore), 4) AS AvgFraudScore,
+SELECT count(FraudScore) AS ScoredTransactions,
+       CAST({avg_half_up_sql("FraudScore", 2, 4)} AS DECIMAL(8,4)) AS AvgFraudScore,
        {pct_sql("count_if(FraudScore > 0.80)", "count(FraudScore)")} AS HighScoreSharePct
 FROM silver_transactions
 """
