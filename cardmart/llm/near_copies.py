@@ -69,18 +69,21 @@ def _put_forward(size, percent: int):
     return size - least_shared(size, percent) + _shared_in_front(size, percent)
 
 
-def shingle_sets(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id``, the set's size ``n``, its ``key`` (equal for equal sets; null for an empty one) and its ``tokens``."""
+def _key(tokens: np.ndarray) -> int | None:
+    return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
+
+
+def shingle_sets(docs: DataFrame, percent: int, words: int = 4) -> DataFrame:
+    """``doc_id``, the set's size ``n``, its ``key`` (equal for equal sets; null for an empty one) and the ``front`` it puts forward."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
-            packed = [s.tobytes() for s in sets]
-            keys = [xxhash.xxh3_64_intdigest(p) - (1 << 63) if p else None for p in packed]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n": [len(s) for s in sets], "key": pd.array(keys, dtype="Int64"), "tokens": packed})
+                "doc_id": batch["doc_id"], "n": [len(s) for s in sets], "key": pd.array([_key(s) for s in sets], dtype="Int64"),
+                "front": [s[: _put_forward(len(s), percent)].tobytes() for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n long, key long, tokens binary")
+    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n long, key long, front binary")
 
 
 POSTING = np.dtype([("token", "<u4"), ("key", "<i8"), ("n", "<u4")])
@@ -152,10 +155,7 @@ def front_tokens(sets: DataFrame, percent: int, parts: int) -> DataFrame:
         keep = np.repeat(front - needed + 1 - own, counts) > np.arange(len(rows)) - np.repeat(starts, counts)
         return pd.DataFrame({"token": rows["token"][keep].astype(np.int64), "key": rows["key"][keep]})
 
-    size = F.col("n")
-    least = F.ceil(size * percent / 100)
-    forward = (size - least + 1 + F.floor((size - least) / 2)).cast("int")
-    fronts = sets.filter("key IS NOT NULL").select("key", "n", F.substring("tokens", F.lit(1), forward * 8).alias("front"))
+    fronts = sets.filter("key IS NOT NULL").select("key", "n", "front")
     packed = "part long, rows binary"
     return fronts.mapInPandas(send, packed).groupBy("part").applyInPandas(count_uses, packed).groupBy("part").applyInPandas(
         rarest, "token long, key long")
@@ -199,8 +199,12 @@ def links_within(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return found
 
 
-def set_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of different sets, enough to connect each group."""
+def set_links(docs: DataFrame, sets: DataFrame, percent: int, words: int = 4) -> DataFrame:
+    """Links ``a``, ``b`` between the keys of different sets, enough to connect each group.
+
+    Few documents belong to a family; only their sets are built again from the
+    texts, which takes less room than keeping the sets of all.
+    """
     parts = 8 + sets.count() // 4000
     tokens = stored(front_tokens(sets, percent, parts), "front-tokens")
     first = tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("_last")).filter("first <> _last")
@@ -215,8 +219,17 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
-    dealt = sets.select("key", "doc_id", "tokens").join(small(members), ["key", "doc_id"]).select(
-        "key", "tokens", "family", F.explode(pairs).alias("pair"))
+    dealt = docs.select("doc_id", "text").join(small(members), "doc_id").select("text", "key", "family", pairs.alias("pairs"))
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(text, words) for text in batch["text"]]
+            right = [_key(s) == key for s, key in zip(sets, batch["key"], strict=True)]
+            yield batch.drop(columns="text").assign(tokens=[s.tobytes() for s in sets])[right]
+
+    pair = "struct<i:long,j:long>"
+    dealt = dealt.mapInPandas(build, f"key long, family long, pairs array<{pair}>, tokens binary").select(
+        "key", "tokens", "family", F.explode("pairs").alias("pair"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("key")
@@ -233,8 +246,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> Data
     of their union. Null and empty texts have no shingles and link with
     nothing. Rows with one id count as one document where they are equal.
     """
-    sets = stored(shingle_sets(docs, words), "shingle-sets")
-    linked = connected_components(stored(set_links(sets, percent), "links"), "a", "b")
+    sets = stored(shingle_sets(docs, percent, words), "shingle-sets")
+    linked = connected_components(stored(set_links(docs, sets, percent, words), "links"), "a", "b")
     ids = sets.select("doc_id", "n", "key")
     by_key = ids.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("rows"))
     roots = by_key.join(linked.withColumnRenamed("vertex", "key"), "key", "left").filter("rows > 1 OR component IS NOT NULL").select(

@@ -57,8 +57,8 @@ def rules() -> dict[str, Column]:
     }
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` as a struct ``doc`` with one column for each measurement of its text.
+def measured(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (all, if not given) as a struct ``doc`` with one column for each measurement of its text.
 
     Null text measures as empty text. ``n_repeat_words`` counts the words that
     lie in a three-word window occurring at least twice in the text. Windows
@@ -71,7 +71,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     def length_without(chars: str) -> Column:
         return F.length(F.translate(F.col("_text"), chars, ""))
 
-    out = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    out = docs.select(F.struct(*(keep or docs.columns)).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     trimmed = F.btrim(F.col("_text"), F.lit(WORD_BREAKS))
     out = out.select("*", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, WORD_BREAK_PATTERN)).alias("_words"),
@@ -160,15 +160,15 @@ def posterior(odds: float, weights: dict[str, tuple[float, float]]) -> Column:
     return 1 / (1 + F.exp(-reduce(add, terms, F.lit(odds))))
 
 
-def judged(docs: DataFrame, text: str = "text", min_posterior: float = 0.5) -> DataFrame:
-    """``docs`` as the struct ``doc``, with measurements, votes, ``quality``, ``base_failed`` and ``kept``.
+def judged(docs: DataFrame, text: str = "text", min_posterior: float = 0.5, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (all, if not given) as the struct ``doc``, with measurements, votes, ``quality``, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words and texts of which more
     than half the words are repeated; these are never kept, so null and empty
     texts are not. Repeated rows are judged alike, one result row for each.
     """
     votes = rules()
-    table = stored(measured(docs, text).withColumns(votes), "quality-measurements")
+    table = stored(measured(docs, text, keep).withColumns(votes), "quality-measurements")
     patterns = stored(table.groupBy(*votes).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "quality-votes")
     odds, weights = rule_weights(patterns, list(votes))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -184,9 +184,7 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, posterior quality and verdict for every document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    measurements = docs.select("doc_id", "text")
-    return judged(measurements).select(
+    return judged(read_table(spark, folder, "documents"), keep=["doc_id"]).select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "quality",
     )
