@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.storage import read_table
+from cardmart.llm.storage import read_table, small
 
 #: Slots that the n-grams of each length are hashed into.
 SLOTS = (1 << 10, 1 << 12, 1 << 13)
@@ -113,11 +113,16 @@ def train(docs: DataFrame, per_language: int = 300) -> Model:
     """A model from ``docs`` (``doc_id``, ``text``, ``lang``), of which ``per_language`` rows of each language are drawn by a hash of their id.
 
     Rows without language or letters teach nothing. Only the n-grams of the
-    drawn texts reach the driver, at most some 25 KB for each.
+    drawn texts reach the driver, at most some 25 KB for each. The hash first
+    thins a language out to some four times the rows wanted, so the exact draw
+    is as small a task for a frequent language as for a rare one.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", F.row_number().over(drawn).alias("_drawn")).filter(F.col("_drawn") <= per_language)
+    labelled = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
+    known = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    some = labelled.join(small(known), "lang").filter(place * F.col("_rows") <= 4 * per_language + 100)
+    drawn = Window.partitionBy("lang").orderBy(place, "doc_id", "text")
+    sample = some.select("lang", "text", F.row_number().over(drawn).alias("_drawn")).filter(F.col("_drawn") <= per_language)
 
     @F.pandas_udf("array<int>")
     def slots(texts: pd.Series) -> pd.Series:

@@ -64,7 +64,7 @@ def rates(sources: DataFrame, steps: int = 12) -> DataFrame:
     return out.withColumn("rate", F.exp("_multiplier")).drop("_multiplier")
 
 
-def mixed(sizes: DataFrame, most: int = 3, block: int = 50_000) -> DataFrame:
+def mixed(sizes: DataFrame, most: int = 3, block: int = 5_000) -> DataFrame:
     """``sizes`` (``doc_id``, ``source``, ``size`` in words) with ``source_size``, ``target``, ``copies`` and ``taken``.
 
     ``taken`` counts the words that the mix takes, at most ``most`` times a

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.storage import read_table, stored
 
 #: Values a tie is split into.
-PARTS = 1 << 16
+PARTS = 1 << 12
 
 
 def measured(docs: DataFrame) -> DataFrame:
