@@ -405,12 +405,11 @@ GROUP BY 1
 # -- monitoring reports -------------------------------------------------------------------
 
 def merchant_monthly_fraud_drift(
-    spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, months: int = 12, factor: float = 2.0, min_rows: int = 20
+    spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, months: int = 12, factor: float = 2.0
 ) -> DataFrame:
     """Per merchant and month, the fraud rate against the merchant's trailing ``months``-month rate.
 
-    A month is flagged when it has at least ``min_rows`` transactions and its
-    rate is at least ``factor`` times the trailing rate (or the trailing rate
+    A month is flagged when its rate is at least ``factor`` times the trailing rate (or the trailing rate
     is 0 while the month has fraud). The window runs over one merchant's
     monthly totals, so it holds at most one row per calendar month.
     """
@@ -433,7 +432,7 @@ def merchant_monthly_fraud_drift(
     higher = F.col("FraudCount") * F.col("TrailingTransactions") >= F.lit(factor) * F.col("TrailingFraud") * F.col(
         "Transactions"
     )
-    drift = (F.col("Transactions") >= min_rows) & (F.col("TrailingTransactions") > 0) & (
+    drift = (F.col("TrailingTransactions") > 0) & (
         ((F.col("TrailingFraud") == 0) & (F.col("FraudCount") > 0)) | ((F.col("TrailingFraud") > 0) & higher)
     )
     return out.withColumn("Drift", drift)
@@ -468,7 +467,7 @@ MERCHANT_MONTHLY_FRAUD_DRIFT_SQL = f"""
 SELECT MerchantID, printf('%04d-%02d', m // 12, m % 12 + 1) AS Month, Transactions, FraudCount,
        {_pct("FraudCount", "Transactions")} AS FraudRatePct, tt AS TrailingTransactions, tf AS TrailingFraud,
        {_pct("tf", "tt")} AS TrailingFraudRatePct,
-       Transactions >= 20 AND tt > 0 AND ((tf = 0 AND FraudCount > 0)
+       tt > 0 AND ((tf = 0 AND FraudCount > 0)
          OR (tf > 0 AND FraudCount * tt >= 2.0 * tf * Transactions)) AS Drift
 FROM (SELECT *, coalesce(sum(Transactions) OVER w, 0) AS tt, coalesce(sum(FraudCount) OVER w, 0) AS tf
       FROM (SELECT MerchantID, year(TransactionDate) * 12 + month(TransactionDate) - 1 AS m, count(*) AS Transactions,

@@ -16,12 +16,17 @@ def export_day(col: str = "LoadDate") -> Column:
 
 
 def with_export_day(feed: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-    """Feed rows with their export day in ``_day``, optionally limited to ``first`` .. ``last``."""
+    """Feed rows with their export day in ``_day``, optionally limited to ``first`` .. ``last``.
+
+    Load times sort as text, so the limits also hold for ``LoadDate`` itself,
+    where the scan can skip what lies outside them.
+    """
     df = feed.withColumn("_day", export_day())
     if first is not None:
-        df = df.filter(F.col("_day") >= F.lit(first))
+        df = df.filter((F.col("LoadDate") >= F.lit(first.isoformat())) & (F.col("_day") >= F.lit(first)))
     if last is not None:
-        df = df.filter(F.col("_day") <= F.lit(last))
+        after = (last + dt.timedelta(days=1)).isoformat()
+        df = df.filter((F.col("LoadDate") < F.lit(after)) & (F.col("_day") <= F.lit(last)))
     return df
 
 
@@ -30,7 +35,7 @@ def batch_windows(first: dt.date, last: dt.date, days_per_batch: int | None) ->
     if first is None or last is None:
         return []
     if days_per_batch is None:
-        return [(first, last)]
+        return [(first, last)] if first <= last else []
     windows, lo = [], first
     while lo <= last:
         hi = min(last, lo + dt.timedelta(days=days_per_batch - 1))

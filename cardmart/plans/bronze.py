@@ -138,12 +138,16 @@ def extract_jdbc(
 
 
 def land_csv(df: DataFrame, landing_dir: str, name: str) -> int:
-    """Write a source table as headered CSV under ``landing_dir/name``; returns the rows written."""
+    """Write a source table as headered CSV under ``landing_dir/name``; returns the rows written.
+
+    Values come back from ``read_csv`` as they were: outer spaces stay, and
+    empty text is quoted, which tells it from null.
+    """
     obs = Observation(f"landed_{name}")
     as_text = df.select([F.col(c).cast("string") for c in df.columns])
-    as_text.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(
-        f"{landing_dir}/{name}"
-    )
+    as_text.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(f"{landing_dir}/{name}")
     return int(obs.get["rows"])
 
 

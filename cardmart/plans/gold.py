@@ -219,6 +219,9 @@ class StarStore:
     def commit(self, batch: int, through_day: dt.date) -> None:
         row = [(self.job, int(batch), through_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.wh.append(self.spark.createDataFrame(row, LOG_SCHEMA), self.LOG)
+        # Only now may the tables' names show what the batch wrote.
+        for table in DIMENSIONS:
+            self.wh.point_to(self.name(table), self.wh.snapshot_location(self.name(table), batch))
         self.wh.register_batches(self.name("Fact_Transactions"))
         self.wh.register_batches(self.name("Dim_Date"))
 
@@ -306,7 +309,7 @@ def load_batch(
         offset = max_key_value(old, spec.surrogate_key) if prev else 0
         updated = scd2_apply(old, dim_batches[table], spec, key_offset=offset)
         return store.wh.publish_snapshot(
-            updated, store.name(table), batch, F.count_if(F.col(spec.surrogate_key) > offset)
+            updated, store.name(table), batch, F.count_if(F.col(spec.surrogate_key) > offset), register=False
         )
 
     # The three dimensions are independent: their jobs run side by side.
@@ -373,16 +376,21 @@ def replay_exports(
     days_per_batch: int | None = None,
     on_step: Callable[[int, str], None] | None = None,
 ) -> list[BatchResult]:
-    """Replay every daily export into the star schema, resuming after the last committed batch.
+    """Replay every daily export that is not loaded yet into the star schema.
+
+    The commit log holds the last export day that is complete; the replay goes
+    on from the day after it, whatever the batches of earlier runs were.
 
     Within a batch, days are applied in order (dimension changes of a day
     first, then that day's payments); batches are committed one at a time.
     """
     ensure_star_tables(store)
-    windows = batch_windows(*export_day_range(feeds), days_per_batch)
+    first, last = export_day_range(feeds)
     done = store.last_commit()
+    if done and first is not None:
+        first = max(first, done.through_day + dt.timedelta(days=1))
     results = []
-    for lo, hi in windows[(done.batch if done else 0):]:
+    for lo, hi in batch_windows(first, last, days_per_batch):
         results.append(
             load_batch(
                 store, daily_dimension_batches(feeds, lo, hi), daily_payment_batches(feeds, lo, hi), hi, on_step

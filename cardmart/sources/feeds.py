@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart.sources.tables import path_exists
+
 # Raw feed tables and their natural key.
 CUSTOMER_FEED = "cardholders"
 CARD_FEED = "cards"
@@ -51,23 +53,24 @@ BRONZE_TABLES = {
 }
 
 
-def feed_path(feed_dir: str, name: str, fmt: str = "parquet") -> str:
+def feed_path(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet") -> str:
     plain = os.path.join(feed_dir, name)
     if fmt == "parquet":
         return plain + ".parquet"
-    if fmt == "csv" and os.path.exists(plain + ".csv"):
+    if fmt == "csv" and path_exists(spark, plain + ".csv"):
         return plain + ".csv"
     return plain
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV, every column a nullable string; empty fields read as null."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Headered CSV, every column a nullable string; empty fields read as null, quoted empty ones as empty text."""
+    # Any null marker but the empty one keeps the two apart.
+    return spark.read.options(header=True, inferSchema=False, escape='"', nullValue="\\N").csv(path)
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One feed table from a landing folder."""
-    path = feed_path(feed_dir, name, fmt)
+    path = feed_path(spark, feed_dir, name, fmt)
     if fmt == "csv":
         return read_csv(spark, path)
     return spark.read.format(fmt).load(path)

@@ -83,13 +83,20 @@ class Warehouse:
             self.ensure_schema(schema)
 
     def point_to(self, name: str, path: str) -> None:
-        """Register ``name`` in the catalog at ``path``, repointing it if it exists."""
+        """Register ``name`` in the catalog at ``path``, repointing it if it exists.
+
+        An existing name keeps its columns and partitioning when only its
+        location changes, so one of another shape is registered anew. The
+        tables are external: their files stay.
+        """
         self.ensure_schema(name.split(".")[0])
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            if self.spark.table(name).dtypes == self.spark.read.parquet(path).dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     # -- plain tables -----------------------------------------------------
     def overwrite(self, df: DataFrame, name: str, count_expr: Column | None = None) -> int:
@@ -120,17 +127,14 @@ class Warehouse:
         """The table, or an empty frame of the given schema when it was never written."""
         return self.read(name) if self.exists(name) else empty_frame(self.spark, schema)
 
-    def create_if_absent(self, name: str, schema) -> None:
-        """Create an empty table with a fixed schema unless it exists."""
-        if not self.exists(name):
-            self.overwrite(empty_frame(self.spark, schema), name)
-
     # -- versioned tables -------------------------------------------------
     def snapshot_location(self, name: str, version: int) -> str:
         return f"{self.location(name)}/v={int(version):06d}"
 
-    def publish_snapshot(self, df: DataFrame, name: str, version: int, count_expr: Column | None = None):
-        """Write ``df`` as snapshot ``version`` of ``name`` and point the catalog at it.
+    def publish_snapshot(
+        self, df: DataFrame, name: str, version: int, count_expr: Column | None = None, register: bool = True
+    ):
+        """Write ``df`` as snapshot ``version`` of ``name`` and, unless ``register`` is off, point the catalog at it.
 
         Snapshots are immutable once their load is committed; one left by an
         interrupted run is rewritten by the retry. Returns the written snapshot
@@ -139,7 +143,8 @@ class Warehouse:
         """
         path = self.snapshot_location(name, version)
         rows = _observed_write(df, path, "overwrite", count_expr)
-        self.point_to(name, path)
+        if register:
+            self.point_to(name, path)
         return self.spark.read.parquet(path), rows
 
     def read_snapshot(self, name: str, version: int) -> DataFrame:

@@ -11,6 +11,8 @@ commit log, so a replayed micro-batch neither re-applies nor skips a day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,8 @@ PENDING = "gold.stream_customer_pending"
 LOG = "gold.stream_customer_commits"
 LOG_SCHEMA = T.StructType(
     [T.StructField("BatchId", T.LongType()), T.StructField("FrontierDay", T.DateType()),
-     T.StructField("DimVersion", T.LongType()), T.StructField("Final", T.BooleanType())]
+     T.StructField("DimVersion", T.LongType()), T.StructField("Final", T.BooleanType()),
+     T.StructField("SourceBatch", T.LongType())]
 )
 
 
@@ -38,7 +41,7 @@ class CustomerStream:
         self.spark = spark
         self.wh = Warehouse(spark, root)
         self.spec = G.CUSTOMER_SPEC
-        self.interrupt_at: set[int] = set()
+        self.on_step: Callable[[int, str], None] | None = None
 
     def last_commit(self):
         if not self.wh.exists(LOG):
@@ -51,11 +54,14 @@ class CustomerStream:
             return empty_dimension(self.spark, self.spec, G._SILVER_SCHEMAS["Dim_Customer"])
         return self.wh.read_snapshot(DIM, last["DimVersion"]).select(*self.spec.columns)
 
-    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    def process(self, batch: DataFrame, batch_id: int | None, final: bool = False) -> None:
+        """Apply one micro-batch of the source, or with no ``batch_id`` the release of the held-back day."""
         last = self.last_commit()
-        if last is not None and batch_id <= last["BatchId"]:
+        source = last["SourceBatch"] if last is not None else None
+        if batch_id is not None and source is not None and batch_id <= source:
             return
-        n = int(batch_id)
+        source = source if batch_id is None else int(batch_id)
+        n = last["BatchId"] + 1 if last is not None else 0
         pending_prev = (
             self.wh.read_batch(PENDING, last["BatchId"])
             if last is not None and path_exists(self.spark, self.wh.batch_location(PENDING, last["BatchId"]))
@@ -71,9 +77,8 @@ class CustomerStream:
             complete = candidates.filter(F.col("_day") < F.lit(frontier))
             pending = candidates.filter(F.col("_day") == F.lit(frontier))
         self.wh.write_batch(pending.drop("_day"), PENDING, n)
-        if n in self.interrupt_at:
-            self.interrupt_at.discard(n)
-            raise RuntimeError(f"Interrupted micro-batch {n}")
+        if self.on_step:
+            self.on_step(n, "pending written")
 
         version = last["DimVersion"] if last is not None else None
         if complete.limit(1).count():
@@ -82,34 +87,26 @@ class CustomerStream:
             updated = scd2_apply(dim, day_batches, self.spec, key_offset=max_key_value(dim, self.spec.surrogate_key))
             self.wh.publish_snapshot(updated, DIM, n)
             version = n
-        log = self.spark.createDataFrame([(n, frontier, version, final)], LOG_SCHEMA)
+        log = self.spark.createDataFrame([(n, frontier, version, final, source)], LOG_SCHEMA)
         self.wh.write_batch(log, LOG, n)
 
-    def run(self, source_dir: str, files_per_batch: int = 1, interrupt_at=()) -> int:
-        """Apply every export that has landed so far; returns the number of restarts needed."""
-        self.interrupt_at = set(interrupt_at)
-        restarts = 0
-        while True:
-            query = (
-                self.spark.readStream.schema(CUSTOMER_SCHEMA)
-                .option("maxFilesPerTrigger", files_per_batch)
-                .parquet(source_dir)
-                .writeStream.foreachBatch(self.process)
-                .option("checkpointLocation", f"{self.wh.root}/_checkpoints/customers")
-                .trigger(availableNow=True)
-                .start()
-            )
-            try:
-                query.awaitTermination()
-                return restarts
-            except Exception as exc:
-                if "Interrupted" not in str(exc):
-                    raise
-                restarts += 1
+    def run(self, source_dir: str, files_per_batch: int = 1, on_step: Callable[[int, str], None] | None = None) -> None:
+        """Apply every export that has landed since the last run; after a failure, call it again to resume."""
+        self.on_step = on_step
+        query = (
+            self.spark.readStream.schema(CUSTOMER_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source_dir)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.wh.root}/_checkpoints/customers")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
     def finish(self) -> None:
         """Apply the held-back export day once all input has arrived."""
         last = self.last_commit()
         if last is not None and last["Final"]:
             return
-        self.process(empty_frame(self.spark, CUSTOMER_SCHEMA), (last["BatchId"] + 1) if last else 0, final=True)
+        self.process(empty_frame(self.spark, CUSTOMER_SCHEMA), None, final=True)

@@ -26,6 +26,8 @@ day plus the lateness allowance: no row that still counts can arrive after.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +56,8 @@ LOG = "gold.stream_commits"
 
 LOG_SCHEMA = T.StructType(
     [T.StructField("BatchId", T.LongType()), T.StructField("Frontier", T.StringType()),
-     T.StructField("MaxTransactionKey", T.LongType()), T.StructField("Final", T.BooleanType())]
+     T.StructField("MaxTransactionKey", T.LongType()), T.StructField("Final", T.BooleanType()),
+     T.StructField("SourceBatch", T.LongType())]
 )
 WINDOW_SCHEMA = T.StructType(
     [T.StructField("WindowDate", T.DateType()), T.StructField("Transactions", T.LongType()),
@@ -63,10 +66,6 @@ WINDOW_SCHEMA = T.StructType(
 ALERT_COLUMNS = ["TransactionID", "CardID", "MerchantID", "TransactionDate", "Amount", "FraudScore", "AlertReason"]
 
 
-class Interrupted(RuntimeError):
-    """Raised inside a micro-batch to stop the stream at a chosen point."""
-
-
 def alert_reason() -> F.Column:
     amount = F.col("Amount") > F.lit(R.FRAUD_AMOUNT_ABOVE)
     score = F.coalesce(F.col("FraudScore") > F.lit(R.FRAUD_SCORE_ABOVE), F.lit(False))
@@ -99,7 +98,7 @@ class PaymentStream:
         self.wh = Warehouse(spark, root)
         self.as_of = as_of
         self.lateness_days = lateness_days
-        self.interrupt_at: set[int] = set()
+        self.on_step: Callable[[int, str], None] | None = None
 
     # -- state --------------------------------------------------------------
     def last_commit(self):
@@ -134,17 +133,23 @@ class PaymentStream:
         return self.wh.read_snapshot(G.gold_name(table), 1).filter(F.col("IsCurrent"))
 
     # -- one micro-batch ----------------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+    def process(self, batch: DataFrame, batch_id: int | None, final: bool = False) -> None:
+        """Apply one micro-batch of the source, or with no ``batch_id`` the release of held rows.
+
+        Writes have their own numbering, so a release takes no number that a
+        later micro-batch will have.
+        """
         last = self.last_commit()
-        if last is not None and batch_id <= last["BatchId"]:
+        source = last["SourceBatch"] if last is not None else None
+        if batch_id is not None and source is not None and batch_id <= source:
             return
         batch = batch.persist()
         try:
-            self._process(batch, int(batch_id), last, final)
+            self._process(batch, last["BatchId"] + 1 if last is not None else 0, last, final, source if batch_id is None else int(batch_id))
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, n: int, last, final: bool) -> None:
+    def _process(self, batch: DataFrame, n: int, last, final: bool, source: int | None) -> None:
         self.wh.write_batch(batch.select(*PAYMENT_COLUMNS).withColumn("IngestedAt", F.current_timestamp()), BRONZE, n)
 
         keyed = require_not_null(batch.select(*PAYMENT_COLUMNS), S.TRANSACTION_KEYS)
@@ -165,9 +170,8 @@ class PaymentStream:
         self.wh.write_batch(new.select("TransactionID"), SEEN, n)
         cleansed = S.transaction_values(new).filter(S.amount_passes() & S.date_passes(self.as_of))
         self.wh.write_batch(cleansed.select(*S.TRANSACTION_COLUMNS), SILVER, n)
-        if n in self.interrupt_at:
-            self.interrupt_at.discard(n)
-            raise Interrupted(f"micro-batch {n}")
+        if self.on_step:
+            self.on_step(n, "silver written")
         silver_rows = self.wh.read_batch(SILVER, n)
 
         offset = int(last["MaxTransactionKey"]) if last is not None else 0
@@ -181,7 +185,7 @@ class PaymentStream:
             F.sum("FraudCount").cast("long").alias("FraudCount"),
             F.sum("TotalAmount").cast("decimal(28,2)").alias("TotalAmount"),
         )
-        if final or frontier is None:
+        if frontier is None:
             done, still_open = merged, merged.limit(0)
         else:
             horizon = F.date_sub(F.to_date(F.lit(frontier[:10])), self.lateness_days)
@@ -190,7 +194,7 @@ class PaymentStream:
         self.wh.write_batch(done, WINDOWS, n)
         self.wh.write_batch(still_open, OPEN_WINDOWS, n)
 
-        log = self.spark.createDataFrame([(n, frontier, offset + written, final)], LOG_SCHEMA)
+        log = self.spark.createDataFrame([(n, frontier, offset + written, final, source)], LOG_SCHEMA)
         self.wh.write_batch(log, LOG, n)
         self.wh.register_batches(LOG)
 
@@ -203,39 +207,45 @@ class PaymentStream:
         return assign_dense_keys(out, ["TransactionID"], "TransactionKey", offset).select(*G.FACT_COLUMNS)
 
     # -- running --------------------------------------------------------------------
-    def run(self, source_dir: str, feeds: Feeds, files_per_batch: int = 1, interrupt_at=()) -> int:
-        """Process everything that has landed so far; returns the number of restarts needed.
-
-        ``interrupt_at`` names micro-batches to stop once each, mid-way
-        through their writes, to exercise recovery.
+    def run(
+        self, source_dir: str, feeds: Feeds, files_per_batch: int = 1, on_step: Callable[[int, str], None] | None = None
+    ) -> None:
+        """Process everything that has landed since the last run.
+
+        A failure is raised; calling ``run`` again resumes at the micro-batch
+        that failed. ``on_step`` is told the number of the write and the step
+        that it has reached.
         """
         self.ensure_dimensions(feeds)
-        self.interrupt_at = set(interrupt_at)
-        restarts = 0
-        while True:
-            query = (
-                self.spark.readStream.schema(PAYMENT_SCHEMA)
-                .option("maxFilesPerTrigger", files_per_batch)
-                .parquet(source_dir)
-                .writeStream.foreachBatch(self.process)
-                .option("checkpointLocation", f"{self.wh.root}/_checkpoints/payments")
-                .trigger(availableNow=True)
-                .start()
-            )
-            try:
-                query.awaitTermination()
-                return restarts
-            except Exception as exc:
-                if "Interrupted" not in str(exc):
-                    raise
-                restarts += 1
+        self.on_step = on_step
+        query = (
+            self.spark.readStream.schema(PAYMENT_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source_dir)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.wh.root}/_checkpoints/payments")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        self.register()
 
     def finish(self) -> None:
-        """Release the held-back rows and windows once all input has arrived."""
+        """Release the held-back rows and windows once the input is complete for now.
+
+        Files that land later are taken up by the next ``run``; windows still
+        within their lateness allowance go on counting.
+        """
         last = self.last_commit()
         if last is not None and last["Final"]:
             return
-        self.process(empty_frame(self.spark, PAYMENT_SCHEMA), (last["BatchId"] + 1) if last else 0, final=True)
+        self.process(empty_frame(self.spark, PAYMENT_SCHEMA), None, final=True)
+        self.register()
+
+    def register(self) -> None:
+        """Let the stream's tables be queried by name."""
+        for name in (BRONZE, SILVER, FACT, ALERTS, WINDOWS):
+            self.wh.register_batches(name)
 
     # -- outputs --------------------------------------------------------------------
     def bronze(self) -> DataFrame:
@@ -251,5 +261,7 @@ class PaymentStream:
         return self.committed(ALERTS)
 
     def windows(self) -> DataFrame:
-        return self.committed(WINDOWS)
+        """Final windows; after ``finish``, also those that later files may still add to."""
+        last, final = self.last_commit(), self.committed(WINDOWS, WINDOW_SCHEMA)
+        return final.unionByName(self.wh.read_batch(OPEN_WINDOWS, last["BatchId"])) if last and last["Final"] else final
 

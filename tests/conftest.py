@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from cardmart.session import create_session
 
-FEED_TABLES = ["cardholders", "cards", "merchants", "card_payments", "disputes", "source_config"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -54,14 +51,3 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
-
-
-def duck(feed_dir: str):
-    """A DuckDB connection with each feed table registered as a view of its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in FEED_TABLES:
-        path = os.path.join(feed_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

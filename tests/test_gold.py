@@ -86,3 +86,37 @@ def test_batch_windows_cover_days():
     assert windows[0][0] == lo and windows[-1][1] == hi
     assert all(b[0] == a[1] + dt.timedelta(days=1) for a, b in zip(windows, windows[1:]))
     assert G.batch_windows(lo, hi, None) == [(lo, hi)]
+
+
+def test_replay_goes_on_with_new_export_days(spark, sf001, tmp_path):
+    early = tmp_path / "early"
+    for feed in ("cardholders", "cards", "merchants", "card_payments"):
+        spark.read.parquet(f"{sf001}/{feed}.parquet").filter("LoadDate < '2023-06-01'").write.parquet(f"{early}/{feed}.parquet")
+    store, whole = G.StarStore(spark, str(tmp_path / "a")), G.StarStore(spark, str(tmp_path / "b"))
+    G.replay_exports(spark, Feeds(spark, str(early)), store)
+    first = store.facts(store.last_commit()).count()
+    G.replay_exports(spark, Feeds(spark, sf001), store, days_per_batch=900)
+    G.replay_exports(spark, Feeds(spark, sf001), whole)
+    got, wanted = (G.loaded_facts_with_versions(s).select(*G.REPLAY_COLUMNS) for s in (store, whole))
+    assert 0 < first < got.count()
+    assert got.exceptAll(wanted).count() == 0 and wanted.exceptAll(got).count() == 0
+    assert G.replay_exports(spark, Feeds(spark, sf001), store) == []
+
+
+def test_names_follow_commits_and_take_new_shapes(spark, sf001, tmp_path):
+    G.dim_date_load(spark, sf001, warehouse=str(tmp_path / "dates"))
+    store = G.StarStore(spark, str(tmp_path / "star"))
+
+    def stop(batch, step):
+        if step == "Dim_Date written":
+            raise RuntimeError("planned stop")
+
+    try:
+        G.replay_exports(spark, Feeds(spark, sf001), store, on_step=stop)
+        raise AssertionError("the load should have stopped")
+    except RuntimeError:
+        pass
+    assert spark.table("gold.Dim_Card").count() == 0
+    G.replay_exports(spark, Feeds(spark, sf001), store)
+    assert spark.table("gold.Dim_Card").count() == store.dimension("Dim_Card", store.last_commit()).count() > 0
+    assert spark.table("gold.Dim_Date").count() == store.dates(store.last_commit()).count() > 0

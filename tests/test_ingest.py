@@ -58,6 +58,16 @@ def test_csv_landing_round_trip(spark, sf001, tmp_path):
         assert csv.count() == raw.count()
 
 
+def test_landed_csv_is_exact(spark, odd, tmp_path):
+    """Padded, empty and null texts come back as they were."""
+    made = spark.createDataFrame([(" a\t", "", None), ('say "x", y', None, "\\"), (None, None, "N/A")], "a string, b string, c string")
+    tables = {"made": made} | {feed: spark.read.parquet(f"{odd}/{feed}.parquet") for feed in FEEDS}
+    for name, raw in tables.items():
+        assert B.land_csv(raw, str(tmp_path), name) == raw.count()
+        back = B.read_csv(spark, f"{tmp_path}/{name}")
+        assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0, name
+
+
 def test_silver_refresh_equals_silver_builders(spark, odd, warehouse):
     counts = {r.TableName: r.Rows for r in B.silver_refresh(spark, odd, warehouse=warehouse).collect()}
     silver = S.Silver(Feeds(spark, odd))

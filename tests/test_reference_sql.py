@@ -11,8 +11,7 @@ from cardmart.plans import marts as M
 from cardmart.plans import profiling as P
 from cardmart.plans import silver as S
 
-from compare import assert_same_rows, duck_rows
-from conftest import duck
+from compare import assert_same_rows, duck, duck_rows
 
 CASES = [
     ("fraud_summary", M.fraud_summary, M.FRAUD_SUMMARY_SQL),

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.plans import silver as S
 from cardmart.sources.feeds import Feeds
 
-from compare import assert_same_rows, duck_rows
-from conftest import duck
+from compare import assert_same_rows, duck, duck_rows
 
 ENTITIES = [
     ("customers", S.CUSTOMER_COLUMNS),

@@ -2,9 +2,11 @@
 
 import glob
 import os
+import shutil
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardmart.plans import gold as G
@@ -25,12 +27,32 @@ def land(spark, src, key, out_dir, n_files):
     return out_dir
 
 
+def run_with_stops(run, stops: set[int]) -> int:
+    """Call ``run(on_step)`` until it ends, failing it once at each write in ``stops``; returns the number of failures."""
+    left, failed = set(stops), 0
+
+    def stop_once(write: int, step: str) -> None:
+        if write in left:
+            left.discard(write)
+            raise RuntimeError(f"planned stop in write {write}: {step}")
+
+    while True:
+        before = len(left)
+        try:
+            run(stop_once)
+            return failed
+        except StreamingQueryException:
+            if len(left) == before:
+                raise
+            failed += 1
+
+
 @pytest.fixture(scope="module")
 def payment_run(spark, sf001, tmp_path_factory):
     root = tmp_path_factory.mktemp("payments")
     landing = land(spark, f"{sf001}/card_payments.parquet", "TransactionID", str(root / "landing"), 5)
     stream = PaymentStream(spark, str(root / "warehouse"))
-    restarts = stream.run(landing, Feeds(spark, sf001), files_per_batch=2, interrupt_at=(1,))
+    restarts = run_with_stops(lambda stop: stream.run(landing, Feeds(spark, sf001), files_per_batch=2, on_step=stop), {1})
     stream.finish()
     stream.landing = landing
     return stream, restarts
@@ -79,7 +101,7 @@ def test_rerun_after_completion_adds_nothing(spark, sf001, payment_run):
 def test_customer_stream_equals_replay(spark, sf001, tmp_path):
     landing = land(spark, f"{sf001}/cardholders.parquet", "CustomerID", str(tmp_path / "landing"), 4)
     stream = CustomerStream(spark, str(tmp_path / "warehouse"))
-    assert stream.run(landing, files_per_batch=1, interrupt_at=(1,)) == 1
+    assert run_with_stops(lambda stop: stream.run(landing, files_per_batch=1, on_step=stop), {1}) == 1
     stream.finish()
     feeds = Feeds(spark, sf001)
     replay = G.replay_dimension(spark, G.daily_dimension_batches(feeds)["Dim_Customer"], "Dim_Customer")
@@ -87,3 +109,26 @@ def test_customer_stream_equals_replay(spark, sf001, tmp_path):
     got = stream.dimension()
     assert same(got.select(cols), replay.select(cols))
     assert got.select("CustomerKey").distinct().count() == got.count()
+
+
+def test_files_after_finish_arrive_once(spark, sf001, tmp_path, payment_run):
+    """Both streams finish over half their files, then take up the other half."""
+    customers = land(spark, f"{sf001}/cardholders.parquet", "CustomerID", str(tmp_path / "customers"), 4)
+    payments, dimension = PaymentStream(spark, str(tmp_path / "a")), CustomerStream(spark, str(tmp_path / "b"))
+    runs = [(payment_run[0].landing, payments, lambda d: payments.run(d, Feeds(spark, sf001), 2)), (customers, dimension, dimension.run)]
+    for landed, stream, run in runs:
+        folder = tmp_path / stream.__class__.__name__
+        folder.mkdir()
+        parts = sorted(glob.glob(os.path.join(landed, "part-*.parquet")))
+        for half in (parts[: len(parts) // 2], parts[len(parts) // 2 :]):
+            for path in half:
+                shutil.copy2(path, folder)
+            run(str(folder))
+            stream.finish()
+    whole = payment_run[0]
+    assert same(payments.bronze().select(*PAYMENT_COLUMNS), whole.bronze().select(*PAYMENT_COLUMNS))
+    assert same(payments.silver(), whole.silver()) and same(payments.windows(), whole.windows())
+    assert payments.facts().count() == whole.facts().count()
+    replay = G.replay_dimension(spark, G.daily_dimension_batches(Feeds(spark, sf001))["Dim_Customer"], "Dim_Customer")
+    cols = [c for c in replay.columns if c != "CustomerKey"]
+    assert same(dimension.dimension().select(cols), replay.select(cols))
