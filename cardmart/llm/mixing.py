@@ -6,7 +6,8 @@ each document once: exponentials of a multiplier per source, which Newton's
 method finds on the convex dual problem. The rates are then rounded to whole
 copies. Rounding leaves a source a little off its target, which is mended by
 giving a copy to, or taking one from, the largest documents that still fit
-into the difference; one document per block of a source is cut to length last.
+into the difference. What then remains is counted as words of one document per
+block of a source; :func:`repeated`, which hands on texts, takes whole copies only.
 
 Everything is built from Spark SQL functions. The texts are read once, for
 their number of words; all later steps use the stored numbers.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.storage import WORD_BREAKS, read_table, small, stored
+from cardmart.llm.storage import read_table, small, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -105,20 +106,17 @@ def mixed(sizes: DataFrame, most: int = 3, block: int = 5_000) -> DataFrame:
 
 
 def repeated(docs: DataFrame) -> DataFrame:
-    """``docs`` as often as :func:`mixed` takes them; a cut copy holds the text's first words.
+    """``docs`` as often as the whole ``copies`` of :func:`mixed`, each with its text as it is.
 
-    Equal rows are taken equally often.
+    No text is cut, so a block of a source may miss its share of the target by
+    less than one document. Texts without words are left out. Equal rows are
+    taken equally often.
     """
     known = docs.withColumn("_row", F.xxhash64("doc_id", "text", "source"))
     plan = mixed(stored(known.select("_row", F.col("_row").alias("doc_id"), "source", n_words(F.col("text")).alias("size")), "document-sizes"))
-    plan = stored(plan.filter("taken > 0").groupBy("_row").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")), "mix")
+    plan = stored(plan.filter("copies > 0 AND size > 0").groupBy("_row").agg(F.max("copies").alias("_copies")), "mix")
     rows = known.join(small(plan), "_row")
-    whole, rest = F.floor(F.col("_taken") / F.col("_size")).cast("int"), (F.col("_taken") % F.col("_size")).cast("int")
-    words = F.split(F.btrim("text", F.lit(WORD_BREAKS)), r"[\x20\x09-\x0D]+")
-    texts = F.concat(F.array_repeat("text", whole), F.when(rest > 0, F.array(F.array_join(F.slice(words, 1, rest), " "))).otherwise(
-        F.array().cast("array<string>")))
-    columns = [F.col("_text").alias(c) if c == "text" else F.length("_text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return rows.withColumn("_text", F.explode(texts)).select(*columns)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

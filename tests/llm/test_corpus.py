@@ -183,6 +183,18 @@ def test_mix_reaches_its_targets(docs, empty):
     assert mixing.repeated(docs).columns == docs.columns and mixing.repeated(empty).count() == 0
 
 
+def test_mix_takes_whole_texts(spark):
+    rng = random.Random(8)
+    sizes = {"s0": [3000] + [40] * 20, "s1": [100] * 30, "s2": [70] * 40}  # one text holds most words of s0
+    made = [(i, sentence(rng, "xa", n).replace(" ", "\n", 5), "xa", s, 0) for i, (s, n) in enumerate((s, n) for s in sizes for n in sizes[s])]
+    texts, taken = {r[0]: r[1] for r in made}, Counter()
+    for r in mixing.repeated(spark.createDataFrame(made, DOCS)).collect():
+        assert r.text == texts[r.doc_id]
+        taken[r.source] += len(r.text.split())
+    total = sum(map(sum, sizes.values()))
+    assert all(abs(taken[s] - total * w / 6) < max(sizes[s]) for s, w in zip(sizes, (1, 2, 3)))
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     got = sharding.with_slots(sharding.kd_shards(sharding.measured(docs), 5), block=10).collect()
     shards = defaultdict(list)
