@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles overlap almost completely.
 
-Two documents link when the Jaccard similarity of their sets of four-word
-shingles reaches a threshold; groups are the connected components. Linked sets
+Two documents link when the Jaccard similarity of their sets of word shingles
+(runs of a few words) reaches a threshold; groups are the connected components. Linked sets
 must share rare tokens near the front of both under any global order of the
 tokens, which is checked under several orders before any pair is compared:
 
@@ -259,9 +259,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> Data
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFrame:
     """``docs`` without the documents that :func:`near_copy_groups` links to one of smaller id."""
-    groups = near_copy_groups(docs.select("doc_id", "text"), percent)
+    groups = near_copy_groups(docs.select("doc_id", "text"), percent, words)
     copies = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "dropped-copies")
     return docs.join(small(copies), "doc_id", "left_anti").select(*docs.columns)
 

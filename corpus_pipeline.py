@@ -28,9 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, which share four fifths of their five-word shingles."""
     let_workers_import(spark)
-    return near_copies.keep_one_of_each(docs)
+    return near_copies.keep_one_of_each(docs, percent=80, words=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

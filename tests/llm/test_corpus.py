@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardmart.llm import language, main_text, mixing, near_copies, packing, quality, sharding, similar_vectors, token_counts, url_rules
 from cardmart.llm.storage import let_workers_import
 
@@ -131,6 +132,14 @@ def test_near_copies_equal_brute_force(docs, empty, rows, monkeypatch):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_added(spark):
+    rng = random.Random(4)
+    text = sentence(rng, "xa", 500)
+    made = [(1, text, "xa", "s0", 0), (2, f"{text} {sentence(rng, 'xa', 100)}", "xa", "s0", 0), (3, sentence(rng, "xa", 500), "xa", "s0", 0)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(made, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_languages_of_held_out_documents(docs, empty):
     model = language.train(docs.filter(~language.held_out()))
     found = language.with_language(docs, model).select("doc.*", "lang_pred", "score").withColumn("held", language.held_out()).collect()
