@@ -62,6 +62,28 @@ def presence(slots: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
+def likeness(slots: np.ndarray, shares: np.ndarray) -> float:
+    """The mean share of landmarks that hold a text's runs of three letters; depends little on the text's length."""
+    held = shares[slots[slots >= STARTS[2]] - STARTS[2]]
+    return float(held.mean()) if len(held) else 0.0
+
+
+def usual_likeness(texts: list[np.ndarray], landmarks: int, slack: float = 0.75) -> tuple[np.ndarray, float]:
+    """A language's shares by slot, and the likeness below which a text is not in it.
+
+    The first ``landmarks`` of the language's labelled ``texts`` give the shares
+    and are compared without themselves. The limit lies at ``slack`` times what
+    19 in 20 labelled texts reach, so some wrong labels don't move it.
+    """
+    marks = texts[:landmarks]
+    shares = (presence(marks)[:, STARTS[2] :] > 0).mean(axis=0)
+    found = np.array([likeness(t, shares) for t in texts])
+    if len(marks) == 1:
+        return shares, 0.0
+    found[: len(marks)] = (found[: len(marks)] * len(marks) - 1) / (len(marks) - 1)
+    return shares, slack * float(np.quantile(found, 0.05))
+
+
 @dataclass
 class Model:
     """Landmark texts as n-gram slots; ``weights`` turn similarities to them into one value per language."""
@@ -70,6 +92,18 @@ class Model:
     landmarks: list[np.ndarray]
     weights: np.ndarray
     bias: np.ndarray
+    #: By language and slot of three letters, the share of the language's landmarks that hold it.
+    shares: np.ndarray
+    #: By language, the likeness that a text written in it reaches.
+    least: np.ndarray
+
+    def knows(self, texts: list[str | None]) -> np.ndarray:
+        """Whether each text is as like its predicted language as texts labelled with that language are."""
+        names, _ = self.predict(texts)
+        at = {name: i for i, name in enumerate(self.languages)}
+        return np.array([
+            name in at and likeness(grams(text or ""), self.shares[at[name]]) >= self.least[at[name]]
+            for name, text in zip(names, texts, strict=True)], dtype=bool)
 
     def predict(self, texts: list[str | None], batch: int = 256) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: ``und`` and 0 for a text that is null or has no letter."""
@@ -93,7 +127,7 @@ def fit(texts: list[np.ndarray], languages: list[str], landmarks: int = 128, rid
     """A model from the n-gram slots of labelled texts; the first texts of each language are the landmarks."""
     known = sorted(set(languages))
     if not known:
-        return Model([], [], np.zeros((0, 0)), np.zeros(0))
+        return Model([], [], np.zeros((0, 0)), np.zeros(0), np.zeros((0, SLOTS[2])), np.zeros(0))
     share, labels = -(-landmarks // len(known)), np.array(languages)
     chosen = [int(i) for name in known for i in np.flatnonzero(labels == name)[:share]]
     rows = presence(texts)
@@ -106,7 +140,10 @@ def fit(texts: list[np.ndarray], languages: list[str], landmarks: int = 128, rid
     centre, bias = features.mean(axis=0), wanted.mean(axis=0)
     centred = features - centre
     solved = np.linalg.solve(centred.T @ centred + ridge * len(texts) * np.eye(centred.shape[1]), centred.T @ (wanted - bias))
-    return Model(known, [texts[i] for i in chosen], to_features @ solved, bias - centre @ solved)
+    usual = [usual_likeness([texts[i] for i in np.flatnonzero(labels == name)], share) for name in known]
+    return Model(
+        known, [texts[i] for i in chosen], to_features @ solved, bias - centre @ solved,
+        np.array([shares for shares, _ in usual]), np.array([least for _, least in usual]))
 
 
 def train(docs: DataFrame, per_language: int = 300) -> Model:
@@ -150,10 +187,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def keep_known(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
-    """The rows of ``docs`` written clearly in one of the languages that their own labels teach."""
+def keep_known(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` written in one of the languages that their own labels teach.
+
+    The prediction's score can't tell, as some language always scores best.
+    """
     model = train(docs.filter(~held_out()))
-    return with_language(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("doc.*")
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.knows(texts.tolist()))
+
+    return docs.filter(known("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,6 +149,16 @@ def test_languages_of_held_out_documents(docs, empty):
     assert language.with_language(docs, language.train(empty)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_no_known_language_are_dropped(spark, docs):
+    rng = random.Random(6)
+    untaught = [" ".join("".join(rng.choices("ko mi pua lani wai hoo".split(), k=rng.randint(1, 3))) for _ in range(90)) for _ in range(10)]
+    letters = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(90)) for _ in range(10)]
+    odd = spark.createDataFrame([(2000 + i, text, None, "s0", 0) for i, text in enumerate(untaught + letters)], DOCS)
+    clean = docs.filter("lang IS NOT NULL")
+    kept = {r.doc_id for r in language.keep_known(clean.union(odd)).collect()}
+    assert not {i for i in kept if i >= 2000} and len(kept) >= 0.99 * clean.select("doc_id").distinct().count()
+
+
 def test_quality_measures_and_verdicts(docs, empty, rows, spark):
     def repeated(words):
         windows = Counter(zip(words, words[1:], words[2:]))
