@@ -95,7 +95,7 @@ def _dealt(rows: np.ndarray, part: np.ndarray) -> pd.DataFrame:
     order = np.argsort(part, kind="stable")
     rows, part = rows[order], part[order]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
-    ends = np.append(starts[1:], len(part))
+    ends = np.append(starts[1:], len(part))[: len(starts)]
     return pd.DataFrame({"part": part[starts].astype("int64"), "rows": [rows[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]})
 
 
@@ -260,10 +260,24 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 4) -> Data
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 85, words: int = 4) -> DataFrame:
-    """``docs`` without the documents that :func:`near_copy_groups` links to one of smaller id."""
-    groups = near_copy_groups(docs.select("doc_id", "text"), percent, words)
-    copies = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "dropped-copies")
-    return docs.join(small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of :func:`near_copy_groups`, that of the least ``doc_id``.
+
+    Rows are told apart by a hash of all their columns, not by ``doc_id``,
+    which may be null or repeated. Of equal rows one stays, whatever their text.
+    """
+    known = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    rows = stored(known.groupBy("_row").agg(F.min("doc_id").alias("_id"), F.count(F.lit(1)).alias("_times")), "rows")
+    groups = near_copy_groups(known.select(F.col("_row").alias("doc_id"), "text"), percent, words)
+    linked = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_row"), "component_id").distinct(), "linked-rows")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    members = stored(rows.join(small(members), "_row").select("_row", "component_id", F.struct(
+        F.col("_id").isNull().alias("unnamed"), "_id", "_row").alias("_place")), "group-rows")
+    first = members.groupBy("component_id").agg(F.min("_place").alias("_first"))
+    copies = stored(members.join(small(first), "component_id").filter("_place <> _first").select("_row"), "dropped-copies")
+    repeated = stored(rows.filter("_times > 1").select("_row"), "repeated-rows")
+    once = known.join(small(copies.union(repeated)), "_row", "left_anti")
+    again = known.join(small(repeated.join(small(copies), "_row", "left_anti")), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(again).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,6 +132,16 @@ def test_near_copies_equal_brute_force(docs, empty, rows, monkeypatch):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(docs, rows, spark):
+    groups = {g for _, g in brute_groups(rows).values()}
+    kept = near_copies.keep_one_of_each(docs.union(docs)).collect()  # a table loaded twice
+    assert sorted(r.doc_id for r in kept) == sorted(groups)
+    text, other = (sentence(random.Random(i), "xa", 80) for i in (20, 21))
+    made = [(None, text, "xa", "s0", 0), (None, text, "xa", "s1", 0), (7, text, "xa", "s0", 0), (3, text, "xa", "s0", 0), (7, other, "xa", "s0", 0)]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(made, DOCS)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(3, text), (7, other)])
+
+
 def test_pipeline_drops_a_copy_with_a_fifth_added(spark):
     rng = random.Random(4)
     text = sentence(rng, "xa", 500)
