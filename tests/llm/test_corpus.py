@@ -280,3 +280,13 @@ def test_main_text(spark):
     assert got[0].text == "A & B\none two three\nfour" and got[1].text == got[2].text == "" and got[0].n_chars == len(got[0].text)
     assert [got[3 + i].text for i in range(3)] == stories
     assert main_text.main_texts(made.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ('<article class="post no-sidebar"><p>story</p></article>', "story"),
+    ('<article class="notice"><p>story</p></article>', "story"),
+    ('<div class="sidebar content"><article>story</article></div><div class="ad">buy</div>', "story"),
+    ('<article><div class="post-header"><h1>head</h1></div>story <span class="share">send</span>ends</article>', "head\nstory ends"),
+])
+def test_labels_never_drop_an_article(html, text):
+    assert "\n".join(main_text.open_blocks(html)[0]) == text
