@@ -289,4 +289,17 @@ def test_main_text(spark):
     ('<article><div class="post-header"><h1>head</h1></div>story <span class="share">send</span>ends</article>', "head\nstory ends"),
 ])
 def test_labels_never_drop_an_article(html, text):
-    assert "\n".join(main_text.open_blocks(html)[0]) == text
+    assert "\n".join(main_text.open_blocks(html)) == text
+
+
+def test_passages_shared_within_a_host(spark):
+    rng = random.Random(9)
+    notice, quote = sentence(rng, "xa", 20), sentence(rng, "xa", 15)
+    stories = [sentence(rng, "xb", 60) for _ in range(100)]
+    # Notices stand inside the articles; two pages quote the same words.
+    made = [(i, "http://a.test/x", f"<article><p>{story}</p><p>{notice}</p>{quote if i < 2 else ''}</article>") for i, story in enumerate(stories)]
+    # One article under several addresses, alone on its host.
+    made += [(200 + i, f"http://b.test/{i}", f"<div>{stories[0]}</div>") for i in range(4)]
+    let_workers_import(spark)
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert got == {i: story + (f"\n{quote}" if i < 2 else "") for i, story in enumerate(stories)} | {200 + i: stories[0] for i in range(4)}
