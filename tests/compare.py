@@ -7,7 +7,10 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_TABLES = ["cardholders", "cards", "merchants", "card_payments", "disputes", "source_config"]
+FEED_TABLES = [
+    "cardholders", "cards", "merchants", "card_payments", "disputes", "source_config",
+    "stored_dim_customer", "stored_dim_card", "stored_dim_merchant", "stored_dim_date", "stored_fact_transactions",
+]
 
 
 def _norm(v, digits=6):

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from cardmart.plans import stored_star as R
+from cardmart.plans.star import DIMENSION_OF, MEMBER_OF, read_star
 
 
 def by_member(rows):
@@ -13,14 +14,15 @@ def by_member(rows):
 
 
 def test_orphans_are_the_members_without_a_current_version(spark, sf001):
-    members = by_member(R.member_versions(spark, sf001).collect())
+    members = by_member(R.member_versions(read_star(spark, sf001)).collect())
     wanted = {k: len(v) for k, v in members.items() if not any(r.IsCurrent for r in v)}
     got = R.dimension_orphan_members(spark, sf001).collect()
     assert wanted and {(r.Dimension, r.MemberID): r.Versions for r in got} == wanted
 
 
 def test_strict_keys_name_every_fault(spark, sf001):
-    known = {c: {r[0] for r in spark.read.parquet(f"{sf001}/{t}.parquet").select(c).collect()} for c, t in R.REFERENCES.items()}
+    star = read_star(spark, sf001)
+    known = {c: {r[0] for r in star[t].select(c).collect()} for c, t in DIMENSION_OF.items()}
     facts = spark.read.parquet(f"{sf001}/stored_fact_transactions.parquet").collect()
     wanted = {(f.TransactionKey, c, "NULL_KEY" if f[c] is None else "UNKNOWN_KEY") for f in facts for c in known if f[c] not in known[c]}
     got = R.fact_key_integrity_strict(spark, sf001).collect()
