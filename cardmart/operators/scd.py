@@ -6,6 +6,7 @@ The rule, per batch row in ascending day order:
 * a current version whose tracked columns differ from the row - plain
   inequality, so a null on either side is no change - is closed
   (``EndDate`` = the day, ``IsCurrent`` false) and a new version opened;
+  With ``nulls_count`` a value against a null is a change as well;
 * otherwise nothing happens, even if untracked columns differ; keys absent
   from a batch stay current.
 
@@ -46,6 +47,8 @@ class Scd2Spec:
     surrogate_key: str
     tracked: tuple[str, ...]
     attributes: tuple[str, ...]
+    #: Whether a tracked value that appears or disappears counts as a change.
+    nulls_count: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -60,7 +63,7 @@ def empty_dimension(spark, spec: Scd2Spec, attribute_schema: T.StructType) -> Da
     return spark.range(0).select(*[F.lit(None).cast(types[c]).alias(c) for c in spec.columns])
 
 
-def _fold_step(n_tracked: int):
+def _fold_step(n_tracked: int, nulls_count: bool):
     """One step of the per-key fold over (current version, batch rows by day).
 
     The state keeps the tracked values of the version that is current at
@@ -72,7 +75,7 @@ def _fold_step(n_tracked: int):
         differs = F.lit(False)
         for i in range(n_tracked):
             new, cur = x[f"_t{i}"], acc[f"c{i}"]
-            differs = differs | (new.isNotNull() & cur.isNotNull() & (new != cur))
+            differs = differs | (~new.eqNullSafe(cur) if nulls_count else new.isNotNull() & cur.isNotNull() & (new != cur))
         opens = ~x["_existing"] & (~acc["started"] | differs)
         take = x["_existing"] | opens
         return F.struct(
@@ -122,7 +125,7 @@ def apply_to_current(current: DataFrame, batches: DataFrame, spec: Scd2Spec, day
     )
     elements = F.struct("_rank", "_day", "_existing", *[f"_t{i}" for i in range(n)], "_row")
     folded = seq.groupBy("_key").agg(F.array_sort(F.collect_list(elements)).alias("_seq"))
-    state = folded.select(F.aggregate("_seq", initial, _fold_step(n)).alias("s"))
+    state = folded.select(F.aggregate("_seq", initial, _fold_step(n, spec.nulls_count)).alias("s"))
     opened = F.col("s.opened")
     # Each opened version ends where the next one starts; the last stays current.
     chained = F.transform(

@@ -14,14 +14,17 @@ committed as a whole:
 Readers only see snapshots and partitions of committed batches, so a run
 stopped anywhere - even between the writes of one batch - leaves no partial
 batch visible, and a restart resumes at the first uncommitted batch, rewriting
-whatever that batch had written before the stop.
+whatever that batch had written before the stop. The catalog names of the gold
+tables are views that look up the last commit in the log themselves, so the log
+row shows all five tables' new state at one moment.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +37,8 @@ from cardmart.operators.asof import attach_versions
 from cardmart.operators.keys import assign_dense_keys, max_key_value
 from cardmart.operators.scd import Scd2Spec, empty_dimension, scd2_apply
 from cardmart.plans import silver as S
-from cardmart.plans.batches import batch_windows, export_day, run_concurrently, with_export_day
+from cardmart.plans.batches import batch_windows, run_concurrently, with_export_day
+from cardmart.plans.star import Star
 from cardmart.sources.feeds import Feeds
 from cardmart.sources.tables import Warehouse, empty_frame, fresh_run_root, path_exists
 
@@ -67,8 +71,8 @@ FACT_COLUMNS = [
     "TransactionType", "Channel", "FraudScore", "IsFraud", "SpendCategory", "HighValueIndicator",
     "TransactionHour", "DayName", "SourceFileName",
 ]
-# The stored fact also keeps the day each row was loaded on.
-FACT_STORED_COLUMNS = FACT_COLUMNS + ["LoadedOn"]
+# The stored fact also keeps the day each row was loaded on, and the natural keys of members unknown by then.
+FACT_STORED_COLUMNS = FACT_COLUMNS + ["LoadedOn", "Awaits"]
 
 _SILVER_SCHEMAS = {
     "Dim_Customer": T.StructType(
@@ -108,11 +112,19 @@ FACT_SCHEMA = T.StructType(
      T.StructField("FraudScore", T.DecimalType(5, 2)), T.StructField("IsFraud", T.BooleanType()),
      T.StructField("SpendCategory", T.StringType()), T.StructField("HighValueIndicator", T.BooleanType()),
      T.StructField("TransactionHour", T.IntegerType()), T.StructField("DayName", T.StringType()),
-     T.StructField("SourceFileName", T.StringType()), T.StructField("LoadedOn", T.DateType())]
+     T.StructField("SourceFileName", T.StringType()), T.StructField("LoadedOn", T.DateType()),
+     T.StructField("Awaits", T.StructType([T.StructField(s.natural_key, T.StringType()) for s in DIMENSIONS.values()]))]
 )
+#: ``Snapshot`` is the version of the dimensions, ``Replaced`` the fact batches that this one holds anew.
 LOG_SCHEMA = T.StructType(
     [T.StructField("Job", T.StringType()), T.StructField("Batch", T.IntegerType()),
-     T.StructField("ThroughDay", T.DateType()), T.StructField("CommittedAt", T.TimestampType())]
+     T.StructField("ThroughDay", T.DateType()), T.StructField("CommittedAt", T.TimestampType()),
+     T.StructField("Snapshot", T.IntegerType()), T.StructField("Replaced", T.ArrayType(T.IntegerType()))]
+)
+DAY_COUNTS = ["FactsLoaded", "DatesAdded", "VersionsOpened", "VersionsClosed"]
+DAYS_SCHEMA = T.StructType(
+    [T.StructField("ExportDay", T.DateType()), T.StructField("Run", T.IntegerType()),
+     *[T.StructField(c, T.LongType()) for c in DAY_COUNTS]]
 )
 
 
@@ -159,9 +171,9 @@ def empty_dimension_batch(spark: SparkSession, table: str) -> DataFrame:
     return empty_frame(spark, T.StructType(fields))
 
 
-def replay_dimension(spark: SparkSession, batches: DataFrame, table: str) -> DataFrame:
+def replay_dimension(spark: SparkSession, batches: DataFrame, table: str, nulls_count: bool = False) -> DataFrame:
     """A dimension built from empty by applying every batch day in order (nothing stored)."""
-    spec = DIMENSIONS[table]
+    spec = replace(DIMENSIONS[table], nulls_count=nulls_count)
     return scd2_apply(empty_dimension(spark, spec, _SILVER_SCHEMAS[table]), batches, spec, key_offset=0)
 
 
@@ -173,21 +185,29 @@ def replay_dimensions(spark: SparkSession, feeds: Feeds) -> dict[str, DataFrame]
 
 # -- committed state ----------------------------------------------------------------
 
-@dataclass
+@dataclass(frozen=True)
 class Commit:
     batch: int
     through_day: dt.date
+    snapshot: int
+    replaced: tuple[int, ...] = ()
 
 
 class StarStore:
-    """The gold tables of one load job and its commit log."""
+    """The gold tables of one load job and its commit log.
+
+    With ``nulls_count``, its dimensions also keep versions in which a tracked
+    value only appeared or disappeared.
+    """
 
     LOG = "gold.load_log"
+    DAYS = "load_days"
 
-    def __init__(self, spark: SparkSession, warehouse: str | None = None, job: str = "star"):
+    def __init__(self, spark: SparkSession, warehouse: str | None = None, job: str = "star", nulls_count: bool = False):
         self.spark = spark
         self.wh = Warehouse(spark, warehouse)
         self.job = job
+        self.specs = {table: replace(spec, nulls_count=nulls_count) for table, spec in DIMENSIONS.items()}
 
     def name(self, table: str) -> str:
         return gold_name(table) if self.job == "star" else f"gold.{self.job}_{table}"
@@ -195,43 +215,65 @@ class StarStore:
     def last_commit(self) -> Commit | None:
         if not self.wh.exists(self.LOG):
             return None
-        row = (
-            self.wh.read(self.LOG)
-            .filter(F.col("Job") == self.job)
-            .orderBy(F.col("Batch").desc())
-            .select("Batch", "ThroughDay")
-            .first()
-        )
-        return Commit(int(row["Batch"]), row["ThroughDay"]) if row else None
+        last = F.max_by(F.struct("Batch", "ThroughDay", "Snapshot"), "Batch").alias("last")
+        row = self.wh.read(self.LOG).filter(F.col("Job") == self.job).agg(last, F.flatten(F.collect_list("Replaced")).alias("replaced")).first()
+        return Commit(*row["last"], tuple(row["replaced"])) if row["last"] else None
 
     def dimension(self, table: str, commit: Commit | None) -> DataFrame:
         spec = DIMENSIONS[table]
         if commit is None:
             return empty_dimension(self.spark, spec, _SILVER_SCHEMAS[table])
-        return self.wh.read_snapshot(self.name(table), commit.batch).select(*spec.columns)
+        return self.wh.read_snapshot(self.name(table), commit.snapshot).select(*spec.columns)
 
-    def facts(self, commit: Commit | None) -> DataFrame:
-        return self.wh.read_batches(self.name("Fact_Transactions"), commit and commit.batch, FACT_SCHEMA)
+    def facts(self, commit: Commit | None, keep_batch: bool = False) -> DataFrame:
+        return self.wh.read_batches(
+            self.name("Fact_Transactions"), commit and commit.batch, FACT_SCHEMA, commit.replaced if commit else (), keep_batch)
 
     def dates(self, commit: Commit | None) -> DataFrame:
         return self.wh.read_batches(self.name("Dim_Date"), commit and commit.batch, DATE_SCHEMA)
 
-    def commit(self, batch: int, through_day: dt.date) -> None:
-        row = [(self.job, int(batch), through_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    def days(self, commit: Commit | None) -> DataFrame:
+        """Every completed export day, the run that loaded it, and what it changed."""
+        return self.wh.read_batches(self.name(self.DAYS), commit and commit.batch, DAYS_SCHEMA)
+
+    def star(self) -> Star:
+        """The committed tables, for reports and checks."""
+        commit = self.last_commit()
+        tables = {table: self.dimension(table, commit) for table in DIMENSIONS}
+        tables |= {"Dim_Date": self.dates(commit), "Fact_Transactions": self.facts(commit)}
+        return Star(tables, {table: self.name(table) for table in tables})
+
+    def commit(self, batch: int, through_day: dt.date, snapshot: int | None = None, replaced: Sequence[int] = ()) -> None:
+        """Make everything written for ``batch`` visible: one new log row, which the tables' names follow."""
+        self.register_partitions()
+        committed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = [(self.job, int(batch), through_day, committed_at, int(snapshot or batch), [int(b) for b in replaced])]
         self.wh.append(self.spark.createDataFrame(row, LOG_SCHEMA), self.LOG)
-        # Only now may the tables' names show what the batch wrote.
-        for table in DIMENSIONS:
-            self.wh.point_to(self.name(table), self.wh.snapshot_location(self.name(table), batch))
-        self.wh.register_batches(self.name("Fact_Transactions"))
-        self.wh.register_batches(self.name("Dim_Date"))
+
+    def register_partitions(self) -> None:
+        for table in GOLD_TABLES:
+            self.wh.register_batches(self.name(table), f"{self.name(table)}_stored")
+
+    def define_names(self) -> None:
+        """Let each table's name show its last committed state, whatever was written since."""
+        of_job = f"FROM {self.LOG} WHERE Job = '{self.job}'"
+        for table, spec in DIMENSIONS.items():
+            self.wh.define_view(self.name(table), f"""
+                SELECT {", ".join(spec.columns)} FROM {self.name(table)}_stored
+                WHERE v = coalesce((SELECT max_by(Snapshot, Batch) {of_job}), 0)""")
+        for table, schema in (("Dim_Date", DATE_SCHEMA), ("Fact_Transactions", FACT_SCHEMA)):
+            replaced = f"AND NOT array_contains((SELECT flatten(collect_list(Replaced)) {of_job}), Batch)"
+            self.wh.define_view(self.name(table), f"""
+                SELECT {", ".join(schema.names)} FROM {self.name(table)}_stored
+                WHERE Batch <= coalesce((SELECT max(Batch) {of_job}), 0) {replaced if table == "Fact_Transactions" else ""}""")
 
 
 def ensure_star_tables(store: StarStore) -> None:
     """Create the five typed gold tables if they do not exist yet (idempotent).
 
     Each dimension gets an empty snapshot 0 and the date and fact tables an
-    empty batch 0, registered in the catalog, so the star can be queried
-    before its first load.
+    empty batch 0, so the star can be queried before its first load. The
+    tables' names are defined anew, in case an earlier run stopped before that.
     """
     spark = store.spark
     tasks = {}
@@ -239,15 +281,18 @@ def ensure_star_tables(store: StarStore) -> None:
         name = store.name(table)
         if not path_exists(spark, store.wh.snapshot_location(name, 0)):
             empty = empty_dimension(spark, spec, _SILVER_SCHEMAS[table])
-            tasks[table] = lambda empty=empty, name=name: store.wh.publish_snapshot(empty, name, 0)
-    for table, schema in (("Dim_Date", DATE_SCHEMA), ("Fact_Transactions", FACT_SCHEMA)):
+            tasks[table] = lambda empty=empty, name=name: store.wh.publish_snapshot(empty, name, 0, register=False)
+    for table, schema in (("Dim_Date", DATE_SCHEMA), ("Fact_Transactions", FACT_SCHEMA), (store.DAYS, DAYS_SCHEMA)):
         name = store.name(table)
         if not path_exists(spark, store.wh.batch_location(name, 0)):
-            def create(schema=schema, name=name):
-                store.wh.write_batch(empty_frame(spark, schema), name, 0)
-                store.wh.register_batches(name)
-            tasks[table] = create
-    run_concurrently(tasks, max_workers=5)
+            tasks[table] = lambda schema=schema, name=name: store.wh.write_batch(empty_frame(spark, schema), name, 0)
+    if not store.wh.exists(store.LOG):
+        tasks[store.LOG] = lambda: store.wh.append(empty_frame(spark, LOG_SCHEMA), store.LOG)
+    else:
+        store.wh.point_to(store.LOG, store.wh.location(store.LOG))
+    run_concurrently(tasks, max_workers=6)
+    store.register_partitions()
+    store.define_names()
 
 
 # -- one batch ----------------------------------------------------------------------
@@ -267,13 +312,38 @@ def bind_dimension_keys(facts: DataFrame, dims: dict[str, DataFrame], at: str =
     return out
 
 
+def awaited_members(specs=DIMENSIONS) -> Column:
+    """The natural keys of the members that a fact's null keys stand for; null if all keys are known."""
+    unknown = [F.col(spec.surrogate_key).isNull() for spec in specs.values()]
+    members = [F.when(null, F.col(spec.natural_key)).alias(spec.natural_key) for null, spec in zip(unknown, specs.values(), strict=True)]
+    return F.when(reduce(Column.__or__, unknown), F.struct(*members))
+
+
 def build_fact_rows(new_payments: DataFrame, dims: dict[str, DataFrame], key_offset: int) -> DataFrame:
     bound = bind_dimension_keys(new_payments, dims)
-    bound = bound.withColumns({"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day")})
+    bound = bound.withColumns(
+        {"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day"), "Awaits": awaited_members()})
     keyed = assign_dense_keys(bound, ["LoadedOn", "TransactionID"], "TransactionKey", key_offset, global_order=False)
     return keyed.select(*FACT_STORED_COLUMNS)
 
 
+def changes_by_day(export_days: DataFrame, facts: DataFrame, new_dates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """What each of ``export_days`` (``ExportDay``) changed, from the facts and dates of one batch and the dimensions after it.
+
+    A date counts for the day whose facts brought it first.
+    """
+    def counted(rows: DataFrame, day: str, name: str) -> DataFrame:
+        return rows.groupBy(F.col(day).alias("ExportDay")).agg(F.count(F.lit(1)).alias("_n")).select("ExportDay", F.lit(name).alias("_what"), "_n")
+
+    first_use = facts.groupBy("DateKey").agg(F.min("LoadedOn").alias("LoadedOn"))
+    counts = [counted(facts, "LoadedOn", "FactsLoaded"), counted(new_dates.join(first_use, "DateKey"), "LoadedOn", "DatesAdded")]
+    for dim in dims.values():
+        counts += [counted(dim, "StartDate", "VersionsOpened"), counted(dim, "EndDate", "VersionsClosed")]
+    changes = reduce(DataFrame.unionByName, counts).groupBy("ExportDay").agg(
+        *[F.sum(F.when(F.col("_what") == c, F.col("_n"))).alias(c) for c in DAY_COUNTS])
+    return export_days.join(changes, "ExportDay", "left").na.fill(0, DAY_COUNTS)
+
+
 @dataclass
 class BatchResult:
     batch: int
@@ -287,12 +357,14 @@ def load_batch(
     through_day: dt.date,
     on_step: Callable[[int, str], None] | None = None,
     one_row_per_transaction: bool = False,
+    export_days: DataFrame | None = None,
 ) -> BatchResult:
     """Apply one batch on top of the last committed one and commit it.
 
     ``on_step(batch, step)`` is called after each write, e.g. for progress
     reporting. ``one_row_per_transaction`` says the payments already hold one
     row per TransactionID (as silver does), so no first-load selection is needed.
+    ``export_days`` (``ExportDay``, ``Run``) are recorded as completed, with what each changed.
     """
     prev = store.last_commit()
     batch = (prev.batch if prev else 0) + 1
@@ -304,7 +376,7 @@ def load_batch(
     new_rows: dict[str, int] = {}
 
     def load_dimension(table: str):
-        spec = DIMENSIONS[table]
+        spec = store.specs[table]
         old = store.dimension(table, prev)
         offset = max_key_value(old, spec.surrogate_key) if prev else 0
         updated = scd2_apply(old, dim_batches[table], spec, key_offset=offset)
@@ -332,6 +404,9 @@ def load_batch(
     new_dates = dates.join(store.dates(prev).select("DateKey"), "DateKey", "left_anti")
     new_rows["Dim_Date"] = store.wh.write_batch(new_dates, store.name("Dim_Date"), batch)
     step("Dim_Date written")
+    if export_days is not None:
+        added = store.wh.read_batch(store.name("Dim_Date"), batch)
+        store.wh.write_batch(changes_by_day(export_days, written, added, new_dims), store.name(store.DAYS), batch)
 
     store.commit(batch, through_day)
     step("committed")
@@ -359,14 +434,11 @@ def load_silver_batch(
     return load_batch(store, dims, payments, day, one_row_per_transaction=True)
 
 
-def export_day_range(feeds: Feeds) -> tuple[dt.date, dt.date]:
-    """First and last export day over the four feeds (one small aggregate per feed)."""
-    days = None
-    for feed in (feeds.customers, feeds.cards, feeds.merchants, feeds.payments):
-        d = feed.select(export_day().alias("_day"))
-        days = d if days is None else days.unionByName(d)
-    row = days.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
-    return row["lo"], row["hi"]
+def export_days_of(feeds: Feeds, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The distinct export days of the four feeds as ``ExportDay``."""
+    return reduce(DataFrame.unionByName, [
+        with_export_day(feed.select("LoadDate"), first, last).select(F.col("_day").alias("ExportDay")).distinct()
+        for feed in (feeds.customers, feeds.cards, feeds.merchants, feeds.payments)]).distinct()
 
 
 def replay_exports(
@@ -375,27 +447,27 @@ def replay_exports(
     store: StarStore,
     days_per_batch: int | None = None,
     on_step: Callable[[int, str], None] | None = None,
+    through: dt.date | None = None,
 ) -> list[BatchResult]:
-    """Replay every daily export that is not loaded yet into the star schema.
+    """Replay every daily export that is not loaded yet into the star schema, or those up to the day ``through``.
 
     The commit log holds the last export day that is complete; the replay goes
-    on from the day after it, whatever the batches of earlier runs were.
+    on from the day after it, whatever the batches of earlier runs were. Each
+    completed day is recorded with what it changed (:meth:`StarStore.days`).
 
     Within a batch, days are applied in order (dimension changes of a day
     first, then that day's payments); batches are committed one at a time.
     """
     ensure_star_tables(store)
-    first, last = export_day_range(feeds)
     done = store.last_commit()
-    if done and first is not None:
-        first = max(first, done.through_day + dt.timedelta(days=1))
+    after = done.through_day + dt.timedelta(days=1) if done else None
+    first, last = export_days_of(feeds, after, through).agg(F.min("ExportDay"), F.max("ExportDay")).first()
+    run = 1 + (store.days(done).agg(F.max("Run")).first()[0] or 0)
     results = []
     for lo, hi in batch_windows(first, last, days_per_batch):
-        results.append(
-            load_batch(
-                store, daily_dimension_batches(feeds, lo, hi), daily_payment_batches(feeds, lo, hi), hi, on_step
-            )
-        )
+        days = export_days_of(feeds, lo, hi).withColumn("Run", F.lit(run))
+        results.append(load_batch(
+            store, daily_dimension_batches(feeds, lo, hi), daily_payment_batches(feeds, lo, hi), hi, on_step, export_days=days))
     return results
 
 
@@ -507,6 +579,18 @@ def extract_history_replay(
     return loaded_facts_with_versions(store).select(*REPLAY_COLUMNS)
 
 
+def next_exports_load(
+    spark: SparkSession, feed_dir: str, first_run_through: str = "2025-06-30", days_per_batch: int | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Load the exports in two runs, the second going on after the last day of the first; what each day changed."""
+    store = _fresh_store(spark, "next_exports", warehouse)
+    feeds = Feeds(spark, feed_dir)
+    replay_exports(spark, feeds, store, days_per_batch, through=dt.date.fromisoformat(first_run_through))
+    replay_exports(spark, feeds, store, days_per_batch)
+    return store.days(store.last_commit()).select(*DAYS_SCHEMA.names)
+
+
 class Interrupted(RuntimeError):
     """Raised by an ``on_step`` hook to stop a load at a chosen point."""
 

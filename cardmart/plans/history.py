@@ -6,6 +6,8 @@ exports (see :mod:`cardmart.plans.gold`), computed in memory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cardmart.functions import rules as R
 from cardmart.functions.parsing import as_date_col
 from cardmart.operators.asof import attach_versions
 from cardmart.operators.keys import assign_dense_keys, repeated_keys
+from cardmart.operators.merge import differs
 from cardmart.plans import gold as G
 from cardmart.plans.silver import TRANSACTION_SURVIVORS_SQL, Silver
 from cardmart.sources.feeds import Feeds
@@ -165,6 +168,22 @@ def dimension_change_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def null_safe_dimension_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every version of the three dimensions when a tracked value that appears or disappears counts as a change, too.
+
+    ``NullChangeOnly`` marks versions that the plain comparison would not have opened after the one before.
+    """
+    batches, parts = G.daily_dimension_batches(Feeds(spark, feed_dir)), []
+    for table, spec in G.DIMENSIONS.items():
+        in_order = Window.partitionBy(spec.natural_key).orderBy("StartDate")
+        versions = G.replay_dimension(spark, batches[table], table, nulls_count=True).withColumn("_new", F.struct(*spec.tracked))
+        versions = versions.withColumn("_old", F.lag("_new").over(in_order))
+        parts.append(versions.select(
+            F.lit(table).alias("Dimension"), F.col(spec.natural_key).alias("MemberID"), "StartDate", "EndDate", "IsCurrent",
+            (F.col("_old").isNotNull() & ~differs("_old", "_new", spec.tracked)).alias("NullChangeOnly")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def merchant_reclassification_impact(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fraud per version of merchants with two or more versions, by the transaction date."""
     feeds = Feeds(spark, feed_dir)

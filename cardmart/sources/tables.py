@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,7 @@ class Warehouse:
         tables are external: their files stay.
         """
         self.ensure_schema(name.split(".")[0])
+        self._drop_other(name, "VIEW")
         if self.spark.catalog.tableExists(name):
             if self.spark.table(name).dtypes == self.spark.read.parquet(path).dtypes:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
@@ -98,6 +100,17 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
+    def _drop_other(self, name: str, kind: str) -> None:
+        """Free a name that stands for a view, or with ``kind`` TABLE, for a table; a table's files stay."""
+        if self.spark.catalog.tableExists(name) and (self.spark.catalog.getTable(name).tableType == "VIEW") == (kind == "VIEW"):
+            self.spark.sql(f"DROP {kind} {name}")
+
+    def define_view(self, name: str, query: str) -> None:
+        """Let ``name`` stand for a query over other tables."""
+        self.ensure_schema(name.split(".")[0])
+        self._drop_other(name, "TABLE")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     # -- plain tables -----------------------------------------------------
     def overwrite(self, df: DataFrame, name: str, count_expr: Column | None = None) -> int:
         """Replace the table's contents; returns the rows written."""
@@ -166,15 +179,21 @@ class Warehouse:
     def read_batch(self, name: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(self.batch_location(name, batch))
 
-    def read_batches(self, name: str, through_batch: int | None, schema=None) -> DataFrame:
-        """Rows of batches ``<= through_batch``; empty (with ``schema``) before the first commit."""
+    def read_batches(self, name: str, through_batch: int | None, schema=None, without: Sequence[int] = (), keep_batch=False) -> DataFrame:
+        """Rows of batches ``<= through_batch`` but those in ``without``; empty (with ``schema``) before the first commit."""
         if through_batch is None:
             return empty_frame(self.spark, schema)
         df = self.spark.read.option("basePath", self.location(name)).parquet(self.location(name))
-        return df.filter(F.col("Batch") <= int(through_batch)).drop("Batch")
-
-    def register_batches(self, name: str) -> None:
-        """Expose the committed batches of an append-only table in the catalog."""
-        self.point_to(name, self.location(name))
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(name)
+        df = df.filter((F.col("Batch") <= int(through_batch)) & ~F.col("Batch").isin(*without))
+        return df if keep_batch else df.drop("Batch")
+
+    def rewrite_batches(self, df: DataFrame, name: str) -> None:
+        """Write rows as the batches that their column ``Batch`` names, replacing these batches alone."""
+        df.write.partitionBy("Batch").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location(name))
+
+    def register_batches(self, name: str, registered_as: str | None = None) -> None:
+        """Expose all partitions of a table in the catalog, under its own name unless another is given."""
+        registered_as = registered_as or name
+        self.point_to(registered_as, self.location(name))
+        self.spark.sql(f"ALTER TABLE {registered_as} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(registered_as)

@@ -117,6 +117,28 @@ def test_names_follow_commits_and_take_new_shapes(spark, sf001, tmp_path):
     except RuntimeError:
         pass
     assert spark.table("gold.Dim_Card").count() == 0
+    # Committed rows show even if the run stops right after the log row.
+    G.ensure_star_tables(store)
+    assert spark.table("gold.Fact_Transactions").count() == 0
     G.replay_exports(spark, Feeds(spark, sf001), store)
+    assert spark.table("gold.Fact_Transactions").count() == store.facts(store.last_commit()).count() > 0
     assert spark.table("gold.Dim_Card").count() == store.dimension("Dim_Card", store.last_commit()).count() > 0
     assert spark.table("gold.Dim_Date").count() == store.dates(store.last_commit()).count() > 0
+
+
+def test_day_ledger_does_not_depend_on_grouping(spark, sf001, warehouse, tmp_path):
+    days = G.next_exports_load(spark, sf001, warehouse=warehouse).cache()
+    feeds, store = Feeds(spark, sf001), G.StarStore(spark, warehouse)
+    cut = F.to_date(F.lit("2025-06-30"))
+    assert days.count() == G.export_days_of(feeds).count()
+    assert days.filter((F.col("Run") == 1) != (F.col("ExportDay") <= cut)).count() == 0
+    star = store.star()
+    sums = days.agg(*[F.sum(c) for c in G.DAY_COUNTS]).first()
+    versions = [star[t] for t in G.DIMENSIONS]
+    assert tuple(sums) == (
+        star.facts.count(), star["Dim_Date"].count(), sum(v.count() for v in versions), sum(v.filter("EndDate IS NOT NULL").count() for v in versions))
+    assert G.replay_exports(spark, feeds, store) == [] and store.days(store.last_commit()).count() == days.count()
+    other = G.StarStore(spark, str(tmp_path / "other"))
+    G.replay_exports(spark, feeds, other, days_per_batch=800)
+    regrouped = other.days(other.last_commit()).drop("Run")
+    assert regrouped.exceptAll(days.drop("Run")).count() == 0 and regrouped.count() == days.count()
