@@ -19,22 +19,19 @@ from cardmart.functions.parsing import as_date_col
 from cardmart.operators.graph import connected_components
 from cardmart.plans import gold as G
 from cardmart.plans.batches import export_day
+from cardmart.plans.loaded import Source, silver_of
 from cardmart.plans.silver import Silver, build_silver_transactions, silver_transactions_sql
 from cardmart.sources.feeds import Feeds
 from cardmart.sources.tables import fresh_run_root
 
 
-def _silver(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Silver:
-    return Silver(Feeds(spark, feed_dir), as_of)
-
-
 def _year_month(df: DataFrame, date_col: str = "TransactionDate") -> DataFrame:
     return df.withColumns({"Year": F.year(date_col), "Month": F.month(date_col)})
 
 
-def card_utilisation_monthly(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def card_utilisation_monthly(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Monthly card spend against the card's credit limit."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     monthly = _year_month(silver.transactions).groupBy("CardID", "Year", "Month").agg(F.sum("Amount").alias("Spend"))
     cards = silver.cards.select("CardID", "CreditLimit")
     return monthly.join(cards, "CardID").select(
@@ -43,9 +40,9 @@ def card_utilisation_monthly(spark: SparkSession, feed_dir: str, as_of=DEFAULT_A
     )
 
 
-def customer_activity_cohorts(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_activity_cohorts(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customer retention by cohort of first transaction month."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     month_index = F.year("TransactionDate") * 12 + F.month("TransactionDate") - 1
     active = tx.select("CustomerID", month_index.alias("_m")).distinct()
     cohorts = active.groupBy("CustomerID").agg(F.min("_m").alias("_cohort"))
@@ -106,24 +103,24 @@ def fraud_rule_vs_disputes(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
 
 
 def approx_distinct_cards_per_merchant(
-    spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, rsd: float = 0.01
+    spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, rsd: float = 0.01
 ) -> DataFrame:
     """Approximate distinct cards per merchant and month (HyperLogLog++, relative error ``rsd``)."""
-    tx = _year_month(_silver(spark, feed_dir, as_of).transactions)
+    tx = _year_month(silver_of(spark, source, as_of).transactions)
     return tx.groupBy("MerchantID", "Year", "Month").agg(
         F.approx_count_distinct("CardID", rsd).cast("double").alias("ApproxDistinctCards")
     )
 
 
 def amount_quantiles_by_category(
-    spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, accuracy: int = 10000
+    spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, accuracy: int = 10000
 ) -> DataFrame:
     """Approximate median, 90th and 95th percentile amounts per merchant category.
 
     ``percentile_approx`` keeps a mergeable quantile summary per partition
     and returns values of the data within a rank error of 1/``accuracy``.
     """
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     tx = silver.transactions.join(silver.merchants.select("MerchantID", "MerchantCategory"), "MerchantID", "left")
     q = F.percentile_approx(F.col("Amount").cast("double"), [0.5, 0.9, 0.95], accuracy)
     return tx.groupBy("MerchantCategory").agg(q.alias("_q")).select(
@@ -132,10 +129,10 @@ def amount_quantiles_by_category(
 
 
 def sampled_fraud_rate(
-    spark: SparkSession, feed_dir: str, fraction: float = 0.1, as_of=DEFAULT_AS_OF, seed: int = 20260131
+    spark: SparkSession, source: Source, fraction: float = 0.1, as_of=DEFAULT_AS_OF, seed: int = 20260131
 ) -> DataFrame:
     """The yearly fraud rate estimated from a Bernoulli sample of the transactions (sampling is the feature)."""
-    sample = _silver(spark, feed_dir, as_of).transactions.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = silver_of(spark, source, as_of).transactions.sample(withReplacement=False, fraction=fraction, seed=seed)
     per_year = sample.groupBy(F.year("TransactionDate").alias("Year")).agg(
         F.count(F.lit(1)).alias("SampledTransactions"), R.fraud_count("IsFraud").alias("_fraud")
     )
@@ -145,13 +142,13 @@ def sampled_fraud_rate(
     )
 
 
-def heavy_hitter_cards(spark: SparkSession, feed_dir: str, share: float = 0.005, as_of=DEFAULT_AS_OF) -> DataFrame:
+def heavy_hitter_cards(spark: SparkSession, source: Source, share: float = 0.005, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cards carrying at least ``share`` of all transactions, with their transaction count.
 
     Counts are exact (a partial aggregate per card), which satisfies any
     approximate heavy-hitter bound; the threshold needs the total, one scalar.
     """
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     per_card = tx.groupBy("CardID").agg(F.count(F.lit(1)).alias("_n"))
     total = tx.count()
     return per_card.filter(F.col("_n") >= F.lit(share * total)).select(
@@ -159,9 +156,9 @@ def heavy_hitter_cards(spark: SparkSession, feed_dir: str, share: float = 0.005,
     )
 
 
-def orphan_transactions(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def orphan_transactions(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cleansed transactions whose customer, card or merchant is missing from the cleansed reference tables."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     out = silver.transactions.select("TransactionID", "CustomerID", "CardID", "MerchantID")
     for key, table, flag in (
         ("CustomerID", silver.customers, "MissingCustomer"),
@@ -175,9 +172,9 @@ def orphan_transactions(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def card_owner_mismatch(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def card_owner_mismatch(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Transactions made on a card that belongs to a different customer."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     cards = silver.cards.select("CardID", F.col("CustomerID").alias("CardCustomerID"))
     joined = silver.transactions.join(cards, "CardID")
     return joined.filter(F.col("CustomerID") != F.col("CardCustomerID")).select(
@@ -185,9 +182,9 @@ def card_owner_mismatch(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def expired_card_usage(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def expired_card_usage(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Transactions made after the card's expiry date."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     cards = silver.cards.filter(F.col("ExpiryDate").isNotNull()).select("CardID", "ExpiryDate")
     joined = silver.transactions.join(cards, "CardID").filter(F.col("ExpiryDate") < F.col("TransactionDate"))
     return joined.select(
@@ -196,9 +193,9 @@ def expired_card_usage(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF)
     )
 
 
-def card_velocity_flags(spark: SparkSession, feed_dir: str, limit: int = 15, as_of=DEFAULT_AS_OF) -> DataFrame:
+def card_velocity_flags(spark: SparkSession, source: Source, limit: int = 15, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per card and day: transactions in the trailing seven days, their value, and a burst flag."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     daily = tx.groupBy("CardID", "TransactionDate").agg(
         F.count(F.lit(1)).alias("DayCount"), F.sum("Amount").alias("_day_amount")
     )
@@ -212,13 +209,13 @@ def card_velocity_flags(spark: SparkSession, feed_dir: str, limit: int = 15, as_
     ).withColumn("Flagged", F.col("Window7Count") >= limit)
 
 
-def rolling_fraud_rate(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+def rolling_fraud_rate(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Daily fraud counts with the fraud rate over the trailing ``days`` days.
 
     The window runs over the daily totals - one row per calendar day - so its
     single ordered partition is bounded by the calendar, not by the data.
     """
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     daily = tx.groupBy("TransactionDate").agg(
         F.count(F.lit(1)).alias("DayTransactions"), R.fraud_count("IsFraud").alias("DayFraud")
     )
@@ -236,9 +233,9 @@ def rolling_fraud_rate(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
 LAG_BUCKETS = [("negative", None, -1), ("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None)]
 
 
-def late_arrival_profile(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How many days after their transaction date cleansed transactions arrive, and their fraud share."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     lag = F.datediff(export_day(), F.col("TransactionDate"))
     bucket = None
     for name, lo, hi in LAG_BUCKETS:
@@ -301,9 +298,9 @@ def shared_card_links(silver: Silver) -> DataFrame:
     return links.select(F.col("CustomerID").alias("src"), F.col("_owner").alias("dst")).distinct()
 
 
-def linked_customer_groups(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def linked_customer_groups(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers grouped by shared cards, to surface possible fraud rings (groups of two or more)."""
-    components = connected_components(shared_card_links(_silver(spark, feed_dir, as_of)))
+    components = connected_components(shared_card_links(silver_of(spark, source, as_of)))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("GroupSize"))
     return components.join(sizes, "component").filter(F.col("GroupSize") >= 2).select(
         F.col("vertex").alias("CustomerID"), F.col("component").alias("GroupID"), "GroupSize"
@@ -405,7 +402,7 @@ GROUP BY 1
 # -- monitoring reports -------------------------------------------------------------------
 
 def merchant_monthly_fraud_drift(
-    spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, months: int = 12, factor: float = 2.0
+    spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, months: int = 12, factor: float = 2.0
 ) -> DataFrame:
     """Per merchant and month, the fraud rate against the merchant's trailing ``months``-month rate.
 
@@ -413,7 +410,7 @@ def merchant_monthly_fraud_drift(
     is 0 while the month has fraud). The window runs over one merchant's
     monthly totals, so it holds at most one row per calendar month.
     """
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     month = F.year("TransactionDate") * 12 + F.month("TransactionDate") - 1
     monthly = tx.groupBy("MerchantID", month.alias("_m")).agg(
         F.count(F.lit(1)).alias("Transactions"), R.fraud_count("IsFraud").alias("FraudCount")

@@ -16,13 +16,20 @@ from cardmart.functions.parsing import as_date_col
 from cardmart.operators import quality as Q
 from cardmart.plans import gold as G
 from cardmart.plans.history import replayed_loads
+from cardmart.plans.loaded import LoadedWarehouse, Source, dimensions_of, feeds_of, silver_of
 from cardmart.plans.silver import Silver
+from cardmart.plans.star import Star
 from cardmart.sources.feeds import BRONZE_TABLES, FEED_KEYS, Feeds
 from cardmart.sources.tables import Warehouse, ensure_checkpoint_dir, fresh_run_root
 
 REPORT_TABLE = "gold.quality_report"
 
 
+def star_of(spark: SparkSession, source: Source) -> Star | ReplayedStar:
+    """The gold tables to check: those stored, or those that replaying a folder's exports gives."""
+    return source.star if isinstance(source, LoadedWarehouse) else ReplayedStar(spark, Feeds(spark, source))
+
+
 class ReplayedStar:
     """The gold tables a day-by-day replay of the exports leaves behind, computed without storing them."""
 
@@ -39,7 +46,7 @@ class ReplayedStar:
     def dates(self) -> DataFrame:
         return self.facts.select("DateKey").distinct()
 
-    def table(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame:
         if name == "Dim_Date":
             return self.dates
         if name == "Fact_Transactions":
@@ -116,22 +123,16 @@ def validity_date_checks(customers: DataFrame) -> DataFrame:
 
 def audit_report(
     spark: SparkSession,
-    feeds: Feeds,
+    source: Source,
     as_of=DEFAULT_AS_OF,
-    dims: dict[str, DataFrame] | None = None,
-    facts: DataFrame | None = None,
-    silver=None,
 ) -> DataFrame:
     """All 27 checks in category order.
 
-    ``dims`` and ``facts`` are the gold tables to audit; by default, those a
-    replay of every daily export produces. ``silver`` defaults to the silver
-    tables built from ``feeds``.
+    A loaded warehouse is audited as it is stored. For a folder of feeds,
+    silver is built at ``as_of`` and gold by replaying every export.
     """
-    silver = silver or Silver(feeds, as_of)
-    if dims is None or facts is None:
-        star = ReplayedStar(spark, feeds)
-        dims, facts = star.dims, star.facts
+    feeds, silver, star = feeds_of(spark, source), silver_of(spark, source, as_of), star_of(spark, source)
+    dims, facts = {table: star[table] for table in G.DIMENSIONS}, star.facts
     day = as_date_col(as_of)
     # All checks of one table run as one aggregation over it.
     per_table = [(feeds.table(feed), BRONZE_TABLES[feed], [Q.not_null(key)]) for feed, key in FEED_KEYS.items()]
@@ -180,51 +181,47 @@ def _checks_only(report: DataFrame) -> DataFrame:
 
 # -- job entry points ----------------------------------------------------------------------
 
-def quality_audit(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
+def quality_audit(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Run the full audit and store it as ``gold.quality_report``; a FAIL is reported, not raised.
 
     Without a ``warehouse`` the report goes to a new run folder under the
     session's warehouse, so each audit keeps its own stored report.
     """
     wh = Warehouse(spark, warehouse or fresh_run_root(spark, "audit"))
-    report = audit_report(spark, Feeds(spark, feed_dir), as_of)
+    report = audit_report(spark, source, as_of)
     wh.overwrite(report, REPORT_TABLE)
     return wh.read(REPORT_TABLE)
 
 
-def check_not_null_keys(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def check_not_null_keys(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Null primary keys in the bronze and silver tables."""
-    feeds = Feeds(spark, feed_dir)
-    return _checks_only(null_key_checks(feeds, Silver(feeds, as_of)))
+    return _checks_only(null_key_checks(feeds_of(spark, source), silver_of(spark, source, as_of)))
 
 
-def check_unique_keys(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def check_unique_keys(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Duplicate keys in the silver entity tables and the fact table."""
-    feeds = Feeds(spark, feed_dir)
-    facts = replayed_loads(feeds)
-    return _checks_only(unique_key_checks(Silver(feeds, as_of), facts))
+    facts = source.star.facts if isinstance(source, LoadedWarehouse) else replayed_loads(Feeds(spark, source))
+    return _checks_only(unique_key_checks(silver_of(spark, source, as_of), facts))
 
 
-def check_value_rules(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def check_value_rules(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Silver rows breaking the value rules for age, limits, amounts, scores, dates and email."""
-    return _checks_only(value_rule_checks(Silver(Feeds(spark, feed_dir), as_of), as_of))
+    return _checks_only(value_rule_checks(silver_of(spark, source, as_of), as_of))
 
 
-def check_fact_references(spark: SparkSession, feed_dir: str) -> DataFrame:
+def check_fact_references(spark: SparkSession, source: Source) -> DataFrame:
     """Facts that reference no customer, card, merchant or date dimension row."""
-    return _checks_only(fact_reference_checks(ReplayedStar(spark, Feeds(spark, feed_dir)).facts))
+    return _checks_only(fact_reference_checks(star_of(spark, source).facts))
 
 
-def check_single_current(spark: SparkSession, feed_dir: str) -> DataFrame:
+def check_single_current(spark: SparkSession, source: Source) -> DataFrame:
     """Dimension members with more than one current version."""
-    return _checks_only(single_current_checks(G.replay_dimensions(spark, Feeds(spark, feed_dir))))
+    return _checks_only(single_current_checks(dimensions_of(spark, source, *G.DIMENSIONS)))
 
 
-def check_validity_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+def check_validity_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Customer versions whose end date contradicts their current flag."""
-    feeds = Feeds(spark, feed_dir)
-    customers = G.replay_dimension(spark, G.daily_dimension_batches(feeds)["Dim_Customer"], "Dim_Customer")
-    return _checks_only(validity_date_checks(customers))
+    return _checks_only(validity_date_checks(dimensions_of(spark, source, "Dim_Customer")["Dim_Customer"]))
 
 
 def scorecard(report: DataFrame) -> DataFrame:
@@ -235,9 +232,9 @@ def scorecard(report: DataFrame) -> DataFrame:
     return per_cat.withColumn("PassRatePct", R.rate_pct(F.col("ChecksPassed"), F.col("ChecksRun")))
 
 
-def governance_scorecard(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def governance_scorecard(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The audit summarised as checks run, passed and pass rate per check category."""
-    return scorecard(audit_report(spark, Feeds(spark, feed_dir), as_of))
+    return scorecard(audit_report(spark, source, as_of))
 
 
 def layer_counts(feeds: Feeds, silver: Silver, gold_tables: dict[str, DataFrame]) -> DataFrame:
@@ -263,12 +260,11 @@ def layer_counts(feeds: Feeds, silver: Silver, gold_tables: dict[str, DataFrame]
     return _union(parts)
 
 
-def layer_row_counts(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def layer_row_counts(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rows in every bronze, silver and gold table (gold as left by replaying every daily export)."""
-    feeds = Feeds(spark, feed_dir)
-    star = ReplayedStar(spark, feeds)
-    gold = {t: star.table(t) for t in ("Dim_Customer", "Dim_Card", "Dim_Merchant", "Dim_Date", "Fact_Transactions")}
-    return layer_counts(feeds, Silver(feeds, as_of), gold)
+    star = star_of(spark, source)
+    gold = {t: star[t] for t in ("Dim_Customer", "Dim_Card", "Dim_Merchant", "Dim_Date", "Fact_Transactions")}
+    return layer_counts(feeds_of(spark, source), silver_of(spark, source, as_of), gold)
 
 
 # -- reference SQL ---------------------------------------------------------------------

@@ -214,6 +214,7 @@ def batch_end_to_end(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, wa
     """
     from cardmart.plans import audit as A
     from cardmart.plans import gold as G
+    from cardmart.plans.loaded import LoadedWarehouse
 
     wh = Warehouse(spark, warehouse or fresh_run_root(spark, "batch"))
     wh.ensure_layers("bronze", "silver", "gold")
@@ -227,8 +228,7 @@ def batch_end_to_end(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, wa
     gold = {t: store.dimension(t, commit) for t in G.DIMENSIONS}
     gold["Dim_Date"] = store.dates(commit)
     gold["Fact_Transactions"] = store.facts(commit)
-    dims = {t: gold[t] for t in G.DIMENSIONS}
-    report = A.audit_report(spark, feeds, as_of, dims=dims, facts=gold["Fact_Transactions"], silver=stored)
+    report = A.audit_report(spark, LoadedWarehouse(spark, wh.root), as_of)
     wh.overwrite(report, A.REPORT_TABLE)
     counts = [("bronze", name.split(".")[1], int(n)) for name, n in bronze]
     counts += [("silver", name.split(".")[1], int(n)) for name, n in silver_rows]

@@ -18,6 +18,7 @@ from cardmart.operators.asof import attach_versions
 from cardmart.operators.keys import assign_dense_keys, repeated_keys
 from cardmart.operators.merge import differs
 from cardmart.plans import gold as G
+from cardmart.plans.loaded import Source, dimensions_of
 from cardmart.plans.silver import TRANSACTION_SURVIVORS_SQL, Silver
 from cardmart.sources.feeds import Feeds
 
@@ -48,34 +49,34 @@ def valid_on(dim: DataFrame, at) -> DataFrame:
     return dim.filter((F.col("StartDate") <= day) & (F.col("EndDate").isNull() | (day < F.col("EndDate"))))
 
 
-def _customers(spark, feed_dir):
-    return dimension_history(spark, Feeds(spark, feed_dir), "Dim_Customer")
+def _customers(spark: SparkSession, source: Source) -> DataFrame:
+    return dimensions_of(spark, source, "Dim_Customer")["Dim_Customer"]
 
 
 # -- queries ---------------------------------------------------------------------------
 
-def current_dimension_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+def current_dimension_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The current version of every customer of the Type 2 customer dimension."""
-    return current_rows(_customers(spark, feed_dir)).select(
+    return current_rows(_customers(spark, source)).select(
         "CustomerID", "FullName", "Gender", "City", "Country", "Email", "Age", "StartDate"
     )
 
 
-def members_with_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+def members_with_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of the customers that have more than one version."""
-    return members_with_history_of(_customers(spark, feed_dir), "CustomerID").select(*G.CUSTOMER_SPEC.columns)
+    return members_with_history_of(_customers(spark, source), "CustomerID").select(*G.CUSTOMER_SPEC.columns)
 
 
-def dimension_as_of_snapshot(spark: SparkSession, feed_dir: str, at="2024-06-30") -> DataFrame:
+def dimension_as_of_snapshot(spark: SparkSession, source: Source, at="2024-06-30") -> DataFrame:
     """Each customer as the Type 2 dimension recorded them on a past date ``at``."""
-    return valid_on(_customers(spark, feed_dir), at).select(
+    return valid_on(_customers(spark, source), at).select(
         "CustomerID", "FullName", "Gender", "City", "Age", "StartDate", "EndDate"
     )
 
 
-def scd_history_sample(spark: SparkSession, feed_dir: str, n: int = 10) -> DataFrame:
+def scd_history_sample(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The first ``n`` history rows of customers whose records changed, labelled Active or Expired."""
-    rows = members_with_history_of(_customers(spark, feed_dir), "CustomerID")
+    rows = members_with_history_of(_customers(spark, source), "CustomerID")
     # A sample report: the limit is the feature; planned as a top-n per task.
     top = rows.orderBy("CustomerID", "StartDate").limit(n)
     return top.select(
@@ -133,27 +134,25 @@ def change_trail(dim: DataFrame, key: str, tracked) -> DataFrame:
     return exploded.filter("c._changed").select(key, "StartDate", "c.ColumnName", "c.OldValue", "c.NewValue")
 
 
-def scd_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
+def scd_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """For each new customer version, the tracked columns that changed with their old and new values."""
-    return change_trail(_customers(spark, feed_dir), "CustomerID", TRACKED_CUSTOMER)
+    return change_trail(_customers(spark, source), "CustomerID", TRACKED_CUSTOMER)
 
 
-def dimension_audit_trail(spark: SparkSession, feed_dir: str) -> DataFrame:
+def dimension_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """The change trail of all three Type 2 dimensions: which tracked column changed, old and new value."""
-    feeds = Feeds(spark, feed_dir)
-    out = None
+    dims, out = dimensions_of(spark, source, *G.DIMENSIONS), None
     for table, spec in G.DIMENSIONS.items():
-        trail = change_trail(dimension_history(spark, feeds, table), spec.natural_key, spec.tracked)
+        trail = change_trail(dims[table], spec.natural_key, spec.tracked)
         part = trail.select(F.lit(table).alias("Dimension"), F.col(spec.natural_key).alias("NaturalKey"),
                             "StartDate", "ColumnName", "OldValue", "NewValue")
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def dimension_change_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+def dimension_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """Versions opened and closed per dimension and day."""
-    dims = G.replay_dimensions(spark, Feeds(spark, feed_dir))
-    events = None
+    dims, events = dimensions_of(spark, source, *G.DIMENSIONS), None
     for table in ("Dim_Customer", "Dim_Card", "Dim_Merchant"):
         dim = dims[table]
         opened = dim.select(F.lit(table).alias("Dimension"), F.col("StartDate").alias("ChangeDate"),

@@ -7,6 +7,8 @@ IDs against one-row-per-key silver tables; join strategy is left to adaptive
 execution, which broadcasts a side only after measuring it at run time and
 splits skewed partitions of a sort-merge join otherwise.
 
+``source`` is the folder of the feeds, or a loaded warehouse whose stored tables are read.
+
 "Standard measures" are: Transactions (rows), TotalAmount (sum of Amount),
 FraudCount (IsFraud true; a null flag is not fraud) and FraudRatePct.
 """
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cardmart import DEFAULT_AS_OF
 from cardmart.functions import rules as R
+from cardmart.plans.loaded import Source, silver_of
 from cardmart.plans.silver import Silver
-from cardmart.sources.feeds import Feeds
 
 
 def standard_measures() -> list[Column]:
@@ -53,10 +55,6 @@ def star(silver: Silver) -> DataFrame:
     return tx.join(customers, "CustomerID", "left").join(cards, "CardID", "left").join(merchants, "MerchantID", "left")
 
 
-def _silver(spark: SparkSession, feed_dir: str, as_of) -> Silver:
-    return Silver(Feeds(spark, feed_dir), as_of)
-
-
 # -- summaries over the transactions -----------------------------------------------
 
 def summarize_fraud(transactions: DataFrame) -> DataFrame:
@@ -82,19 +80,19 @@ def summarize_fraud(transactions: DataFrame) -> DataFrame:
     )
 
 
-def fraud_summary(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fraud_summary(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How many loaded transactions are flagged as fraud, their share and their value.
 
     The fact table holds exactly one row per cleansed transaction with the same
     Amount, FraudScore and IsFraud, so the summary is computed from the
     cleansed transactions without resolving dimension keys first.
     """
-    return summarize_fraud(_silver(spark, feed_dir, as_of).transactions)
+    return summarize_fraud(silver_of(spark, source, as_of).transactions)
 
 
-def executive_kpis(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def executive_kpis(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Headline KPIs: volume, value, fraud rate, average amount and active customers."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     agg = tx.agg(
         *standard_measures(),
         R.mean_half_up("Amount", 2).alias("_avg"),
@@ -110,34 +108,34 @@ def executive_kpis(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> D
     )
 
 
-def revenue_trend(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def revenue_trend(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Transaction value and fraud by year, quarter and month."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     d = F.col("TransactionDate")
     return measures_by(
         tx, F.year(d).alias("Year"), F.quarter(d).alias("Quarter"), F.month(d).alias("Month")
     )
 
 
-def spend_breakdown(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def spend_breakdown(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Value and fraud by spend category, with each category's share of all rows."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     by_cat = measures_by(tx, "SpendCategory")
     total = F.sum("Transactions").over(Window.partitionBy())
     # The window runs over at most three category rows.
     return by_cat.withColumn("SharePct", R.rate_pct(F.col("Transactions"), total))
 
 
-def weekend_trends(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def weekend_trends(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Value and fraud on weekends against weekdays, by day of week."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     d = F.col("TransactionDate")
     return measures_by(tx, R.is_weekend(d).alias("IsWeekend"), R.day_name(d).alias("WeekDay"))
 
 
-def risk_gauge(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def risk_gauge(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean fraud score and the share of scored transactions above the fraud threshold."""
-    tx = _silver(spark, feed_dir, as_of).transactions
+    tx = silver_of(spark, source, as_of).transactions
     agg = tx.agg(
         F.count("FraudScore").alias("ScoredTransactions"),
         R.mean_half_up("FraudScore", 4).alias("_avg"),
@@ -152,19 +150,19 @@ def risk_gauge(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataF
 
 # -- star-schema marts ------------------------------------------------------------
 
-def customer_segments(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Transaction value and fraud by customer age group and card tier (null groups kept)."""
-    return measures_by(star(_silver(spark, feed_dir, as_of)), "AgeGroup", "CardTier")
+    return measures_by(star(silver_of(spark, source, as_of)), "AgeGroup", "CardTier")
 
 
-def fraud_patterns(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fraud_patterns(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fraud by merchant risk level and payment channel (null groups kept)."""
-    return measures_by(star(_silver(spark, feed_dir, as_of)), "RiskLevel", "Channel")
+    return measures_by(star(silver_of(spark, source, as_of)), "RiskLevel", "Channel")
 
 
-def merchant_performance(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def merchant_performance(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Value and fraud per merchant with its name and category."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     per_merchant = silver.transactions.groupBy("MerchantID").agg(
         *standard_measures(), R.mean_half_up("Amount", 2).alias("_avg")
     )
@@ -181,9 +179,9 @@ def merchant_performance(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF
     )
 
 
-def top_customers(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest total spend, ties by CustomerID."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     per_customer = silver.transactions.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("Transactions"), F.sum("Amount").alias("TotalAmount")
     )
@@ -198,9 +196,9 @@ def top_customers(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, n: in
     )
 
 
-def high_risk_transactions(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, n: int = 100) -> DataFrame:
+def high_risk_transactions(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF, n: int = 100) -> DataFrame:
     """The ``n`` flagged transactions with the highest fraud scores, for investigation."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     flagged = silver.transactions.filter(F.col("IsFraud"))
     order = [F.col("FraudScore").desc_nulls_last(), F.col("Amount").desc_nulls_last(), F.col("TransactionID").asc()]
     top = flagged.orderBy(*order).limit(n)
@@ -212,9 +210,9 @@ def high_risk_transactions(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_
     )
 
 
-def merchant_rank_in_category(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def merchant_rank_in_category(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dense rank of merchants by transaction value within their category."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     totals = silver.transactions.groupBy("MerchantID").agg(F.sum("Amount").alias("TotalAmount"))
     with_cat = totals.join(silver.merchants.select("MerchantID", "MerchantCategory"), "MerchantID", "left")
     # One row per merchant here, so the category window holds merchants, not transactions.
@@ -224,9 +222,9 @@ def merchant_rank_in_category(spark: SparkSession, feed_dir: str, as_of=DEFAULT_
     )
 
 
-def fraud_rollup_cube(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fraud_rollup_cube(spark: SparkSession, source: Source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Fraud measures for all subsets of (year, channel, merchant segment), with subtotals."""
-    silver = _silver(spark, feed_dir, as_of)
+    silver = silver_of(spark, source, as_of)
     tx = silver.transactions.join(silver.merchants.select("MerchantID", "MerchantSegment"), "MerchantID", "left")
     tx = tx.withColumn("Year", F.year("TransactionDate"))
     cube = tx.cube("Year", "Channel", "MerchantSegment").agg(
