@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.storage import read_table, small
+from cardmart.llm.storage import read_table, small, stored
 
 #: Slots that the n-grams of each length are hashed into.
 SLOTS = (1 << 10, 1 << 12, 1 << 13)
@@ -68,18 +68,19 @@ def likeness(slots: np.ndarray, shares: np.ndarray) -> float:
     return float(held.mean()) if len(held) else 0.0
 
 
-def usual_likeness(texts: list[np.ndarray], landmarks: int, slack: float = 0.75) -> tuple[np.ndarray, float]:
+def usual_likeness(texts: list[np.ndarray], landmarks: int, slack: float = 0.75, least: int = 16) -> tuple[np.ndarray, float | None]:
     """A language's shares by slot, and the likeness below which a text is not in it.
 
-    The first ``landmarks`` of the language's labelled ``texts`` give the shares
-    and are compared without themselves. The limit lies at ``slack`` times what
-    19 in 20 labelled texts reach, so some wrong labels don't move it.
+    The first ``landmarks`` of the language's labelled ``texts``, but ``least``
+    at least, give the shares and are compared without themselves. The limit
+    lies at ``slack`` times what 19 in 20 labelled texts reach, so some wrong
+    labels don't move it. A single text gives none.
     """
-    marks = texts[:landmarks]
+    marks = texts[: max(landmarks, least)]
     shares = (presence(marks)[:, STARTS[2] :] > 0).mean(axis=0)
     found = np.array([likeness(t, shares) for t in texts])
     if len(marks) == 1:
-        return shares, 0.0
+        return shares, None
     found[: len(marks)] = (found[: len(marks)] * len(marks) - 1) / (len(marks) - 1)
     return shares, slack * float(np.quantile(found, 0.05))
 
@@ -141,21 +142,25 @@ def fit(texts: list[np.ndarray], languages: list[str], landmarks: int = 128, rid
     centred = features - centre
     solved = np.linalg.solve(centred.T @ centred + ridge * len(texts) * np.eye(centred.shape[1]), centred.T @ (wanted - bias))
     usual = [usual_likeness([texts[i] for i in np.flatnonzero(labels == name)], share) for name in known]
+    # A language with a single text takes the most lenient limit of the others.
+    lenient = min((least for _, least in usual if least is not None), default=0.0)
     return Model(
         known, [texts[i] for i in chosen], to_features @ solved, bias - centre @ solved,
-        np.array([shares for shares, _ in usual]), np.array([least for _, least in usual]))
+        np.array([shares for shares, _ in usual]), np.array([lenient if least is None else least for _, least in usual]))
 
 
-def train(docs: DataFrame, per_language: int = 300) -> Model:
+def train(docs: DataFrame, per_language: int = 300, in_all: int = 4000) -> Model:
     """A model from ``docs`` (``doc_id``, ``text``, ``lang``), of which ``per_language`` rows of each language are drawn by a hash of their id.
 
-    Rows without language or letters teach nothing. Only the n-grams of the
+    With many languages each has fewer rows, so that they are ``in_all`` at most
+    (or one for each language). Rows without language or letters teach nothing. Only the n-grams of the
     drawn texts reach the driver, at most some 25 KB for each. The hash first
     thins a language out to some four times the rows wanted, so the exact draw
     is as small a task for a frequent language as for a rare one.
     """
     labelled = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
-    known = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    known = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")), "languages")
+    per_language = max(1, min(per_language, in_all // max(1, known.count())))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     some = labelled.join(small(known), "lang").filter(place * F.col("_rows") <= 4 * per_language + 100)
     drawn = Window.partitionBy("lang").orderBy(place, "doc_id", "text")
@@ -191,8 +196,11 @@ def keep_known(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` written in one of the languages that their own labels teach.
 
     The prediction's score can't tell, as some language always scores best.
+    Without any label nothing is known of the languages, and all rows stay.
     """
     model = train(docs.filter(~held_out()))
+    if not model.languages:
+        return docs
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:

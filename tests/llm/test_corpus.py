@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -169,6 +170,28 @@ def test_texts_in_no_known_language_are_dropped(spark, docs):
     assert not {i for i in kept if i >= 2000} and len(kept) >= 0.99 * clean.select("doc_id").distinct().count()
 
 
+@pytest.mark.parametrize("languages", [5, 200])
+def test_gibberish_is_no_language_however_many_there_are(languages):
+    rng, texts, names = random.Random(7), [], []
+    syllables = [[" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)).replace(" ", "") for _ in range(12)] for _ in range(languages)]
+
+    def text(known):
+        return " ".join("".join(rng.choices(known, k=rng.randint(1, 3))) for _ in range(80))
+
+    for name, known in enumerate(syllables):
+        texts += [text(known) for _ in range(20)]
+        names += [f"l{name}"] * 20
+    model = language.fit([language.grams(t) for t in texts], names)
+    gibberish = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(80)) for _ in range(50)]
+    assert not model.knows(gibberish).any()
+    assert model.knows([text(known) for known in syllables]).mean() > 0.9
+
+
+def test_unlabelled_documents_all_stay(spark):
+    made = spark.createDataFrame([(1, "some words", None, None, 0), (2, None, None, None, 0)], DOCS)
+    assert language.keep_known(made).count() == 2
+
+
 def test_quality_measures_and_verdicts(docs, empty, rows, spark):
     def repeated(words):
         windows = Counter(zip(words, words[1:], words[2:]))
@@ -235,6 +258,21 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert sharding.with_slots(sharding.kd_shards(sharding.measured(empty), 5)).count() == 0
 
 
+def test_copies_share_a_shard(spark):
+    rng = random.Random(11)
+    texts = [sentence(rng, "xa", 60) for _ in range(2000)]
+    # Copies from several sources, and one text that fills a third of the table.
+    made = [(i, texts[i % 1700], "xa" if i % 2 else "xb", f"s{i % 7}", 0) for i in range(2000)]
+    made += [(3000 + i, "the same words again and again " * 10, "xa", f"s{i % 7}", 0) for i in range(1000)]
+    measured = sharding.measured(spark.createDataFrame(made, DOCS)).cache()
+    shards, sizes = defaultdict(set), Counter()
+    for r in sharding.kd_shards(sharding.with_equal_texts_alike(measured, 6), 6).collect():
+        shards[r.text_hash].add(r.shard)
+        sizes[r.shard] += r.size
+    assert sum(len(s) > 1 for s in shards.values()) == 1
+    assert len(sizes) == 6 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 12)).astype("float32")
@@ -292,6 +330,35 @@ def test_labels_never_drop_an_article(html, text):
     assert "\n".join(main_text.open_blocks(html)) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div id="comments"><article><p>reader says hi</p></article></div>', ""),
+    ('<article><p>story</p><div class="comment-list">hi</div><div class="site-footer">end</div></article>', "story"),
+    ('<article><p>story</p></article><section class="comments"><article>hi</article></section><div class="related"><article>more</article></div>', "story"),
+    ('<article><p>story</p></article><div class="sidebar"><article>teaser</article></div>', "story"),
+    ('<article><p title="a > b">story</p><p class="x>open quote</p></article>', "story\nopen quote"),
+])
+def test_readers_and_other_articles_are_no_main_text(html, text):
+    assert "\n".join(main_text.open_blocks(html)) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div><p>", '<div class="ad">', '<a title="x>'])
+def test_long_broken_pages_are_read_in_one_pass(part):
+    def seconds(length):
+        start = time.process_time()
+        main_text.open_blocks(part * (length // len(part)))
+        return time.process_time() - start
+
+    assert seconds(800_000) < 16 * max(seconds(100_000), 0.02)
+
+
+def test_repeated_passages_equal_counting_all(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abc", k=rng.randint(1, 60))) for _ in range(12)]
+    found = Counter(p for t in texts for p in {tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)})
+    wanted = {int(main_text.passages(list(p), 5)[0]) for p, uses in found.items() if uses >= 4}
+    assert wanted and set(main_text.repeated_passages(texts, 5, 4).tolist()) == wanted
+
+
 def test_passages_shared_within_a_host(spark):
     rng = random.Random(9)
     notice, quote = sentence(rng, "xa", 20), sentence(rng, "xa", 15)
