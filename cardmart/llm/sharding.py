@@ -7,11 +7,13 @@ when its shards don't halve evenly), so that every leaf gets its share of the
 bytes. Documents of one shard are therefore alike in source, language and
 length.
 
+Equal texts share a shard. They may come from several sources, so all take the
+metadata of the one with the least id. Only a text whose copies fill more than
+a hundredth of a shard is spread by a hash of the ids, as it would unbalance the shards.
+
 Medians are found by summing bytes per value over the executors; a tree node
 costs a few rows on the driver, whatever the number of documents. Documents
-tied at the median are split by a hash of their text, so that equal texts stay
-together, and those of one text by a hash of their id, so that a large group
-of copies can't unbalance the shards.
+tied at the median are split by hashes of their text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.storage import read_table, stored
+from cardmart.llm.storage import read_table, small, stored
 
 #: Values a tie is split into.
 PARTS = 1 << 12
@@ -38,14 +40,33 @@ def measured(docs: DataFrame) -> DataFrame:
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
         spread(F.col("source")).alias("source"),
         spread(F.col("lang")).alias("lang"),
         (F.round(F.log2(F.octet_length(text) + 8.0) * 4) / 128).alias("length"),
         F.pmod(F.xxhash64(text), F.lit(PARTS)).cast("double").alias("text_part"),
-        F.pmod(F.xxhash64("doc_id", text), F.lit(PARTS)).cast("double").alias("row_part"),
+        F.pmod(F.xxhash64(F.lit(1), text), F.lit(PARTS)).cast("double").alias("row_part"),
     )
 
 
+def with_equal_texts_alike(rows: DataFrame, shards: int, most: float = 0.01) -> DataFrame:
+    """``rows`` of :func:`measured` in which copies of a text can't be told apart, so that the tree keeps them together.
+
+    Copies that fill more than ``most`` of a shard keep a hash of their own and may part.
+    """
+    text = ["text_hash", "text_crc32"]
+    per_text = rows.groupBy(*text).agg(
+        F.count(F.lit(1)).alias("_copies"), F.sum("size").alias("_bytes"), F.min(F.struct("doc_id", "source", "lang")).alias("_first"))
+    copied = stored(per_text.filter(F.col("_copies") > 1), "copied-texts")
+    limit = most * (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    own_part = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(PARTS)).cast("double")
+    return rows.join(small(copied), text, "left").withColumns({
+        "source": F.when(F.col("_copies").isNull(), F.col("source")).otherwise(F.col("_first.source")),
+        "lang": F.when(F.col("_copies").isNull(), F.col("lang")).otherwise(F.col("_first.lang")),
+        "row_part": F.when(F.col("_bytes") > limit, own_part).otherwise(F.col("row_part")),
+    }).select(*rows.columns)
+
+
 def _survey(rows: DataFrame, dimensions: list[str]) -> dict[int, tuple[int, str]]:
     """For each node its bytes and its dimension of largest weighted variance."""
     mean = {d: F.sum(F.col(d) * F.col("size")) / F.sum("size") for d in dimensions}
@@ -109,7 +130,7 @@ def with_slots(rows: DataFrame, shard: str = "shard", block: int = 100_000) -> D
     """
     largest = rows.groupBy(shard).count().agg(F.max("count")).first()[0] or 0
     parts = 1 + largest // block
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", "text_crc32", "row_part"), F.lit(parts)))
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
     before = Window.partitionBy(shard).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(shard, "_part").count().select(
         shard, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
@@ -120,7 +141,8 @@ def with_slots(rows: DataFrame, shard: str = "shard", block: int = 100_000) -> D
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     """Every document's shard and its place there; null text has no bytes."""
-    rows = stored(measured(read_table(spark, folder, "documents")), "shard-metadata")
+    rows = stored(measured(read_table(spark, folder, "documents")), "text-metadata")
+    rows = stored(with_equal_texts_alike(rows, shards), "shard-metadata")
     return with_slots(kd_shards(rows, shards)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
