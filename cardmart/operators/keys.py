@@ -79,11 +79,6 @@ def assign_dense_keys(
     return keyed.drop("_row_id", "_part", "_pos", "_start")
 
 
-def new_rows(src: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``src`` whose key is not yet in ``target`` (an anti join)."""
-    return src.join(target.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring more than once, with their row count (null keys ignored)."""
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("Rows")).filter("Rows > 1")

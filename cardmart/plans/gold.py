@@ -7,9 +7,11 @@ versions current at that moment, then the new calendar dates. Each batch is
 committed as a whole:
 
 1. the three dimensions are written as new snapshots (``v=<batch>``),
-2. the new fact rows and new dates are written as partition ``Batch=<batch>``
+2. the cleansed payments are staged, and days that fail their check (an option)
+   are held back,
+3. the new fact rows and new dates are written as partition ``Batch=<batch>``
    of their append-only tables,
-3. one row is appended to ``gold.load_log``.
+4. one row is appended to ``gold.load_log``.
 
 Readers only see snapshots and partitions of committed batches, so a run
 stopped anywhere - even between the writes of one batch - leaves no partial
@@ -122,6 +124,8 @@ LOG_SCHEMA = T.StructType(
      T.StructField("Snapshot", T.IntegerType()), T.StructField("Replaced", T.ArrayType(T.IntegerType()))]
 )
 DAY_COUNTS = ["FactsLoaded", "DatesAdded", "VersionsOpened", "VersionsClosed"]
+#: An ID and a key per row: a batch of up to this many is sent to the facts instead of shuffling them, some 40 MB.
+BROADCAST_IDS = 1_000_000
 DAYS_SCHEMA = T.StructType(
     [T.StructField("ExportDay", T.DateType()), T.StructField("Run", T.IntegerType()),
      *[T.StructField(c, T.LongType()) for c in DAY_COUNTS]]
@@ -202,6 +206,7 @@ class StarStore:
 
     LOG = "gold.load_log"
     DAYS = "load_days"
+    STAGED, CHECKED_DAYS, HELD_BACK = "Staged_Transactions", "Checked_Days", "Held_Back_Transactions"
 
     def __init__(self, spark: SparkSession, warehouse: str | None = None, job: str = "star", nulls_count: bool = False):
         self.spark = spark
@@ -327,6 +332,29 @@ def build_fact_rows(new_payments: DataFrame, dims: dict[str, DataFrame], key_off
     return keyed.select(*FACT_STORED_COLUMNS)
 
 
+def not_loaded(arrivals: DataFrame, loaded: DataFrame, n_arrivals: int) -> DataFrame:
+    """``arrivals`` whose TransactionID is not among the ``loaded`` facts.
+
+    A daily batch is small beside the facts, so its IDs go to them and only
+    those found there come back; the facts are scanned but not shuffled.
+    """
+    ids = arrivals.select("TransactionID")
+    found = loaded.select("TransactionID").join(F.broadcast(ids) if n_arrivals <= BROADCAST_IDS else ids, "TransactionID", "left_semi").distinct()
+    return arrivals.join(found, "TransactionID", "left_anti")
+
+
+def passing_days(store: StarStore, staged: DataFrame, violates: Column, batch: int) -> DataFrame:
+    """The ``staged`` payments of days without a violation; the others are stored apart, with each day's counts."""
+    violation = F.coalesce(violates, F.lit(False))
+    days = staged.groupBy(F.col("_day").alias("ExportDay")).agg(
+        F.count(F.lit(1)).alias("StagedRows"), F.count_if(violation).alias("Violations"))
+    store.wh.write_batch(days, store.name(store.CHECKED_DAYS), batch)
+    failed = store.wh.read_batch(store.name(store.CHECKED_DAYS), batch).filter("Violations > 0").select(F.col("ExportDay").alias("_day"))
+    # One row per export day, so bounded by the calendar.
+    store.wh.write_batch(staged.join(F.broadcast(failed), "_day", "left_semi"), store.name(store.HELD_BACK), batch)
+    return staged.join(F.broadcast(failed), "_day", "left_anti")
+
+
 def changes_by_day(export_days: DataFrame, facts: DataFrame, new_dates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """What each of ``export_days`` (``ExportDay``) changed, from the facts and dates of one batch and the dimensions after it.
 
@@ -358,6 +386,7 @@ def load_batch(
     on_step: Callable[[int, str], None] | None = None,
     one_row_per_transaction: bool = False,
     export_days: DataFrame | None = None,
+    violates: Column | None = None,
 ) -> BatchResult:
     """Apply one batch on top of the last committed one and commit it.
 
@@ -365,6 +394,7 @@ def load_batch(
     reporting. ``one_row_per_transaction`` says the payments already hold one
     row per TransactionID (as silver does), so no first-load selection is needed.
     ``export_days`` (``ExportDay``, ``Run``) are recorded as completed, with what each changed.
+    Days with a payment that ``violates`` a rule load no facts.
     """
     prev = store.last_commit()
     batch = (prev.batch if prev else 0) + 1
@@ -391,9 +421,14 @@ def load_batch(
         new_dims[table], new_rows[table] = loaded_dims[table]
         step(f"{table} written")
 
+    # Binding the payments to three dimensions reads them several times, so they are cleansed and stored once.
+    n_staged = store.wh.write_batch(payments, store.name(store.STAGED), 0)
+    staged = store.wh.read_batch(store.name(store.STAGED), 0)
+    if violates is not None:
+        staged = passing_days(store, staged, violates, batch)
     loaded = store.facts(prev)
-    arrivals = payments if one_row_per_transaction else first_loads(payments)
-    candidates = arrivals.join(loaded.select("TransactionID"), "TransactionID", "left_anti")
+    arrivals = staged if one_row_per_transaction else first_loads(staged)
+    candidates = not_loaded(arrivals, loaded, n_staged) if prev else arrivals
     offset = max_key_value(loaded, "TransactionKey") if prev else 0
     facts = build_fact_rows(candidates, new_dims, offset)
     new_rows["Fact_Transactions"] = store.wh.write_batch(facts, store.name("Fact_Transactions"), batch)
@@ -448,12 +483,14 @@ def replay_exports(
     days_per_batch: int | None = None,
     on_step: Callable[[int, str], None] | None = None,
     through: dt.date | None = None,
+    violates: Column | None = None,
 ) -> list[BatchResult]:
     """Replay every daily export that is not loaded yet into the star schema, or those up to the day ``through``.
 
     The commit log holds the last export day that is complete; the replay goes
     on from the day after it, whatever the batches of earlier runs were. Each
     completed day is recorded with what it changed (:meth:`StarStore.days`).
+    Days with a payment that ``violates`` a rule load no facts, now or later.
 
     Within a batch, days are applied in order (dimension changes of a day
     first, then that day's payments); batches are committed one at a time.
@@ -467,7 +504,8 @@ def replay_exports(
     for lo, hi in batch_windows(first, last, days_per_batch):
         days = export_days_of(feeds, lo, hi).withColumn("Run", F.lit(run))
         results.append(load_batch(
-            store, daily_dimension_batches(feeds, lo, hi), daily_payment_batches(feeds, lo, hi), hi, on_step, export_days=days))
+            store, daily_dimension_batches(feeds, lo, hi), daily_payment_batches(feeds, lo, hi), hi, on_step,
+            export_days=days, violates=violates))
     return results
 
 
@@ -591,6 +629,20 @@ def next_exports_load(
     return store.days(store.last_commit()).select(*DAYS_SCHEMA.names)
 
 
+def checked_exports_publish(
+    spark: SparkSession, feed_dir: str, days_per_batch: int | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Replay the exports, holding back the facts of days with a fraud score outside 0 to 1; each day's check and facts."""
+    store, feeds = _fresh_store(spark, "checked_exports", warehouse), Feeds(spark, feed_dir)
+    replay_exports(spark, feeds, store, days_per_batch, violates=~F.col("FraudScore").between(0, 1))
+    commit = store.last_commit()
+    checked = store.wh.read_batches(store.name(store.CHECKED_DAYS), commit.batch)
+    exported = with_export_day(feeds.payments.select("LoadDate")).select(F.col("_day").alias("ExportDay")).distinct()
+    loaded = store.days(commit).select("ExportDay", "FactsLoaded")
+    return exported.join(checked, "ExportDay", "left").join(loaded, "ExportDay", "left").na.fill(0).select(
+        "ExportDay", "StagedRows", "Violations", (F.col("Violations") == 0).alias("Published"), "FactsLoaded")
+
+
 class Interrupted(RuntimeError):
     """Raised by an ``on_step`` hook to stop a load at a chosen point."""
 

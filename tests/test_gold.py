@@ -142,3 +142,25 @@ def test_day_ledger_does_not_depend_on_grouping(spark, sf001, warehouse, tmp_pat
     G.replay_exports(spark, feeds, other, days_per_batch=800)
     regrouped = other.days(other.last_commit()).drop("Run")
     assert regrouped.exceptAll(days.drop("Run")).count() == 0 and regrouped.count() == days.count()
+
+
+def test_days_that_fail_their_check_load_no_facts(spark, sf001, warehouse):
+    report = {r.ExportDay: r for r in G.checked_exports_publish(spark, sf001, warehouse=warehouse).collect()}
+    feeds, store = Feeds(spark, sf001), G.StarStore(spark, warehouse)
+    staged = {}
+    for t in G.daily_payment_batches(feeds).collect():
+        staged.setdefault(t["_day"], []).append(t)
+    loaded = set()
+    for day in sorted(report):
+        rows = staged.get(day, [])
+        bad = sum(t.FraudScore is not None and not 0 <= t.FraudScore <= 1 for t in rows)
+        new = set() if bad else {t.TransactionID for t in rows} - loaded
+        loaded |= new
+        assert tuple(report[day])[1:] == (len(rows), bad, bad == 0, len(new)), day
+    facts = store.star().facts
+    assert {r.TransactionID for r in facts.select("TransactionID").collect()} == loaded and facts.count() == len(loaded)
+    assert {r.Published for r in report.values()} == {True, False}
+    held = spark.read.parquet(f"{warehouse}/gold.db/Held_Back_Transactions")
+    assert held.count() == sum(r.StagedRows for r in report.values() if not r.Published)
+    violates = ~F.col("FraudScore").between(0, 1)
+    assert G.replay_exports(spark, feeds, store, violates=violates) == []
