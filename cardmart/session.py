@@ -3,8 +3,8 @@
 Jobs take a ``SparkSession`` from the caller and never change its settings.
 ``create_session`` is a convenience for scripts and tests that builds one with
 the recommended options: adaptive execution (runtime broadcast decisions,
-partition coalescing and skew-join splitting), a UTC session clock and the UI
-switched off.
+partition coalescing and skew-join splitting), streaming state in RocksDB
+instead of the executors' heap, a UTC session clock and the UI switched off.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,10 +1,10 @@
 """The payment stream: landing, cleansing, fact append, fraud alerts and daily fraud windows.
 
-One Structured Streaming query reads the payment feed as it arrives (files
-in a landing folder, in export order) and hands each micro-batch to
-``foreachBatch``, which updates five outputs:
+Two Structured Streaming queries read the payment feed as it arrives (files in
+a landing folder, in export order). The first lands every row unchanged, plus
+``IngestedAt``, in ``bronze.transactions``. The second hands each micro-batch to
+``foreachBatch``, which updates four outputs:
 
-* ``bronze.transactions`` - every feed row unchanged, plus ``IngestedAt``;
 * ``silver.transactions`` - cleansed rows, one per TransactionID, first arrival wins;
 * ``gold.Fact_Transactions`` - fact rows keyed against fixed dimensions;
 * ``gold.fraud_alerts`` - one alert per transaction the fraud rule flags;
@@ -15,6 +15,11 @@ partition ``Batch=<id>`` of its table (rewritten whole if the batch runs
 again after a failure), readers only take batches recorded in the stream's
 commit log, and a batch already in the log is skipped when replayed.
 
+A re-sent transaction is known by its TransactionID: a streaming aggregate keeps
+the first arrival of every ID in Spark's state store, which is spread over the
+executors and touched only at the IDs of the micro-batch. Nothing reads the
+IDs of earlier batches.
+
 Exports arrive in ``LoadDate`` order, but a micro-batch may end inside an
 export day. Rows of the newest ``LoadDate`` seen so far are therefore held
 back (``pending``) until a later export shows up, so the first arrival of a
@@ -28,13 +33,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardmart import DEFAULT_AS_OF
 from cardmart.functions import rules as R
-from cardmart.operators.cleanse import keep_survivor, require_not_null
+from cardmart.operators.cleanse import require_not_null
 from cardmart.operators.keys import assign_dense_keys
 from cardmart.plans import gold as G
 from cardmart.plans import silver as S
@@ -49,11 +54,12 @@ SILVER = "silver.transactions"
 FACT = "gold.Fact_Transactions"
 ALERTS = "gold.fraud_alerts"
 WINDOWS = "gold.daily_fraud_windows"
-SEEN = "silver.stream_seen_ids"
+ARRIVALS = "silver.stream_arrivals"
 PENDING = "silver.stream_pending"
 OPEN_WINDOWS = "gold.stream_open_windows"
 LOG = "gold.stream_commits"
 
+ARRIVAL_SCHEMA = T.StructType([*PAYMENT_SCHEMA.fields, T.StructField("IsNew", T.BooleanType()), T.StructField("LastLoadDate", T.StringType())])
 LOG_SCHEMA = T.StructType(
     [T.StructField("BatchId", T.LongType()), T.StructField("Frontier", T.StringType()),
      T.StructField("MaxTransactionKey", T.LongType()), T.StructField("Final", T.BooleanType()),
@@ -90,6 +96,24 @@ def window_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def earliest(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The first arrival of each TransactionID: the least LoadDate, then the least other columns from left to right, nulls first."""
+    order = ["LoadDate", *[c for c in PAYMENT_COLUMNS if c not in ("LoadDate", "TransactionID")]]
+    first = rows.groupBy("TransactionID").agg(F.min(F.struct(*order)).alias("_first"), *aggregates)
+    return first.select("*", "_first.*").drop("_first")
+
+
+def first_arrivals(payments: DataFrame) -> DataFrame:
+    """Over a stream, the first arrival so far of each TransactionID in the micro-batch.
+
+    ``IsNew`` tells whether no earlier micro-batch had the ID: all its rows then
+    have the one time of this micro-batch. ``LastLoadDate`` is its newest export.
+    """
+    timed = require_not_null(payments, S.TRANSACTION_KEYS).withColumn("_at", F.current_timestamp())
+    found = earliest(timed, F.min("_at").alias("_from"), F.max("_at").alias("_to"), F.max("LoadDate").alias("LastLoadDate"))
+    return found.withColumn("IsNew", F.col("_from") == F.col("_to")).select(*ARRIVAL_SCHEMA.names)
+
+
 class PaymentStream:
     """The streaming payment pipeline over one warehouse root."""
 
@@ -115,9 +139,6 @@ class PaymentStream:
             return empty_frame(self.spark, schema)
         return self.wh.read_batch(name, last["BatchId"])
 
-    def _all_previous(self, name: str, last, schema: T.StructType) -> DataFrame:
-        return self.wh.read_batches(name, last and last["BatchId"], schema)
-
     # -- dimensions ------------------------------------------------------------
     def ensure_dimensions(self, feeds: Feeds) -> None:
         """Load the silver dimensions at ``as_of`` once; they stay fixed while the stream runs."""
@@ -134,7 +155,7 @@ class PaymentStream:
 
     # -- one micro-batch ----------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int | None, final: bool = False) -> None:
-        """Apply one micro-batch of the source, or with no ``batch_id`` the release of held rows.
+        """Apply one micro-batch of first arrivals, or with no ``batch_id`` the release of held rows.
 
         Writes have their own numbering, so a release takes no number that a
         later micro-batch will have.
@@ -143,32 +164,20 @@ class PaymentStream:
         source = last["SourceBatch"] if last is not None else None
         if batch_id is not None and source is not None and batch_id <= source:
             return
-        batch = batch.persist()
-        try:
-            self._process(batch, last["BatchId"] + 1 if last is not None else 0, last, final, source if batch_id is None else int(batch_id))
-        finally:
-            batch.unpersist()
+        n = last["BatchId"] + 1 if last is not None else 0
+        # Stored first, so that the stream's state is worked through once however often the rows are read.
+        self.wh.write_batch(batch, ARRIVALS, n)
+        self._process(self.wh.read_batch(ARRIVALS, n), n, last, final, source if batch_id is None else int(batch_id))
 
     def _process(self, batch: DataFrame, n: int, last, final: bool, source: int | None) -> None:
-        self.wh.write_batch(batch.select(*PAYMENT_COLUMNS).withColumn("IngestedAt", F.current_timestamp()), BRONZE, n)
-
-        keyed = require_not_null(batch.select(*PAYMENT_COLUMNS), S.TRANSACTION_KEYS)
-        candidates = self._previous(PENDING, last, PAYMENT_SCHEMA).unionByName(keyed)
-        frontier = candidates.agg(F.max("LoadDate")).first()[0]
-        if frontier is None and last is not None:
-            frontier = last["Frontier"]
-        if final or frontier is None:
-            complete, pending = candidates, candidates.limit(0)
-        else:
-            complete = candidates.filter(F.col("LoadDate") < F.lit(frontier))
-            pending = candidates.filter(F.col("LoadDate") == F.lit(frontier))
-        self.wh.write_batch(pending, PENDING, n)
-
-        first = keep_survivor(complete, ["TransactionID"], latest=False)
-        seen = self._all_previous(SEEN, last, T.StructType([T.StructField("TransactionID", T.StringType())]))
-        new = first.join(seen, "TransactionID", "left_anti")
-        self.wh.write_batch(new.select("TransactionID"), SEEN, n)
-        cleansed = S.transaction_values(new).filter(S.amount_passes() & S.date_passes(self.as_of))
+        newest = [batch.agg(F.max("LastLoadDate")).first()[0], last and last["Frontier"]]
+        frontier = max(filter(None, newest), default=None)
+        # An ID that came before and is no longer held has been released already.
+        held = self._previous(PENDING, last, PAYMENT_SCHEMA).withColumn("IsNew", F.lit(True))
+        new = earliest(held.unionByName(batch.drop("LastLoadDate")), F.bool_or("IsNew").alias("IsNew")).filter("IsNew").select(*PAYMENT_COLUMNS)
+        waits = F.lit(False) if final else F.coalesce(F.col("LoadDate") == F.lit(frontier), F.lit(False))
+        self.wh.write_batch(new.filter(waits), PENDING, n)
+        cleansed = S.transaction_values(new.filter(~waits)).filter(S.amount_passes() & S.date_passes(self.as_of))
         self.wh.write_batch(cleansed.select(*S.TRANSACTION_COLUMNS), SILVER, n)
         if self.on_step:
             self.on_step(n, "silver written")
@@ -218,16 +227,12 @@ class PaymentStream:
         """
         self.ensure_dimensions(feeds)
         self.on_step = on_step
-        query = (
-            self.spark.readStream.schema(PAYMENT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir)
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.wh.root}/_checkpoints/payments")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        source = self.spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+        landing = source.withColumn("IngestedAt", F.current_timestamp()).writeStream.format("parquet").option("path", self.wh.location(BRONZE))
+        payments = first_arrivals(source).writeStream.outputMode("update").foreachBatch(self.process)
+        for name, writer in (("landing", landing), ("payments", payments)):
+            checkpoint = f"{self.wh.root}/_checkpoints/{name}"
+            writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
         self.register()
 
     def finish(self) -> None:
@@ -239,17 +244,18 @@ class PaymentStream:
         last = self.last_commit()
         if last is not None and last["Final"]:
             return
-        self.process(empty_frame(self.spark, PAYMENT_SCHEMA), None, final=True)
+        self.process(empty_frame(self.spark, ARRIVAL_SCHEMA), None, final=True)
         self.register()
 
     def register(self) -> None:
         """Let the stream's tables be queried by name."""
-        for name in (BRONZE, SILVER, FACT, ALERTS, WINDOWS):
+        self.wh.point_to(BRONZE, self.wh.location(BRONZE))
+        for name in (SILVER, FACT, ALERTS, WINDOWS):
             self.wh.register_batches(name)
 
     # -- outputs --------------------------------------------------------------------
     def bronze(self) -> DataFrame:
-        return self.committed(BRONZE)
+        return self.wh.read(BRONZE)
 
     def silver(self) -> DataFrame:
         return self.committed(SILVER)
