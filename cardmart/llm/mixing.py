@@ -1,13 +1,16 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every source gets a target number of words. Among all ways to reach the
-targets, entropy balancing takes the document rates that stay closest to using
-each document once: exponentials of a multiplier per source, which Newton's
-method finds on the convex dual problem. The rates are then rounded to whole
-copies. Rounding leaves a source a little off its target, which is mended by
-giving a copy to, or taking one from, the largest documents that still fit
-into the difference. What then remains is counted as words of one document per
-block of a source; :func:`repeated`, which hands on texts, takes whole copies only.
+targets with at most a few copies of each document, entropy balancing takes the
+document rates that stay closest to using each document once. They are
+exponentials of a document's words times a multiplier of its source, up to the
+most copies allowed: sources in excess give up their longest documents first,
+scarce ones repeat theirs. Newton's method finds the multipliers on the convex
+dual problem. The rates are then rounded to whole copies. Rounding leaves a
+source a little off its target, which is mended by giving a copy to, or taking
+one from, the largest documents that still fit into the difference. What then
+remains is counted as words of one document per block of a source;
+:func:`repeated`, which hands on texts, takes whole copies only.
 
 Everything is built from Spark SQL functions. The texts are read once, for
 their number of words; all later steps use the stored numbers.
@@ -15,6 +18,8 @@ their number of words; all later steps use the stored numbers.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,18 +56,49 @@ def targets(sources: DataFrame, most: float = 3.0, weights: tuple[int, ...] = (1
     return levels.select("source", "source_size", F.least("_limit", F.col("_weight") * level).alias("target"))
 
 
-def rates(sources: DataFrame, steps: int = 12) -> DataFrame:
-    """``sources`` with ``rate``, the copies of each of its documents that balance its words with its target.
+def rate(size: Column, multiplier: Column, most: float) -> Column:
+    """Copies of a document of ``size`` words, before rounding."""
+    return F.least(F.lit(float(most)), F.exp(size * multiplier))
+
+
+def multipliers(counts: DataFrame, wanted: DataFrame, most: float = 3.0, error: float = 1e-9) -> DataFrame:
+    """``source`` and the ``multiplier`` that brings its words to ``target``, for the sources of ``wanted`` with words.
 
-    The dual problem separates by source: a Newton step moves a source's
-    multiplier by its missing words over its present ones, by 1 at most.
+    ``counts`` holds the number of documents (``rows``) by ``source`` and
+    ``size``, all that the sums over documents need. Each step sums them anew
+    for all sources at once, until every source is within ``error`` of its
+    target. The shortest and the longest document bound a multiplier on both
+    sides; a step that leaves its bounds halves them instead.
     """
-    out = sources.withColumn("_multiplier", F.lit(0.0))
-    for _ in range(steps):
-        present = F.col("source_size") * F.exp("_multiplier")
-        step = F.when(present > 0, F.least(F.lit(1.0), F.col("target") / present - 1)).otherwise(0.0)
-        out = out.withColumn("_multiplier", F.col("_multiplier") + step)
-    return out.withColumn("rate", F.exp("_multiplier")).drop("_multiplier")
+    size, multiplier, low, high = (F.col(c) for c in ("size", "multiplier", "low", "high"))
+    words = F.col("rows") * size
+    lengths = counts.filter("size > 0").groupBy(F.col("source").alias("_of")).agg(
+        F.min("size").alias("least"), F.max("size").alias("greatest"), (F.sum(words * size.cast("double")) / F.sum(words)).alias("mean"))
+    change = F.ln(F.col("target") / F.col("source_size"))
+    ends = [change / F.col("least"), change / F.col("greatest")]
+    # Capped rates need more than the change of the total: at this multiplier even the shortest document has all its copies.
+    top = F.when(change > 0, F.lit(math.log(most)) / F.col("least")).otherwise(F.greatest(*ends))
+    at_limit = F.col("target") >= most * F.col("source_size") * (1 - error)
+    state = wanted.join(lengths, F.col("source").eqNullSafe(F.col("_of"))).select(
+        "source", "target", F.least(*ends).alias("low"), top.alias("high"),
+        F.when(at_limit, top).otherwise(change / F.col("mean")).alias("multiplier"), (at_limit | (change == 0)).alias("done"))
+    state = stored(state.coalesce(1), "mix-multipliers")
+    while not state.filter("NOT done").isEmpty():
+        copies = rate(size, multiplier, most)
+        sums = counts.join(state.select(F.col("source").alias("_of"), "multiplier"), F.col("source").eqNullSafe(F.col("_of"))).groupBy("_of").agg(
+            F.sum(words * copies).alias("present"), F.sum(F.when(copies < most, words * size * copies)).alias("slope"))
+        missing = F.ln(F.col("target") / F.col("present"))
+        moved = state.join(sums, F.col("source").eqNullSafe(F.col("_of"))).select(
+            "source", "target", F.when(missing > 0, multiplier).otherwise(low).alias("low"),
+            F.when(missing < 0, multiplier).otherwise(high).alias("high"), multiplier,
+            (multiplier + missing * F.try_divide("present", "slope")).alias("next"), (F.abs(missing) <= error).alias("near"))
+        halved = F.signum(low) * F.sqrt(low * high)
+        done = F.col("near") | (high - low <= 1e-14 * F.abs(low))
+        state = stored(moved.select(
+            "source", "target", "low", "high",
+            F.when(done, multiplier).when((F.col("next") > low) & (F.col("next") < high), F.col("next")).otherwise(halved).alias("multiplier"),
+            done.alias("done")).coalesce(1), "mix-multipliers")
+    return state.select("source", "multiplier")
 
 
 def mixed(sizes: DataFrame, most: int = 3, block: int = 5_000) -> DataFrame:
@@ -74,23 +110,27 @@ def mixed(sizes: DataFrame, most: int = 3, block: int = 5_000) -> DataFrame:
     source of no words takes none. Null sources are one source. Reruns over
     the same rows agree.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
+    counts = stored(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("rows")), "document-counts")
+    sources = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("_rows"))
     sources = stored(sources.coalesce(1), "source-sizes")
-    balanced = rates(targets(sources, float(most))).withColumnRenamed("source", "_source")
+    wanted = stored(targets(sources, float(most)), "source-targets")
+    found = multipliers(counts, wanted.filter("source_size > 0"), float(most)).withColumnRenamed("source", "_source")
     parts = sources.select(F.col("source").alias("_of"), (1 + F.floor(F.col("_rows") / block)).alias("_parts"))
-    balanced = stored(balanced.join(parts, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of"), "source-rates")
+    balanced = wanted.join(parts, F.col("source").eqNullSafe(F.col("_of"))).join(found, F.col("source").eqNullSafe(F.col("_source")), "left")
+    balanced = stored(balanced.select(
+        F.col("source").alias("_source"), "source_size", "target", "_parts", F.coalesce("multiplier", F.lit(0.0)).alias("_multiplier")), "source-rates")
     rows = sizes.join(small(balanced), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    rows = rows.withColumn("rate", rate(F.col("size"), F.col("_multiplier"), float(most)))
     rows = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", "size"), F.col("_parts")))
 
     block_of = Window.partitionBy("source", "_part")
     largest_first = block_of.orderBy(F.col("size").desc(), F.xxhash64("doc_id"), "doc_id")
     so_far = largest_first.rowsBetween(Window.unboundedPreceding, 0)
-    copies, size, rate = F.col("copies"), F.col("size"), F.col("rate")
-    missing = F.sum(size * (rate - copies)).over(block_of)
-    place = F.row_number().over(largest_first)
+    copies, size = F.col("copies"), F.col("size")
+    missing = F.sum(size * (F.col("rate") - copies)).over(block_of)
     # Neighbours in size share the rounding, so the error is below one large document.
-    rows = rows.withColumn("_place", place).withColumn(
-        "copies", F.least(F.lit(most), F.floor(rate * F.col("_place") + 0.5) - F.floor(rate * (F.col("_place") - 1) + 0.5)).cast("int"))
+    rows = rows.withColumn("_through", F.sum("rate").over(so_far)).withColumn(
+        "copies", F.least(F.lit(most), F.floor(F.col("_through") + 0.5) - F.floor(F.col("_through") - F.col("rate") + 0.5)).cast("int"))
     gap = F.col("_missing")
     can = (size > 0) & F.when(gap > 0, copies < most).otherwise(copies > 0)
     for _ in range(3):

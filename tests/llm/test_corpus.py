@@ -1,5 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small rows made up here."""
 
+import math
+import operator
 import os
 import random
 import time
@@ -235,6 +237,26 @@ def test_mix_reaches_its_targets(docs, empty):
     assert mixing.repeated(docs).columns == docs.columns and mixing.repeated(empty).count() == 0
 
 
+def test_mix_rates_equal_a_direct_solver(spark):
+    lengths = {"long": [200_000] + [300] * 50, "even": [80] * 40, "wide": [1, 7, 90, 1_000, 20_000] * 3, None: [5, 500]}
+    wanted = {"long": 4_000.0, "even": 3 * 3_200.0, "wide": 150_000.0, None: 505.0}
+    counts = spark.createDataFrame([(s, n, k) for s in lengths for n, k in Counter(lengths[s]).items()], "source string, size long, rows long")
+    goals = spark.createDataFrame([(s, sum(lengths[s]), t) for s, t in wanted.items()], "source string, source_size long, target double")
+    found = {r.source: r.multiplier for r in mixing.multipliers(counts, goals).collect()}
+    assert set(found) == set(wanted)
+
+    def rates(source, m):
+        return [min(3.0, math.exp(min(n * m, 9))) for n in lengths[source]]
+
+    for s, target in wanted.items():
+        low, high = -2.0, 2.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            below = sum(map(operator.mul, lengths[s], rates(s, middle))) < target
+            low, high = (middle, high) if below else (low, middle)
+        assert rates(s, found[s]) == pytest.approx(rates(s, high), abs=1e-5)
+
+
 def test_mix_takes_whole_texts(spark):
     rng = random.Random(8)
     sizes = {"s0": [3000] + [40] * 20, "s1": [100] * 30, "s2": [70] * 40}  # one text holds most words of s0
