@@ -12,9 +12,10 @@ one pass, each day as its own batch (used by the Type 2 replay).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -418,55 +419,85 @@ def with_silver_sql(body: str, as_of: str = DEFAULT_AS_OF) -> str:
 # -- incremental maintenance ---------------------------------------------------------
 
 UPSERT_TABLE = "silver.transactions"
+UPSERT_BUCKETS = "silver.transactions_buckets"
+UPSERT_CHANGES = "silver.transactions_changes"
 UPSERT_LOG = "silver.transactions_merge_log"
+UPSERT_LOG_SCHEMA = T.StructType(
+    [T.StructField("Version", T.IntegerType()), T.StructField("ThroughDay", T.DateType()),
+     T.StructField("Buckets", T.ArrayType(T.IntegerType()))]
+)
 
 
-def merge_transactions(state: DataFrame, day_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Merge export days into a silver transactions table by TransactionID.
+def latest_changes(day_rows: DataFrame) -> DataFrame:
+    """One raw row per TransactionID of some export days (feed rows with their ``_day``).
 
-    ``day_rows`` are raw feed rows with an ``_day`` column. Within each day
-    the survivor rule picks one row per TransactionID; across the days merged
-    together, the latest day's survivor wins. A survivor passing the value
-    filters inserts or replaces the key's row; one failing them deletes it.
+    Within each day the survivor rule picks the row; across the days, the
+    latest day's survivor wins.
     """
     daily = keep_survivor(require_not_null(day_rows, TRANSACTION_KEYS), ["TransactionID", "_day"])
-    latest = keep_survivor(daily, ["TransactionID"], order_col="_day")
-    parsed = transaction_values(latest)
-    keep = parsed.filter(amount_passes() & date_passes(as_of)).select(*TRANSACTION_COLUMNS)
-    untouched = state.join(latest.select("TransactionID"), "TransactionID", "left_anti")
+    return keep_survivor(daily, ["TransactionID"], order_col="_day")
+
+
+def merge_changes(state: DataFrame, changes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Silver transactions after ``changes``: one passing the value filters inserts or replaces its key's row, one failing them deletes it."""
+    keep = transaction_values(changes).filter(amount_passes() & date_passes(as_of)).select(*TRANSACTION_COLUMNS)
+    untouched = state.join(changes.select("TransactionID"), "TransactionID", "left_anti")
     return untouched.select(*TRANSACTION_COLUMNS).unionByName(keep)
 
 
+def bucket_of(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("TransactionID"), F.lit(buckets)).cast("int")
+
+
+def bucket_rows(wh: Warehouse, versions: Sequence[int], schema: T.StructType) -> DataFrame:
+    """The stored rows, each bucket as written by the merge that ``versions`` names for it; other folders aren't read."""
+    parts = [T.StructField("v", T.IntegerType()), T.StructField("Bucket", T.IntegerType())]
+    stored = wh.spark.read.schema(T.StructType([*schema.fields, *parts])).parquet(wh.location(UPSERT_BUCKETS))
+    return stored.filter(F.col("v") == F.get(F.array(*map(F.lit, versions)), F.col("Bucket")))
+
+
 def silver_transactions_upsert(
     spark: SparkSession,
     feed_dir: str,
     as_of=DEFAULT_AS_OF,
     days_per_batch: int = 366,
     warehouse: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Maintain silver transactions by merging each batch of export days by TransactionID.
 
-    Each merge writes a new snapshot of the table and then records the last
-    merged day in a log; a rerun skips the days already merged. Without a
-    ``warehouse`` the job starts in a new run folder, i.e. from an empty table.
+    The table is stored in ``buckets`` by TransactionID. A merge reads and
+    rewrites only the buckets that its changes fall into, then records in a log
+    the last merged day and which merge holds each bucket. The table's name is
+    a view that follows the log, so a merge shows as a whole or not at all. A
+    rerun skips the days already merged. The first run fixes the number of
+    buckets. Without a ``warehouse`` the job starts in a new run folder, i.e.
+    from an empty table.
     """
     wh = Warehouse(spark, warehouse or fresh_run_root(spark, "silver_upsert"))
     feed = Feeds(spark, feed_dir).payments.withColumn("_day", export_day())
+    schema = build_silver_transactions(feed, as_of).schema
     bounds = feed.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
-    log_schema = T.StructType([T.StructField("Version", T.IntegerType()), T.StructField("ThroughDay", T.DateType())])
-    log = wh.read_or_empty(UPSERT_LOG, log_schema)
-    last = log.orderBy(F.col("Version").desc()).first()
-    version = last["Version"] if last else 0
-    state = wh.read_snapshot(UPSERT_TABLE, version) if last else None
-    for lo, hi in batch_windows(bounds["lo"], bounds["hi"], days_per_batch):
-        if last and hi <= last["ThroughDay"]:
-            continue
+    last = wh.read_or_empty(UPSERT_LOG, UPSERT_LOG_SCHEMA).orderBy(F.col("Version").desc()).first()
+    version, versions = (last["Version"], list(last["Buckets"])) if last else (0, [0] * buckets)
+    bucket = bucket_of(len(versions))
+    start = last["ThroughDay"] + dt.timedelta(days=1) if last else bounds["lo"]
+    for lo, hi in batch_windows(start, bounds["hi"], days_per_batch) if bounds["hi"] else []:
         rows = feed.filter(F.col("_day").between(F.lit(lo), F.lit(hi)))
-        if state is None:
-            state = empty_frame(spark, build_silver_transactions(feed, as_of).schema)
+        before = bucket_rows(wh, versions, schema) if version else empty_frame(spark, schema).withColumn("Bucket", bucket)
         version += 1
-        state, _ = wh.publish_snapshot(merge_transactions(state, rows, as_of), UPSERT_TABLE, version)
-        wh.append(spark.createDataFrame([(version, hi)], log_schema), UPSERT_LOG)
-    if state is None:
-        return empty_frame(spark, build_silver_transactions(feed, as_of).schema)
-    return state
+        changes, _ = wh.publish_snapshot(latest_changes(rows), UPSERT_CHANGES, version, register=False)
+        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+        merged = merge_changes(before.filter(F.col("Bucket").isin(touched)), changes, as_of).withColumn("Bucket", bucket)
+        path = wh.snapshot_location(UPSERT_BUCKETS, version)
+        merged.hint("rebalance", "Bucket").write.partitionBy("Bucket").mode("overwrite").parquet(path)
+        versions = [version if b in set(touched) else v for b, v in enumerate(versions)]
+        if not bucket_rows(wh, versions, schema).isEmpty():
+            wh.register_batches(UPSERT_BUCKETS)
+        wh.append(spark.createDataFrame([(version, hi, versions)], UPSERT_LOG_SCHEMA), UPSERT_LOG)
+    if not version:
+        return empty_frame(spark, schema)
+    if spark.catalog.tableExists(UPSERT_BUCKETS):
+        newest = f"(SELECT max_by(Buckets, Version) FROM {UPSERT_LOG})"
+        wh.define_view(UPSERT_TABLE, f"SELECT {', '.join(TRANSACTION_COLUMNS)} FROM {UPSERT_BUCKETS} WHERE v = get({newest}, Bucket)")
+    return bucket_rows(wh, versions, schema).select(*TRANSACTION_COLUMNS)

@@ -194,6 +194,11 @@ class Warehouse:
     def register_batches(self, name: str, registered_as: str | None = None) -> None:
         """Expose all partitions of a table in the catalog, under its own name unless another is given."""
         registered_as = registered_as or name
+        if self.spark.catalog.tableExists(registered_as):
+            # Partitions known from another location would stay; the files of a dropped external table do too.
+            known = self.spark.sql(f"DESCRIBE TABLE EXTENDED {registered_as}").filter("col_name = 'Location'").first()
+            if known and not known["data_type"].endswith(self.location(name).split(":", 1)[-1]):
+                self.spark.sql(f"DROP TABLE {registered_as}")
         self.point_to(registered_as, self.location(name))
         self.spark.sql(f"ALTER TABLE {registered_as} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(registered_as)
