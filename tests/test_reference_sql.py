@@ -10,6 +10,7 @@ from cardmart.plans import history as H
 from cardmart.plans import marts as M
 from cardmart.plans import profiling as P
 from cardmart.plans import silver as S
+from cardmart.plans import training as T
 
 from compare import assert_same_rows, duck, duck_rows
 
@@ -41,6 +42,7 @@ CASES = [
     ("late_transaction_catchup", A.late_transaction_catchup, A.LATE_TRANSACTION_CATCHUP_SQL),
     ("merchant_monthly_fraud_drift", A.merchant_monthly_fraud_drift, A.MERCHANT_MONTHLY_FRAUD_DRIFT_SQL),
     ("dispute_resolution_times", A.dispute_resolution_times, A.DISPUTE_RESOLUTION_TIMES_SQL),
+    ("fraud_training_table", T.fraud_training_table, T.FRAUD_TRAINING_SQL),
     ("repeated_key_report", P.repeated_key_report, P.REPEATED_KEY_REPORT_SQL),
     ("reject_null_keys", P.reject_null_keys, P.REJECT_NULL_KEYS_SQL),
     ("dedup_by_latest_extract", P.dedup_by_latest_extract, P.DEDUP_BY_LATEST_EXTRACT_SQL),
