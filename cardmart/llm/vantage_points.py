@@ -5,9 +5,9 @@ tree. A node takes one of its vectors as vantage point and parts the others at
 their median distance from it. By the triangle inequality, a query's own
 distance from the vantage point bounds how near it can be to anything on either
 side, and a side that can't hold a better match than those found is left out.
-In many dimensions distances are much alike and the bound rarely suffices, so
-it may be stretched by ``factor``: 1 keeps the search exact, more leaves out
-more.
+The search is exact, whatever the vectors. In many dimensions distances are
+much alike and the bound rarely suffices; it may then be stretched by a
+``factor`` above 1, which leaves out more and misses what lies there.
 
 Queries are searched in blocks: all that reach a node are compared with it at
 once, go to the nearer side first, and then to the other side if their bound allows it.
@@ -15,6 +15,8 @@ once, go to the nearer side first, and then to the other side if their bound all
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,8 +26,10 @@ from cardmart.llm.storage import read_table, stored
 
 #: Vectors that a leaf holds at most.
 LEAF = 256
-#: A match is one number: how far its cosine is from 1, in steps of 2**-40, and then its row in 20 bits.
-STEPS, ROW_BITS = float(1 << 40), 20
+#: Queries that are compared with a leaf at once.
+TOGETHER = 1024
+#: How far a cosine from a matrix product may be from the score of the same pair.
+ROUNDING = 1e-12
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
@@ -50,16 +54,36 @@ class Tree:
         halves = order[: len(rows) // 2], order[len(rows) // 2 :]
         return point, [(self._grow(rows[half]), away[half].min(), away[half].max()) for half in halves]
 
-    def search(self, queries: np.ndarray, own: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a matching row: ``k`` for each query, or all but its ``own`` row if there are fewer."""
-        best = np.full((len(queries), k), np.iinfo(np.int64).max)
+    def search(
+        self, queries: np.ndarray, own: np.ndarray, k: int, factor: float, score: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Queries, matching rows and scores: ``k`` for each query, or all but its ``own`` row if there are fewer.
+
+        ``score`` gives the cosines of pairs of a query and a row, by which matches are chosen.
+        """
+        best, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+
+        def compare(rows: np.ndarray, asked: np.ndarray) -> None:
+            cosines = queries[asked] @ self.vectors[rows].T
+            better = cosines.max(axis=1) >= best[asked, -1] - ROUNDING
+            asked, cosines = asked[better], cosines[better]
+            cosines[own[asked][:, None] == rows] = -np.inf
+            least = best[asked, -1]
+            if len(rows) > k:
+                least = np.maximum(least, np.partition(cosines, -k, axis=1)[:, -k])
+            query, row = np.nonzero((cosines >= least[:, None] - ROUNDING) & (cosines > -np.inf))
+            # What each query had comes along, so it has k matches or more to choose from.
+            scores = np.concatenate([best[asked].ravel(), score(asked[query], rows[row])])
+            matches = np.concatenate([found[asked].ravel(), rows[row]])
+            query = np.concatenate([np.repeat(np.arange(len(asked)), k), query])
+            order = np.lexsort((matches, -scores, query))
+            first = order[np.searchsorted(query[order], np.arange(len(asked)))[:, None] + np.arange(k)]
+            best[asked], found[asked] = scores[first], matches[first]
 
         def visit(node, asked: np.ndarray) -> None:
             if isinstance(node, np.ndarray):
-                cosines = queries[asked] @ self.vectors[node].T
-                matches = (np.maximum(np.rint((1 - cosines) * STEPS), 0).astype(np.int64) << ROW_BITS) + node
-                matches[own[asked][:, None] == node] = np.iinfo(np.int64).max
-                best[asked] = np.partition(np.concatenate([best[asked], matches], axis=1), k - 1, axis=1)[:, :k]
+                for at in range(0, len(asked), TOGETHER):
+                    compare(node, asked[at : at + TOGETHER])
                 return
             point, sides = node
             away = _distance(queries[asked] @ point)
@@ -67,14 +91,13 @@ class Tree:
             nearer = (bounds[1] < bounds[0]).astype(int)
             for first in (0, 1):
                 for side in (first, 1 - first):
-                    reach = _distance(1 - (best[asked].max(axis=1) >> ROW_BITS) / STEPS)
-                    going = asked[(nearer == first) & (factor * bounds[side] <= reach + 1e-6)]
+                    going = asked[(nearer == first) & (factor * bounds[side] <= _distance(best[asked, -1]) + 1e-6)]
                     if len(going):
                         visit(sides[side][0], going)
 
         visit(self.root, np.arange(len(queries)))
-        query, place = np.nonzero(best < np.iinfo(np.int64).max)
-        return query, best[query, place] & ((1 << ROW_BITS) - 1)
+        query, place = np.nonzero(found >= 0)
+        return query, found[query, place], best[query, place]
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -86,7 +109,7 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 4.0, query_block: int = 8_192, shard: int = 16_384
+    vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = 1.0, query_block: int = 8_192, shard: int = 16_384
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` rows of ``vectors`` nearest to each query.
 
@@ -103,7 +126,8 @@ def nearest(
     candidates = vectors.withColumn("_copy", F.row_number().over(equal)).filter(F.col("_copy") <= k + 1)
 
     def spread(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return rows.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own),
+        # Both numbers are of one type, as Spark sends an int and an equal long to different partitions.
+        return rows.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("block", "shard")
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -116,10 +140,13 @@ def nearest(
         ids = held["vec_id"].to_numpy()
         own = np.searchsorted(ids, asked["vec_id"]).clip(max=len(ids) - 1)
         own = np.where(ids[own] == asked["vec_id"], own, -1)
-        query, row = Tree(known / lengths[1][:, None]).search(wanted / lengths[0][:, None], own, k, factor)
-        # Summed in the same order for every pair, so equal vectors score the same in all shards.
-        score = (wanted[query] * known[row]).sum(axis=1) / (lengths[0][query] * lengths[1][row])
-        return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[query], "vec_id": ids[row], "score": score})
+
+        def score(query: np.ndarray, row: np.ndarray) -> np.ndarray:
+            # Summed in the same order for every pair, so equal vectors score the same in all shards.
+            return (wanted[query] * known[row]).sum(axis=1) / (lengths[0][query] * lengths[1][row])
+
+        query, row, scores = Tree(known / lengths[1][:, None]).search(wanted / lengths[0][:, None], own, k, factor, score)
+        return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[query], "vec_id": ids[row], "score": scores})
 
     found = spread(queries, "block", blocks, "shard", shards).cogroup(spread(candidates, "shard", shards, "block", blocks)).applyInPandas(
         search, "query_id long, vec_id long, score double")

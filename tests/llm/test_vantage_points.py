@@ -19,7 +19,7 @@ def rows():
     return vectors + [(1700 + i, vector, "odd") for i, vector in enumerate(odd)] + [(None, same, "odd")]
 
 
-def by_comparing_all(rows, k):
+def by_comparing_all(rows, k, digits=9):
     known = {i: v for i, v, _ in rows if i is not None and v and any(v) and all(x is not None and np.isfinite(x) for x in v)}
     matrix, ids = np.zeros((len(known), 16)), np.array(sorted(known))
     for row, i in zip(matrix, ids, strict=True):
@@ -27,7 +27,7 @@ def by_comparing_all(rows, k):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     wanted = {}
     for query in np.flatnonzero(ids % 50 == 0):
-        cosines = np.round(matrix @ matrix[query], 9)
+        cosines = np.round(matrix @ matrix[query], digits)
         best = [i for i in np.lexsort((ids, -cosines)) if i != query][:k]
         wanted[int(ids[query])] = [(int(ids[i]), float(cosines[i])) for i in best]
     return wanted
@@ -52,6 +52,23 @@ def test_the_usual_factor_finds_nine_in_ten(spark, rows):
     assert hits >= 0.9 * sum(map(len, wanted.values()))
 
 
+def test_every_shard_is_searched_in_many_partitions(spark, rows):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert found(spark, rows, query_block=10, shard=300) == by_comparing_all(rows, 5)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("spread", [1.0, 1e-6])
+def test_vectors_without_clusters_are_all_found(spark, spread):
+    random = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in 1 - spread + spread * random.normal(size=16)], "scattered") for i in range(3000)]
+    wanted, got = by_comparing_all(rows, 5, digits=16), found(spark, rows)
+    hits = sum(len({i for i, _ in got[query]} & {i for i, _ in best}) for query, best in wanted.items())
+    assert hits >= 0.99 * sum(map(len, wanted.values()))
+
+
 def test_few_or_no_candidates(spark, rows):
     assert found(spark, rows[50:53]) == {50: by_comparing_all(rows[50:53], 5)[50]}
     assert found(spark, rows[50:51]) == {}
