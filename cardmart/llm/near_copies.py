@@ -10,12 +10,16 @@ tokens, which is checked under several orders before any pair is compared:
 2. By frequency, rarest first, among the tokens put forward. Most documents
    have so many tokens of their own here that they drop out; a passage that
    many documents share comes last and brings nobody together.
-3. Documents that still meet form families. Within a family a pair must share
+3. By outline, about one bit for each token. Outlines of linked sets differ in
+   few bits, so documents that only share a phrase part here.
+4. Documents that still meet form families. Within a family a pair must share
    a front token under further hash orders, and is then compared in full.
 
-Equal sets count as one from the first step on. Postings travel as packed
-arrays, so a shuffle moves few rows. Families of more than ``FAMILY`` sets are
-compared in pairs of blocks, so no task holds more than two blocks.
+Without the outlines, chains of chance phrases would join ever more unrelated
+documents into one family as a corpus grows. Equal sets count as one from the
+first step on. Postings travel as packed arrays, so a shuffle moves few rows.
+Families of more than ``FAMILY`` sets are compared in pairs of blocks, so no
+task holds more than two blocks; so are the outlines at tokens of more than ``MEETING`` sets.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.llm.storage import read_table, small, stored
@@ -33,6 +37,10 @@ from cardmart.operators.graph import connected_components
 
 #: Sets of a family that one task compares.
 FAMILY = 2048
+#: Outlines at one token that one task compares.
+MEETING = 16_384
+#: Sets at a token up to which all their pairs are compared at once.
+FEW = 32
 #: Postings put together before they are sorted and sent.
 BATCH = 2_000_000
 
@@ -73,17 +81,41 @@ def _key(tokens: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
 
 
+def _level(size: int) -> int:
+    """Outlines of a level have 2 ** level bits, as many as the largest set there has tokens and 64 at least."""
+    return max(int(size - 1).bit_length(), 6)
+
+
+def outlines(tokens: np.ndarray, percent: int) -> list[dict]:
+    """``level`` and ``bits`` for each level at which sets that may link with this one have outlines.
+
+    A bit tells whether an odd number of tokens falls on it, so two outlines
+    differ in no more bits than their sets differ in tokens.
+    """
+    found = []
+    for level in range(_level(least_shared(len(tokens), percent)), _level(len(tokens)) + 1) if len(tokens) else ():
+        places = (tokens & np.uint64((1 << level) - 1)).astype(np.int64)
+        found.append({"level": level, "bits": np.packbits(np.bincount(places, minlength=1 << level) & 1).tobytes()})
+    return found
+
+
 def shingle_sets(docs: DataFrame, percent: int, words: int = 4) -> DataFrame:
-    """``doc_id``, the set's size ``n``, its ``key`` (equal for equal sets; null for an empty one) and the ``front`` it puts forward."""
+    """One row for each document, with its set of shingles in short.
+
+    ``doc_id``, the set's size ``n``, its ``key`` (equal for equal sets; null
+    for an empty one), the ``front`` it puts forward and its ``outlines``.
+    """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": [len(s) for s in sets], "key": pd.array([_key(s) for s in sets], dtype="Int64"),
-                "front": [s[: _put_forward(len(s), percent)].tobytes() for s in sets]})
+                "front": [s[: _put_forward(len(s), percent)].tobytes() for s in sets],
+                "outlines": [outlines(s, percent) for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(build, "doc_id long, n long, key long, front binary")
+    return docs.select("doc_id", "text").mapInPandas(
+        build, "doc_id long, n long, key long, front binary, outlines array<struct<level:int,bits:binary>>")
 
 
 POSTING = np.dtype([("token", "<u4"), ("key", "<i8"), ("n", "<u4")])
@@ -161,6 +193,83 @@ def front_tokens(sets: DataFrame, percent: int, parts: int) -> DataFrame:
         rarest, "token long, key long")
 
 
+def _block_pairs(blocks: str) -> Column:
+    """The pairs of blocks in which a row meets every row of its group, the group being dealt into ``blocks`` by key."""
+    block = F.pmod(F.xxhash64("key"), F.col(blocks))
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1), lambda other: F.struct(
+        F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
+
+
+def similar_outlines(place: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows at one ``place`` whose outlines allow a link, enough to connect all such rows there.
+
+    Rows are sorted by place, and their ``bits`` are of one level.
+    """
+    def alike(a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+        # Linked sets differ in at most this share of their summed sizes.
+        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    counts = np.diff(np.append(starts, len(place)))
+    few = np.repeat(counts <= FEW, counts)
+    left, right = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for step in range(1, FEW):
+        a = np.flatnonzero((place[step:] == place[:-step]) & few[step:])
+        a = a[alike(a, a + step)]
+        left.append(a)
+        right.append(a + step)
+    for start, count in zip(starts[counts > FEW], counts[counts > FEW], strict=True):
+        waiting, queue = np.arange(start, start + count), []
+        while len(waiting):
+            if not queue:
+                queue, waiting = [waiting[0]], waiting[1:]
+            row = queue.pop()
+            met = alike(row, waiting)
+            left.append(np.full(np.count_nonzero(met), row))
+            right.append(waiting[met])
+            queue.extend(waiting[met])
+            waiting = waiting[~met]
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _least_met(keys: np.ndarray, others: np.ndarray) -> pd.DataFrame:
+    """Each key with the least one that these pairs connect it to, so groups take one row for each member."""
+    known, ends = np.unique(np.concatenate([keys, others]), return_inverse=True)
+    a, b = ends[: len(keys)], ends[len(keys) :]
+    least = np.arange(len(known))
+    while (least[a] != least[b]).any():
+        lower = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, lower)
+        np.minimum.at(least, b, lower)
+        least = least[least]
+    met = least != np.arange(len(known))
+    return pd.DataFrame({"key": known[met], "other": known[least[met]]})
+
+
+def meetings(tokens: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
+    """``key`` and ``other`` of sets that share a token of ``tokens`` and have similar outlines, enough to connect all such sets."""
+    shared = tokens.groupBy("token").agg(
+        F.min("key").alias("_first"), F.max("key").alias("_last"), F.count(F.lit(1)).alias("_sets"), F.expr("bit_xor(xxhash64(key))").alias("_all"))
+    # Of tokens that the same sets share, one will do.
+    shared = shared.filter("_first <> _last").groupBy("_first", "_last", "_sets", "_all").agg(F.min("token").alias("token")).select(
+        "token", F.ceil(F.col("_sets") / MEETING).alias("blocks"))
+    short = sets.filter("key IS NOT NULL").groupBy("key").agg(F.first("n").alias("n"), F.first("outlines").alias("outlines"))
+    dealt = tokens.join(shared, "token").join(short, "key").select("token", "key", "n", "outlines", F.explode(_block_pairs("blocks")).alias("pair"))
+    dealt = dealt.select("key", "n", F.xxhash64("token", "pair").alias("place"), F.explode("outlines").alias("outline")).select(
+        "key", "n", "place", "outline.*", F.pmod("place", F.lit(parts)).alias("part"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        met = []
+        for _, rows in group.sort_values("place").groupby("level"):
+            keys, bits = rows["key"].to_numpy(), np.frombuffer(b"".join(rows["bits"]), dtype="<u8").reshape(len(rows), -1)
+            a, b = similar_outlines(rows["place"].to_numpy(), rows["n"].to_numpy(), bits, percent)
+            met.append((keys[a], keys[b]))
+        return _least_met(*map(np.concatenate, zip(*met, strict=True)))
+
+    return dealt.groupBy("part").applyInPandas(compare, "key long, other long")
+
+
 def links_within(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect every group of linked sets, found from one set to the next."""
     sizes = np.array([len(s) for s in sets])
@@ -207,19 +316,15 @@ def set_links(docs: DataFrame, sets: DataFrame, percent: int, words: int = 4) ->
     """
     parts = 8 + sets.count() // 4000
     tokens = stored(front_tokens(sets, percent, parts), "front-tokens")
-    first = tokens.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("_last")).filter("first <> _last")
-    meetings = tokens.join(first.select("token", "first"), "token").filter("key <> first").select("key", "first").distinct()
-    families = connected_components(stored(meetings, "meetings"), "key", "first").select(
+    met = stored(meetings(tokens, sets, percent, parts), "meetings")
+    families = connected_components(met, "key", "other").select(
         F.col("vertex").alias("key"), F.col("component").alias("family"))
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / FAMILY).alias("blocks"))
     # One document stands for all with an equal set.
     one = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     members = stored(families.join(blocks, "family").join(one, "key"), "families")
 
-    block = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
-    dealt = docs.select("doc_id", "text").join(small(members), "doc_id").select("text", "key", "family", pairs.alias("pairs"))
+    dealt = docs.select("doc_id", "text").join(small(members), "doc_id").select("text", "key", "family", _block_pairs("blocks").alias("pairs"))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

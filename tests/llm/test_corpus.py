@@ -135,6 +135,35 @@ def test_near_copies_equal_brute_force(docs, empty, rows, monkeypatch):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_chains_of_shared_passages_are_no_family(spark):
+    rng = random.Random(9)
+    passages = [sentence(rng, "xa", 80) for _ in range(61)]
+    # Each invented text shares a passage with the next; the last is nearly the first.
+    made = [(i, f"{passages[i]} {passages[i + 1]}") for i in range(60)]
+    made.append((60, f"{made[0][1]} {sentence(rng, 'xa', 5)}"))
+    sets = near_copies.shingle_sets(spark.createDataFrame(made, "doc_id long, text string"), 85).cache()
+    keys = {r.key: r.doc_id for r in sets.collect()}
+    tokens = near_copies.front_tokens(sets, 85, 3).cache()
+    assert len({keys[r.key] for r in tokens.collect()}) > 50
+    assert {frozenset((keys[r.key], keys[r.other])) for r in near_copies.meetings(tokens, sets, 85, 3).collect()} == {frozenset((0, 60))}
+
+
+@pytest.mark.parametrize("few", [2, 32])
+def test_outlines_never_part_linked_sets(monkeypatch, few):
+    monkeypatch.setattr(near_copies, "FEW", few)
+    rng = np.random.default_rng(2)
+    for size in (3, 60, 64, 65, 70, 500, 515, 1100):
+        first = rng.integers(0, 1 << 63, size=size, dtype=np.uint64)
+        second = np.append(first, rng.integers(0, 1 << 63, size=size * 15 // 85, dtype=np.uint64))
+        found = [{o["level"]: o["bits"] for o in near_copies.outlines(s, 85)} for s in (first, second, second)]
+        common = set(found[0]) & set(found[1])
+        assert common
+        for level in common:
+            bits = np.frombuffer(b"".join(f[level] for f in found), dtype="<u8").reshape(3, -1)
+            a, b = near_copies.similar_outlines(np.zeros(3), np.array([len(first), len(second), len(second)]), bits, 85)
+            assert set(a) | set(b) == {0, 1, 2}
+
+
 def test_one_row_of_each_group_stays(docs, rows, spark):
     groups = {g for _, g in brute_groups(rows).values()}
     kept = near_copies.keep_one_of_each(docs.union(docs)).collect()  # a table loaded twice
