@@ -6,15 +6,17 @@ article. What is left, articles included, is compared within its host: a long
 passage that many of the host's different texts share is a notice or an advert
 and is removed. Copies of one article count as one text, so they stay.
 
-The texts of a host are joined into one stream of words, and a suffix array
-sorts all places in it by the words that follow. Repeats of a passage then lie
-next to each other, whatever their length. A passage found on enough different
-texts is counted over all of the host's pages before it is removed.
+All texts of a host are dealt into groups. Those of a group are joined into one
+stream of words, and a suffix array sorts all places in it by the words that
+follow, so repeats of a passage lie next to each other. What stands on enough of
+a host's texts does so in one of its groups at least; such passages are counted
+over all of the host's texts before they are removed.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 from cardmart.llm.storage import BROADCAST_ROWS, read_table, small, stored
 from cardmart.llm.url_rules import host_and_path
 
-#: Texts of a host, about, in which shared passages are looked for first.
-DRAWN = 64
+#: Different texts of a host, at most about, whose words are sorted together.
+TOGETHER = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: A tag ends at the next > outside quotes. A quote that stays open counts as a plain character, so no tag is read twice.
@@ -171,18 +173,26 @@ def open_blocks(html: str | None) -> list[str]:
     return [text for text, article in found if article] or [text for text, _ in found]
 
 
-def passages(words: list[str], length: int) -> np.ndarray:
+def word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(word) >> 32 for word in words), dtype=np.uint32, count=len(words))
+
+
+def hashed_passages(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each word on, for all suffixes that are long enough."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    last = max(len(words) - length + 1, 0)
+    hashes = hashes.astype(np.uint64)
+    last = max(len(hashes) - length + 1, 0)
     run = np.zeros(last, dtype=np.uint64)
     for i in range(length if last else 0):
         run = (run ^ (run >> np.uint64(31))) * MIX + hashes[i : i + last]
     return run.view(np.int64)
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
-    """All places of ``tokens`` in the order of what follows them, by sorting on twice as many tokens each time."""
+def passages(words: list[str], length: int) -> np.ndarray:
+    return hashed_passages(word_hashes(words), length)
+
+
+def suffix_array(tokens: np.ndarray, depth: int) -> np.ndarray:
+    """All places of ``tokens`` in the order of the ``depth`` tokens or more from there on, by sorting on twice as many each time."""
     rank, length = np.unique(tokens, return_inverse=True)[1], 1
     while True:
         following = np.append(rank[length:] + 1, np.zeros(min(length, len(rank)), dtype=rank.dtype))
@@ -191,24 +201,23 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(np.append(False, np.diff(pairs[order]) > 0))
         length *= 2
-        if length >= len(rank) or rank[order[-1]] == len(rank) - 1:
+        if length >= min(depth, len(rank)) or rank[order[-1]] == len(rank) - 1:
             return order
 
 
-def repeated_passages(texts: list[str], length: int, least: float) -> np.ndarray:
-    """Hashes of all passages of ``length`` words that stand in ``least`` of ``texts`` or more."""
-    words = [text.split() for text in texts]
-    starts = [passages(w, length) for w in words]
+def repeated_passages(texts: list[np.ndarray], length: int, least: float) -> np.ndarray:
+    """Hashes of all passages of ``length`` words that stand in ``least`` or more of ``texts``, given as word hashes."""
+    starts = [hashed_passages(words, length) for words in texts]
     # Each text ends in a word of its own, so no passage runs from one into the next.
-    tokens = np.concatenate([np.append(passages(w, 1), np.int64(i)) for i, w in enumerate(words)])
-    hashes = np.concatenate([np.append(s, np.zeros(len(w) + 1 - len(s), dtype=np.int64)) for s, w in zip(starts, words, strict=True)])
-    whole = np.concatenate([np.arange(len(w) + 1) < len(s) for s, w in zip(starts, words, strict=True)])
-    owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
-    order = suffix_array(tokens)
+    tokens = np.concatenate([np.append(words.astype(np.int64), -1 - i) for i, words in enumerate(texts)])
+    hashes = np.concatenate([np.append(s, np.zeros(len(w) + 1 - len(s), dtype=np.int64)) for s, w in zip(starts, texts, strict=True)])
+    whole = np.concatenate([np.arange(len(w) + 1) < len(s) for s, w in zip(starts, texts, strict=True)])
+    owner = np.repeat(np.arange(len(texts)), [len(w) + 1 for w in texts])
+    order = suffix_array(tokens, length)
     order = order[whole[order]]
     # Neighbours that agree on their first words form a run, one for each passage.
     run = np.cumsum(np.append(True, np.diff(hashes[order]) != 0))[: len(order)]
-    uses = np.bincount(np.unique(run * len(words) + owner[order]) // len(words), minlength=1)
+    uses = np.bincount(np.unique(run * len(texts) + owner[order]) // len(texts), minlength=1)
     return np.unique(hashes[order][uses[run] >= least])
 
 
@@ -233,18 +242,29 @@ def shared_passages(texts: DataFrame, length: int, share: float, least_texts: in
     """``host`` and the passages ``shared`` by at least ``share`` of its different texts, and by ``least_texts``.
 
     ``texts`` holds ``host`` and ``text``; equal texts of a host count once. A
-    passage on so many texts is also on several of some ``DRAWN`` texts drawn
-    from the host, but for a chance below one in a million. So only passages
-    found there are counted, over all texts, and few suffixes travel.
+    passage on such a share of all texts reaches it in one of the groups that
+    they are dealt into, so only passages that do are counted over all texts.
+    Texts travel compressed, and copies in one task only once.
     """
     texts = texts.filter("host <> '' AND text <> ''").select("host", "text", F.xxhash64("text").alias("key"))
     hosts = texts.select("host", "key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     hosts = stored(hosts.filter(F.col("n") >= least_texts), "hosts")
-    place = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
-    drawn = texts.join(small(hosts), "host").filter(place * F.col("n") <= DRAWN).groupBy("host", "key").agg(F.first("text").alias("text"))
+    dealt = texts.join(small(hosts), "host").select("host", "text", "key", F.pmod("key", F.ceil(F.col("n") / TOGETHER)).alias("group"), "n")
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
+        for batch in batches:
+            new = [row not in seen and not seen.add(row) for row in zip(batch["host"], batch["key"], strict=True)]
+            batch = batch[new]
+            yield batch.assign(text=[zlib.compress(text.encode()) for text in batch["text"]])
 
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
-        often = repeated_passages(group["text"].tolist(), length, max(least_texts, share * len(group) / 3))
+        different = group.drop_duplicates("key")
+        least = share * len(different)
+        if len(different) == different["n"].iloc[0]:
+            least = max(least, least_texts)
+        words = [word_hashes(zlib.decompress(text).decode().split()) for text in different["text"]]
+        often = repeated_passages(words, length, least)
         return pd.DataFrame({"host": group["host"].iloc[:1], "shared": [often]})[: len(often)]
 
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,7 +272,9 @@ def shared_passages(texts: DataFrame, length: int, share: float, least_texts: in
             found = [np.intersect1d(passages(text.split(), length), shared) for text, shared in zip(batch["text"], batch["shared"], strict=True)]
             yield batch[["host", "key"]].assign(shared=found)
 
-    candidates = stored(drawn.groupBy("host").applyInPandas(repeated, "host string, shared array<long>"), "repeated-passages")
+    groups = dealt.mapInPandas(packed, "host string, text binary, key long, group long, n long").groupBy("host", "group").applyInPandas(
+        repeated, "host string, shared array<long>")
+    candidates = stored(groups.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")), "repeated-passages")
     found = texts.join(few(candidates), "host").mapInPandas(held, "host string, key long, shared array<long>").filter(F.size("shared") > 0)
     uses = found.dropDuplicates(["host", "key"]).select("host", F.explode("shared").alias("passage")).groupBy("host", "passage").agg(
         F.count(F.lit(1)).alias("uses"))
@@ -278,7 +300,7 @@ def main_texts(pages: DataFrame, length: int = 12, share: float = 0.5, least_tex
             yield batch[["page_id", "url"]].assign(text=texts)
 
     columns = "page_id long, url string, text string"
-    parsed = stored(pages.select("page_id", "url", "html").mapInPandas(parse, columns), "page-texts")
+    parsed = stored(pages.select("page_id", "url", "html").mapInPandas(parse, columns), "page-texts", compression="zstd")
     host, _ = host_and_path(F.col("url"))
     parsed = parsed.withColumn("host", F.coalesce(host, F.lit("")))
     shared = few(shared_passages(parsed, length, share, least_texts))

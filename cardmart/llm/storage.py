@@ -46,11 +46,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new folder and read back."""
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """``df`` written to a new folder and read back. Long texts take much less room with ``zstd``."""
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

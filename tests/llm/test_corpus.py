@@ -407,7 +407,7 @@ def test_repeated_passages_equal_counting_all(spark):
     texts = [" ".join(rng.choices("abc", k=rng.randint(1, 60))) for _ in range(12)]
     found = Counter(p for t in texts for p in {tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)})
     wanted = {int(main_text.passages(list(p), 5)[0]) for p, uses in found.items() if uses >= 4}
-    assert wanted and set(main_text.repeated_passages(texts, 5, 4).tolist()) == wanted
+    assert wanted and set(main_text.repeated_passages([main_text.word_hashes(t.split()) for t in texts], 5, 4).tolist()) == wanted
 
 
 def test_passages_shared_within_a_host(spark):
@@ -421,3 +421,16 @@ def test_passages_shared_within_a_host(spark):
     let_workers_import(spark)
     got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert got == {i: story + (f"\n{quote}" if i < 2 else "") for i, story in enumerate(stories)} | {200 + i: stories[0] for i in range(4)}
+
+
+def test_passages_are_looked_for_in_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "TOGETHER", 4)
+    rng = random.Random(12)
+    notices = [sentence(rng, "xa", 14) for _ in range(8)]
+    # Invented texts, each with a third of the notices or so: groups differ in what they hold most of.
+    made = [("a.test", " ".join([sentence(rng, "xb", 20), *rng.sample(notices, 3)])) for _ in range(60)]
+    uses = [sum(notice in text for _, text in made) for notice in notices]
+    share = sorted(uses)[4] / len(made)
+    rows = spark.createDataFrame(made + made[:30], "host string, text string").repartition(3)
+    found = {p for r in main_text.shared_passages(rows, 14, share, 3).collect() for p in r.shared}
+    assert found == {int(main_text.passages(n.split(), 14)[0]) for n, times in zip(notices, uses, strict=True) if times >= share * len(made)}
