@@ -13,7 +13,7 @@ from cardmart.plans import gold as G
 from cardmart.plans import silver as S
 from cardmart.sources.feeds import PAYMENT_COLUMNS, Feeds
 from cardmart.streaming.customers import CustomerStream
-from cardmart.streaming.payments import PaymentStream, counted_for_windows, window_totals
+from cardmart.streaming.payments import STATE_PROVIDER, PaymentStream, counted_for_windows, released_once, window_totals
 
 
 def land(spark, src, key, out_dir, n_files):
@@ -132,3 +132,27 @@ def test_files_after_finish_arrive_once(spark, sf001, tmp_path, payment_run):
     replay = G.replay_dimension(spark, G.daily_dimension_batches(Feeds(spark, sf001))["Dim_Customer"], "Dim_Customer")
     cols = [c for c in replay.columns if c != "CustomerKey"]
     assert same(dimension.dimension().select(cols), replay.select(cols))
+
+
+def test_held_rows_are_released_once(spark):
+    """A re-sent row counts only while its ID is held back; it then replaces the held row."""
+    def rows(*values):
+        named = spark.createDataFrame(values, "TransactionID string, Amount string, IsNew boolean")
+        return named.select(*[F.col(c) if c in ("TransactionID", "Amount") else F.lit("x").alias(c) for c in PAYMENT_COLUMNS], "IsNew")
+
+    held = rows(("waits", "1", True), ("improved", "5", True)).drop("IsNew")
+    batch = rows(("new", "2", True), ("improved", "3", False), ("released", "4", False))
+    got = released_once(held, batch)
+    assert {(r.TransactionID, r.Amount) for r in got.collect()} == {("waits", "1"), ("improved", "3"), ("new", "2")} and got.count() == 3
+
+
+def test_stream_state_lies_on_disk(spark, warehouse):
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        session = PaymentStream(spark, warehouse).stream_session()
+        assert session.conf.get(STATE_PROVIDER).endswith("RocksDBStateStoreProvider")
+        assert spark.conf.get(STATE_PROVIDER).endswith("HDFSBackedStateStoreProvider")
+        assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
