@@ -2,59 +2,27 @@
 
 Binding an event to "the version valid at time t" is a range condition
 (``StartDate <= t < EndDate``). Joining every event to every version of its
-key would pair a hot key's events with all of its versions. Instead:
-
-1. the events are reduced to their distinct (key, t) points - a partial,
-   map-side aggregation, so a key with a third of all events still yields at
-   most one point per distinct t;
-2. the points are resolved against the versions by a union ordered by time
-   and a running ``last(..., ignorenulls)`` per key - no pairs are produced,
-   and a key's window holds its versions plus its distinct points only;
-3. the resolved points are joined back to the events on the equi-key
-   (key, t), which spreads a hot key over its many distinct times.
+key would pair a hot key's events with all of its versions. Instead each key's
+versions are collected into one row (as many as the member changed, whatever
+the number of events), and the events are joined to that row by key: one
+shuffle of the events, without pairs. Adaptive execution splits the events of a
+hot key over several tasks, or sends the versions to the events if they are few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_points(
-    points: DataFrame,
-    versions: DataFrame,
-    key: str,
-    at: str,
-    value_cols: Sequence[str],
-    start_col: str = "StartDate",
-    end_col: str = "EndDate",
-    prefix: str = "",
-) -> DataFrame:
-    """For each distinct (key, at) of ``points``: the version with start <= at < end (or open end).
-
-    Returns ``key``, ``at`` and ``value_cols`` (each prefixed with ``prefix``),
-    null when no version covers the point.
-    """
-    payload = F.struct(*[F.col(c) for c in value_cols], F.col(end_col).alias("_end"))
-    v = versions.select(
-        F.col(key).alias("_k"), F.col(start_col).alias("_t"), F.lit(0).alias("_kind"), payload.alias("_v")
-    )
-    p = points.select(F.col(key).alias("_k"), F.col(at).alias("_t")).distinct()
-    p = p.select("_k", "_t", F.lit(1).alias("_kind"), F.lit(None).cast(v.schema["_v"].dataType).alias("_v"))
-    running = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    resolved = (
-        v.unionByName(p)
-        .withColumn("_hit", F.last("_v", ignorenulls=True).over(running))
-        .filter(F.col("_kind") == 1)
-    )
-    covers = F.col("_hit").isNotNull() & (F.col("_hit._end").isNull() | (F.col("_t") < F.col("_hit._end")))
-    return resolved.select(
-        F.col("_k").alias(key),
-        F.col("_t").alias(at),
-        *[F.when(covers, F.col(f"_hit.{c}")).alias(prefix + c) for c in value_cols],
+def versions_by_key(versions: DataFrame, key: str, value_cols: Sequence[str], start_col: str, end_col: str) -> DataFrame:
+    """Each key's versions in ``_versions``, by start; of two with one start, the one that ends later comes last."""
+    version = F.struct(
+        F.col(start_col).alias("start"), F.col(end_col).isNull().alias("open"), F.col(end_col).alias("end"), *[F.col(c) for c in value_cols]
     )
+    return versions.groupBy(key).agg(F.array_sort(F.collect_list(version)).alias("_versions"))
 
 
 def attach_versions(
@@ -67,6 +35,12 @@ def attach_versions(
     end_col: str = "EndDate",
     prefix: str = "",
 ) -> DataFrame:
-    """``events`` with the covering version's ``value_cols`` attached (left join semantics)."""
-    resolved = resolve_points(events, versions, key, at, value_cols, start_col, end_col, prefix)
-    return events.join(resolved, on=[key, at], how="left")
+    """``events`` with the ``value_cols`` (each prefixed with ``prefix``) of the version with start <= at < end (or open end).
+
+    They are null where no version covers the event.
+    """
+    started = F.filter("_versions", lambda v: v["start"].isNull() | (v["start"] <= F.col(at)))
+    joined = events.join(versions_by_key(versions, key, value_cols, start_col, end_col), key, "left")
+    found = joined.withColumn("_last", F.try_element_at(started, F.lit(-1))).drop("_versions")
+    covers = F.col("_last.open") | (F.col(at) < F.col("_last.end"))
+    return found.withColumns({prefix + c: F.when(covers, F.col(f"_last.{c}")) for c in value_cols}).drop("_last")

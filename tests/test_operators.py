@@ -95,3 +95,14 @@ def test_connected_components_match_union_find(spark):
 def test_connected_components_of_no_edges(spark):
     empty = spark.createDataFrame([], "src string, dst string")
     assert connected_components(empty).count() == 0
+
+
+def test_attach_versions_shuffles_events_once(spark):
+    """One join by key; of two versions that start on one day, the one still open covers it."""
+    d = dt.date(2024, 1, 1)
+    v = spark.createDataFrame([("M1", d, None, "NEW"), ("M1", d, d, "OLD")], "k string, StartDate date, EndDate date, Risk string")
+    e = spark.createDataFrame([("T1", "M1", d), ("T2", None, d), ("T3", "M1", None)], "id string, k string, at date")
+    bound = attach_versions(e, v, "k", "at", ["Risk"])
+    assert {r.id: r.Risk for r in bound.collect()} == {"T1": "NEW", "T2": None, "T3": None}
+    plan = bound._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Window" not in plan
