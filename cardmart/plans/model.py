@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import DEFAULT_AS_OF
-from cardmart.plans.analytics import labeled_transactions
+from cardmart.plans.analytics import confirmed_outcomes
 from cardmart.plans.batches import export_day
 from cardmart.plans.silver import Silver
 from cardmart.sources.feeds import Feeds
@@ -73,6 +73,11 @@ def fraud_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, onehot, assembler, lr])
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def train(
     spark: SparkSession, feeds: Feeds, as_of=DEFAULT_AS_OF, model_dir: str | None = None
 ) -> tuple[PipelineModel, DataFrame, DataFrame]:
@@ -80,13 +85,14 @@ def train(
 
     Returns the stored model as read back (it carries no training summary,
     which would tie scoring tasks to the session), all features and the
-    labeled rows.
+    labeled rows. Both are stored in a new run folder: each encoder and the
+    regression read the labeled rows again, and scoring reads all features.
     """
-    silver = Silver(feeds, as_of)
-    feats = features(silver)
-    labels = labeled_transactions(silver, feeds).select("TransactionID", F.col("Confirmed").cast("double").alias("label"))
-    labeled = feats.join(labels, "TransactionID")
-    path = model_dir or f"{fresh_run_root(spark, 'fraud_model')}/model"
+    root = fresh_run_root(spark, "fraud_model")
+    feats = stored(features(Silver(feeds, as_of)), f"{root}/features")
+    labels = confirmed_outcomes(feeds).select("TransactionID", F.col("Confirmed").cast("double").alias("label"))
+    labeled = stored(feats.join(labels, "TransactionID"), f"{root}/labeled")
+    path = model_dir or f"{root}/model"
     fraud_pipeline().fit(labeled.filter(~is_holdout())).write().overwrite().save(path)
     return PipelineModel.load(path), feats, labeled
 

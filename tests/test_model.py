@@ -21,3 +21,9 @@ def test_fraud_model_quality_and_coverage(spark, sf01, tmp_path):
         F.abs(F.col("a.FraudProbability") - F.col("b.FraudProbability")) > 1e-9
     )
     assert diff.count() == 0
+
+
+def test_features_are_joined_once(spark, sf001):
+    """Training and scoring read stored rows instead of joining the feeds for every encoder."""
+    _, feats, labeled = M.train(spark, Feeds(spark, sf001))
+    assert all("/features/" in f for f in feats.inputFiles()) and all("/labeled/" in f for f in labeled.inputFiles())
