@@ -33,3 +33,9 @@ def test_a_correction_rewrites_its_bucket_alone(spark, sf001, tmp_path, warehous
     assert len(glob.glob(folders)) == merges + 1
     newest = sorted(glob.glob(folders))[-1]
     assert len([f for f in os.listdir(newest) if f.startswith("Bucket=")]) == 1
+
+
+def test_latest_changes_ranks_rows_once(spark, sf001):
+    changes = S.latest_changes(S.with_export_day(Feeds(spark, sf001).payments))
+    assert changes.count() == changes.select("TransactionID").distinct().count()
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
