@@ -31,13 +31,16 @@ def star_of(spark: SparkSession, source: Source) -> Star | ReplayedStar:
 
 
 class ReplayedStar:
-    """The gold tables a day-by-day replay of the exports leaves behind, computed without storing them."""
+    """The gold tables a day-by-day replay of the exports leaves behind, computed without storing them.
+
+    Of the facts only the keys are kept, which is all that the checks and counts read.
+    """
 
     def __init__(self, spark: SparkSession, feeds: Feeds):
         self.dims = G.replay_dimensions(spark, feeds)
-        loads = replayed_loads(feeds).withColumnRenamed("LoadedOn", "_day")
-        bound = G.bind_dimension_keys(loads, self.dims)
-        facts = bound.withColumns({"DateKey": R.date_key("TransactionDate"), "LoadedOn": F.col("_day")})
+        members = [spec.natural_key for spec in G.DIMENSIONS.values()]
+        loads = replayed_loads(feeds).select("TransactionID", "LoadedOn", R.date_key("TransactionDate").alias("DateKey"), *members)
+        facts = G.bind_dimension_keys(loads, self.dims, "LoadedOn").drop(*members)
         # Several checks and counts read the facts: materialise them once.
         ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir"))
         self.facts = facts.checkpoint(eager=True)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from cardmart.operators import quality as Q
 from cardmart.plans import audit as A
 from cardmart.plans import gold as G
+from cardmart.sources.feeds import Feeds
 
 CATEGORY_COUNTS = {"null": 7, "duplicate": 5, "value": 6, "reference": 4, "scd": 5}
 
@@ -76,3 +77,8 @@ def test_layer_counts_reconcile(spark, sf001):
     assert rows[("bronze", "transactions")] == spark.read.parquet(f"{sf001}/card_payments.parquet").count()
     assert rows[("gold", "Fact_Transactions")] >= rows[("gold", "Dim_Date")] > 0
     assert set(G.GOLD_TABLES) == {t for layer, t in rows if layer == "gold"}
+
+
+def test_replayed_facts_keep_only_their_keys(spark, sf001):
+    facts = A.ReplayedStar(spark, Feeds(spark, sf001)).facts
+    assert set(facts.columns) == {"TransactionID", "LoadedOn", "DateKey", "CustomerKey", "CardKey", "MerchantKey"}
