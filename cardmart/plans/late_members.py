@@ -36,15 +36,19 @@ def late_bindings(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def with_bindings(facts: DataFrame, bindings: DataFrame) -> DataFrame:
-    """``facts`` with the keys that ``bindings`` add; existing keys and all other values stay."""
+    """``facts`` with the keys that ``bindings`` add; existing keys and all other values stay.
+
+    Only facts that await a member are joined; the others, mostly nearly all, pass without a shuffle.
+    """
     keys = bindings.groupBy("TransactionKey").agg(*[
         F.max(F.when(F.col("Dimension") == table, F.col("MemberKey"))).alias(f"_{table}") for table in G.DIMENSIONS])
-    bound = facts.join(keys, "TransactionKey", "left").withColumns(
+    bound = facts.filter("Awaits IS NOT NULL").join(keys, "TransactionKey", "left").withColumns(
         {spec.surrogate_key: F.coalesce(spec.surrogate_key, f"_{table}") for table, spec in G.DIMENSIONS.items()})
     unknown = [F.col(spec.surrogate_key).isNull() for spec in G.DIMENSIONS.values()]
     still = F.struct(*[F.when(null, F.col(f"Awaits.{spec.natural_key}")).alias(spec.natural_key)
                        for null, spec in zip(unknown, G.DIMENSIONS.values(), strict=True)])
-    return bound.withColumn("Awaits", F.when(F.col("Awaits").isNotNull() & reduce(Column.__or__, unknown), still)).select(*facts.columns)
+    bound = bound.withColumn("Awaits", F.when(reduce(Column.__or__, unknown), still)).select(*facts.columns)
+    return facts.filter("Awaits IS NULL").unionByName(bound)
 
 
 def bind_late_members(store: G.StarStore) -> DataFrame:

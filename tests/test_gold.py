@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cardmart.plans import gold as G
 from cardmart.plans import history as H
 from cardmart.plans import silver as S
+from cardmart.plans.late_members import with_bindings
 from cardmart.sources.feeds import Feeds
 
 
@@ -164,3 +165,13 @@ def test_days_that_fail_their_check_load_no_facts(spark, sf001, warehouse):
     assert held.count() == sum(r.StagedRows for r in report.values() if not r.Published)
     violates = ~F.col("FraudScore").between(0, 1)
     assert G.replay_exports(spark, feeds, store, violates=violates) == []
+
+
+def test_late_bindings_touch_waiting_facts_only(spark):
+    """Fact 1 awaits its card and customer, of which the card arrives; fact 2 awaits nothing."""
+    facts = spark.createDataFrame(
+        [(1, None, None, 3, ("c", "d", None)), (2, None, 5, 6, None)],
+        "TransactionKey long, CustomerKey long, CardKey long, MerchantKey long, Awaits struct<CustomerID string, CardID string, MerchantID string>")
+    bindings = spark.createDataFrame([(1, "Dim_Card", 9), (2, "Dim_Customer", 8)], "TransactionKey long, Dimension string, MemberKey long")
+    got = {r.TransactionKey: (r.CustomerKey, r.CardKey, r.MerchantKey, r.Awaits and tuple(r.Awaits)) for r in with_bindings(facts, bindings).collect()}
+    assert got == {1: (None, 9, 3, ("c", None, None)), 2: (None, 5, 6, None)}
