@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from cardmart.plans import gold as G
 from cardmart.plans import history as H
 from cardmart.plans import silver as S
+from cardmart.plans.batches import with_export_day
 from cardmart.plans.late_members import with_bindings
-from cardmart.sources.feeds import Feeds
+from cardmart.sources.feeds import PAYMENT_COLUMNS, Feeds
 
 
 def test_gold_load_appends_silver_rows_once(spark, sf001, warehouse):
@@ -167,6 +168,17 @@ def test_days_that_fail_their_check_load_no_facts(spark, sf001, warehouse):
     assert G.replay_exports(spark, feeds, store, violates=violates) == []
 
 
+def test_payments_of_one_day_lie_side_by_side(spark):
+    values = {"TransactionID": F.lpad(F.col("id").cast("string"), 6, "0"), "Amount": F.lit("5.00"), "TransactionDate": F.lit("2024-01-01"),
+              "LoadDate": F.concat(F.lit("2024-02-0"), F.col("id") % 7 + 1, F.lit(" 02:00:00"))}
+    payments = spark.range(700).select(*[values.get(c, F.lit("x")).alias(c) for c in PAYMENT_COLUMNS])
+    cleansed = S.build_silver_transactions(with_export_day(payments), F.col("_day"), ["_day"])
+    days = {}
+    for row in cleansed.select("_day", F.spark_partition_id().alias("part")).collect():
+        days.setdefault(row.part, []).append(row._day)
+    assert sum(map(len, days.values())) == 700 and all(d == sorted(d) for d in days.values())
+
+
 def test_late_bindings_touch_waiting_facts_only(spark):
     """Fact 1 awaits its card and customer, of which the card arrives; fact 2 awaits nothing."""
     facts = spark.createDataFrame(
