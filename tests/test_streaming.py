@@ -13,7 +13,7 @@ from cardmart.plans import gold as G
 from cardmart.plans import silver as S
 from cardmart.sources.feeds import PAYMENT_COLUMNS, Feeds
 from cardmart.streaming.customers import CustomerStream
-from cardmart.streaming.payments import STATE_PROVIDER, PaymentStream, counted_for_windows, released_once, window_totals
+from cardmart.streaming.payments import STATE_PROVIDER, PaymentStream, await_all, counted_for_windows, released_once, window_totals
 
 
 def land(spark, src, key, out_dir, n_files):
@@ -156,3 +156,25 @@ def test_stream_state_lies_on_disk(spark, warehouse):
         assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
     finally:
         spark.conf.set(STATE_PROVIDER, before)
+
+
+def test_state_is_written_without_lookups_for_its_row_count(spark, warehouse):
+    session = PaymentStream(spark, warehouse).stream_session()
+    assert session.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
+def test_a_failure_is_raised_once_every_query_has_ended():
+    ended = []
+
+    class Query:
+        def __init__(self, name, fails):
+            self.name, self.fails = name, fails
+
+        def awaitTermination(self):
+            ended.append(self.name)
+            if self.fails:
+                raise StreamingQueryException(self.name)
+
+    with pytest.raises(StreamingQueryException, match="first"):
+        await_all([Query("first", True), Query("second", False), Query("third", True)])
+    assert ended == ["first", "second", "third"]
